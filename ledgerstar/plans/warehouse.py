@@ -234,3 +234,38 @@ def daily_sales_frame(wh: Warehouse) -> DataFrame:
             .join(store, "store_key", "left")
             .join(channel, "channel_key", "left")
             .join(product, "product_key", "left"))
+
+
+# Columns each published view shows, in order.
+VIEW_COLUMNS = {
+    "dim_channel": ["channel_key", "channel_id", "channel_category_id", "channel_name",
+                    "channel_category"],
+    "dim_location": ["location_key", "address", "city", "postal_code", "state_province",
+                     "country"],
+    "dim_store": ["store_key", "location_key", "store_id", "store_name", "store_number",
+                  "store_manager"],
+    "dim_customer": ["customer_key", "location_key", "customer_id", "full_name", "first_name",
+                     "last_name", "gender"],
+    "dim_reseller": ["reseller_key", "location_key", "reseller_id", "reseller_name",
+                     "contact_name", "phone", "email"],
+    "dim_product": list(dimensions.PRODUCT_COLUMNS),
+    "dim_date": list(calendar.COLUMNS),
+    "fact_sales_target": ["store_key", "reseller_key", "channel_key", "date_key",
+                          "sales_target_amount"],
+    "fact_product_target": ["product_key", "date_key", "product_target_qty"],
+    "fact_sales": list(facts.FACT_SALES_COLUMNS),
+}
+
+
+def publish_views(wh: Warehouse, suffix: str = "_v") -> DataFrame:
+    """Register the seven dimensions and three facts as named views with fixed columns.
+
+    Views are session views over the saved tables (read-only by nature) and
+    replace older views of the same name. Returns each view's row count.
+    """
+    counts = []
+    for table, cols in VIEW_COLUMNS.items():
+        name = f"{table}{suffix}"
+        wh.table(table).select(*cols).createOrReplaceTempView(name)
+        counts.append((name, wh.spark.table(name).count()))
+    return wh.spark.createDataFrame(counts, "view_name string, row_count bigint")
