@@ -99,3 +99,10 @@ def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
         F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count"),
         F.col("row_count").cast("long"),
     )
+
+
+def content_fingerprint(df: DataFrame) -> list:
+    """Row count and an order-independent hash sum of all rows (one small aggregation)."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h.cast("decimal(38,0)")).alias("s")).first()
+    return [int(row["n"]), str(row["s"])]

@@ -49,12 +49,17 @@ def current_addresses(store: DataFrame, shopper: DataFrame, reseller: DataFrame)
     ]
 
 
-def dim_location(store: DataFrame, shopper: DataFrame, reseller: DataFrame):
-    """Every distinct full address of stores, customers and resellers, plus Unknown."""
+def location_members(store: DataFrame, shopper: DataFrame, reseller: DataFrame):
+    """Distinct complete addresses (without keys) and the source rows rejected for missing parts."""
     parts = current_addresses(store, shopper, reseller)
     unioned = reduce(DataFrame.unionByName, [df for _, df in parts])
     ok, rejects = split_required(unioned, ADDRESS)
-    distinct = ok.select(*ADDRESS).distinct()
+    return ok.select(*ADDRESS).distinct(), rejects
+
+
+def dim_location(store: DataFrame, shopper: DataFrame, reseller: DataFrame):
+    """Every distinct full address of stores, customers and resellers, plus Unknown."""
+    distinct, rejects = location_members(store, shopper, reseller)
     keyed = surrogate_key(distinct, ADDRESS, "location_key")
     dim = keyed.select("location_key", *ADDRESS)
     return with_unknown_member(dim), rejects
@@ -79,18 +84,26 @@ def dim_store(store: DataFrame, dim_loc: DataFrame):
     return with_unknown_member(keyed.select(*cols)), rejects
 
 
-def dim_customer(shopper: DataFrame, dim_loc: DataFrame):
-    """Latest version of each customer with location key and full name."""
+CUSTOMER_ATTRIBUTES = ["location_key", "customer_id", "full_name", "first_name", "last_name",
+                       "gender"]
+
+
+def customer_members(shopper: DataFrame, dim_loc: DataFrame):
+    """Customer members without keys, and the shopper rows rejected for missing columns."""
     current = latest_version(shopper, "customer_id")
     ok, rejects = split_required(current, ["customer_id", "first_name", "last_name", "gender"])
     matched = _by_street(ok, dim_loc).select(
         "location_key", "customer_id",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
         "first_name", "last_name", "gender")
+    return matched, rejects
+
+
+def dim_customer(shopper: DataFrame, dim_loc: DataFrame):
+    """Latest version of each customer with location key and full name."""
+    matched, rejects = customer_members(shopper, dim_loc)
     keyed = surrogate_key(matched, ["customer_id", "location_key"], "customer_key")
-    cols = ["customer_key", "location_key", "customer_id", "full_name", "first_name",
-            "last_name", "gender"]
-    return with_unknown_member(keyed.select(*cols)), rejects
+    return with_unknown_member(keyed.select("customer_key", *CUSTOMER_ATTRIBUTES)), rejects
 
 
 def dim_reseller(reseller: DataFrame, dim_loc: DataFrame):

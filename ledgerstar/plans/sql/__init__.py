@@ -19,10 +19,12 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "star.sql")
 
 
+def star_sql(body: str) -> str:
+    """``body`` (a final SELECT, optionally led by more CTEs) over the star definitions."""
+    star = "\n".join(l for l in _read("star.sql").splitlines() if not l.startswith("--"))
+    return f"WITH {star.strip()}\n{body.strip().rstrip(';')}"
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for query ``name`` over tables named like the extracts."""
-    body = _read(f"{name}.sql").strip().rstrip(";")
-    if body.lstrip().upper().startswith("-- STANDALONE"):
-        return body
-    star = "\n".join(l for l in _read("star.sql").splitlines() if not l.startswith("--"))
-    return f"WITH {star.strip()}\n{body}"
+    return star_sql(_read(f"{name}.sql"))

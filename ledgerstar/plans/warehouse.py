@@ -88,6 +88,13 @@ class Warehouse:
         """An extract under its declared schema, as delivered (every row kept)."""
         return read_extract(self.spark, self.source_dir, name)
 
+    def sales_source(self, name: str) -> DataFrame:
+        """All sales rows received so far: merged rows when merges happened, else the extract."""
+        merged = f"{name}_received"
+        if self.store.exists(merged):
+            return self.table(merged)
+        return self.extract(name)
+
     # -- saved tables ---------------------------------------------------
     def table(self, name: str) -> DataFrame:
         """A saved table, built first (with what it depends on) if it is missing."""
@@ -138,7 +145,8 @@ class Warehouse:
             dim, rej = dimensions.dim_product(x("product"), x("product_type"),
                                               x("product_category"), self.corrected)
         elif step == "fact_sales":
-            self._build_fact_sales(x("sales_header"), x("sales_detail"))
+            self._build_fact_sales(self.sales_source("sales_header"),
+                                   self.sales_source("sales_detail"))
             return
         elif step == "fact_sales_target":
             self._write(facts.fact_sales_target(x("sales_target"), self.dims()), step)
@@ -164,6 +172,47 @@ class Warehouse:
         finally:
             rows.unpersist()
 
+    # -- incremental merge -----------------------------------------------
+    def merge_sales(self, new_header: DataFrame, new_detail: DataFrame) -> DataFrame:
+        """Merge newly received header and line rows into ``fact_sales`` and its rejects.
+
+        Only the sales the new rows touch are rebuilt (see
+        :mod:`ledgerstar.plans.incremental`). The received rows are kept
+        with the earlier ones, so later merges and rebuilds see them. A merge
+        is named by a fingerprint of its rows; rerunning it changes nothing.
+        """
+        from . import incremental
+        from ..operators.checks import content_fingerprint
+
+        batch = fingerprint(content_fingerprint(new_header), content_fingerprint(new_detail))
+        if self.store.exists("fact_sales", run=batch):
+            return self.table("fact_sales")
+        received = {}
+        for name, new in (("sales_header", new_header), ("sales_detail", new_detail)):
+            done = self.store.committed_path(f"{name}_received", run=batch)
+            # A merge that stopped after saving the received rows resumes from them.
+            received[name] = (self.spark.read.parquet(done) if done
+                              else self.sales_source(name).unionByName(new))
+        all_header, all_detail = received["sales_header"], received["sales_detail"]
+        touched = incremental.touched_sales(all_detail, new_header, new_detail).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        fact, rejects = self.table("fact_sales"), self.table("fact_sales_rejects")
+        new_fact, new_rejects = incremental.rebuild_sales(
+            all_header, all_detail, touched, self.dims(), self.sale_years, self.corrected)
+        merged_fact, merged_rejects = incremental.merge_fact_sales(
+            fact, rejects, touched, new_fact, new_rejects)
+        self._run = batch
+        try:
+            for name, rows in (("sales_header", all_header), ("sales_detail", all_detail)):
+                if not self.store.exists(f"{name}_received", run=batch):
+                    self._write(rows, f"{name}_received")
+            self._write(merged_rejects, "fact_sales_rejects")
+            self._write(merged_fact, "fact_sales")
+        finally:
+            self._run = None
+            touched.unpersist()
+        return self.table("fact_sales")
+
     # -- full refresh ----------------------------------------------------
     def refresh(self, resume: bool = False, stop_after: str | None = None) -> DataFrame:
         """Rebuild every table in dependency order and return their row counts.
