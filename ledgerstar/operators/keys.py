@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..runtime import checkpoint_dir
-from .lookups import bounded_broadcast
+from .lookups import bounded_broadcast, row_count_at_most
+
+# Inputs proven to hold at most this many rows are numbered by one plain
+# window; the sort then fits comfortably in a single task.
+SMALL_INPUT_ROWS = 200_000
 
 
 def number_within(
@@ -19,6 +23,7 @@ def number_within(
     name: str = "row_number",
     partitions: int | None = None,
     with_group_size: str | None = None,
+    small_rows: int = SMALL_INPUT_ROWS,
 ) -> DataFrame:
     """``row_number() OVER (PARTITION BY partition_by ORDER BY order_by)``, without hot tasks.
 
@@ -39,10 +44,21 @@ def number_within(
     Rows that tie on every ordering column are ordered by their remaining
     columns, so the numbering does not depend on how the input was split.
     ``with_group_size`` also adds each group's row count under that name.
+
+    An input proven (by a bounded count) to hold at most ``small_rows`` rows
+    takes the plain window instead, which needs no checkpoint.
     """
-    checkpoint_dir(df.sparkSession)
     groups = list(partition_by)
     ties = [c for c in df.columns if c not in groups and c not in order_by]
+    if small_rows and row_count_at_most(df, small_rows):
+        within = [F.col(c).asc_nulls_first() for c in list(order_by) + ties]
+        w = Window.partitionBy(*groups).orderBy(*within)
+        out = df.select("*", F.row_number().over(w).cast("long").alias(name))
+        if with_group_size:
+            out = out.withColumn(with_group_size,
+                                 F.count(F.lit(1)).over(Window.partitionBy(*groups)).cast("long"))
+        return out
+    checkpoint_dir(df.sparkSession)
     ordering = [F.col(c).asc_nulls_first() for c in groups + list(order_by) + ties]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n), *ordering).sortWithinPartitions(*ordering)
@@ -73,13 +89,13 @@ def number_within(
 
 
 def surrogate_key(df: DataFrame, order_by: list[str], name: str = "surrogate_key",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Number the rows of ``df`` 1, 2, 3 ... in ascending order of ``order_by``.
 
     Equal to a global ``row_number() OVER (ORDER BY ...)``, computed without
-    funnelling the table through one task (see :func:`number_within`).
+    funnelling a large table through one task (see :func:`number_within`).
     """
-    return number_within(df, [], order_by, name, partitions)
+    return number_within(df, [], order_by, name, partitions, small_rows=small_rows)
 
 
 def distinct_keys(df: DataFrame, key: str, name: str = "surrogate_key") -> DataFrame:

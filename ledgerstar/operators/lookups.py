@@ -16,6 +16,19 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def is_small(df: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+             known_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``broadcast_rows`` rows.
+
+    ``known_rows`` is an upper bound already proven (for example the recorded
+    row count of the saved table ``df`` was filtered from); without it the
+    rows are counted, stopping after ``broadcast_rows + 1``.
+    """
+    if known_rows is not None:
+        return known_rows <= broadcast_rows
+    return row_count_at_most(df, broadcast_rows)
+
+
 def lookup(
     facts: DataFrame,
     dim: DataFrame,
@@ -23,6 +36,7 @@ def lookup(
     dim_key: str,
     columns: dict[str, str],
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``dim`` to ``facts`` on ``fact_key = dim_key``.
 
@@ -35,7 +49,7 @@ def lookup(
     never match, and in a shuffle they would all hash to the same task.
     """
     right = dim.select(F.col(dim_key).alias("_lk"), *[F.col(c).alias(a) for c, a in columns.items()])
-    if row_count_at_most(dim, broadcast_rows):
+    if is_small(dim, broadcast_rows, known_rows):
         right = F.broadcast(right)
         return facts.join(right, facts[fact_key] == right["_lk"], "left").drop("_lk")
     keyed = facts.where(F.col(fact_key).isNotNull())
@@ -47,6 +61,7 @@ def lookup(
     return joined.unionByName(filler)
 
 
-def bounded_broadcast(df: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``broadcast_rows`` rows, else unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, broadcast_rows) else df
+    return F.broadcast(df) if is_small(df, broadcast_rows, known_rows) else df

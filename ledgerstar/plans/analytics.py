@@ -43,7 +43,7 @@ def top_products_per_store(wh: Warehouse, k: int = 10) -> DataFrame:
         _sum("sale_amount", "amount"))
     w = Window.partitionBy("store_key", "year").orderBy(F.col("amount").desc())
     ranked = g.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
-    names = bounded_broadcast(wh.table("dim_product").select("product_key", "product_name"))
+    names = wh.small("dim_product", wh.table("dim_product").select("product_key", "product_name"))
     return ranked.join(names, "product_key", "left").select(
         "store_key", F.col("year").cast("int"), "product_key", "product_name", "amount",
         F.col("rank").cast("int"))
@@ -51,7 +51,7 @@ def top_products_per_store(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def store_sales_rank(wh: Warehouse) -> DataFrame:
     """Stores ranked by yearly amount within their state and across the chain."""
-    loc = bounded_broadcast(wh.table("dim_location").select(
+    loc = wh.small("dim_location", wh.table("dim_location").select(
         F.col("location_key").alias("store_location_key"), "state_province"))
     g = (_store_sales(wh).groupBy("store_key", "store_number", "store_location_key", "year")
          .agg(_sum("sale_amount", "amount")).join(loc, "store_location_key", "left"))
@@ -64,7 +64,7 @@ def store_sales_rank(wh: Warehouse) -> DataFrame:
 
 def location_sales_by_state(wh: Warehouse) -> DataFrame:
     """Yearly amount, quantity and profit per country, state and city of the selling location."""
-    loc = bounded_broadcast(wh.table("dim_location").select(
+    loc = wh.small("dim_location", wh.table("dim_location").select(
         "location_key", "country", "state_province", "city"))
     g = _dated(wh).groupBy("location_key", "year").agg(
         _sum("sale_amount", "total_amount"), _sum("sale_qty", "total_qty", "long"),
@@ -131,7 +131,7 @@ def price_realization_by_product(wh: Warehouse) -> DataFrame:
     lines = latest_version(wh.extract("sales_detail"), "sales_detail_id").where(
         F.col("sales_quantity").isNotNull() & (F.col("sales_quantity") > 0)
         & F.col("sales_amount").isNotNull())
-    prod = bounded_broadcast(members(wh.table("dim_product"), "product_key").select(
+    prod = wh.small("dim_product", members(wh.table("dim_product"), "product_key").select(
         "product_id", "retail_price", "wholesale_price"))
     j = lines.join(prod, "product_id", "inner")
     qty, amount = F.col("sales_quantity"), F.col("sales_amount")
@@ -176,7 +176,7 @@ def moving_average_store_sales(wh: Warehouse, days: int = 7) -> DataFrame:
         "store_key", "date",
         F.coalesce(F.col("day_amount"), F.lit(0).cast(TOTAL)).cast(TOTAL).alias("day_amount"))
     w = Window.partitionBy("store_key").orderBy("date").rowsBetween(-(days - 1), 0)
-    cal = bounded_broadcast(wh.table("dim_date").select("date_key", "date"))
+    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "date"))
     return filled.join(cal, "date", "left").select(
         "store_key", "date_key", "day_amount",
         F.avg(F.col("day_amount").cast("double")).over(w).alias("avg_7d"))
@@ -185,7 +185,7 @@ def moving_average_store_sales(wh: Warehouse, days: int = 7) -> DataFrame:
 # -- attainment -------------------------------------------------------------------
 
 def _dated_targets(wh: Warehouse) -> DataFrame:
-    cal = bounded_broadcast(wh.table("dim_date").select("date_key", "date", "year", "month"))
+    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "date", "year", "month"))
     return wh.table("fact_sales_target").join(cal, "date_key", "inner")
 
 
@@ -197,7 +197,7 @@ def monthly_store_attainment(wh: Warehouse) -> DataFrame:
               .groupBy("store_key", "year", "month")
               .agg(F.sum("sales_target_amount").cast("long").alias("target_amount")))
     j = actual.join(target, ["store_key", "year", "month"], "full")
-    stores = bounded_broadcast(members(wh.table("dim_store"), "store_key")
+    stores = wh.small("dim_store", members(wh.table("dim_store"), "store_key")
                                .select("store_key", "store_number"))
     return j.join(stores, "store_key", "left").select(
         "store_key", "store_number", F.col("year").cast("int"), F.col("month").cast("int"),
@@ -215,7 +215,7 @@ def ytd_store_attainment(wh: Warehouse) -> DataFrame:
     day_target = targets.groupBy("store_key", "date_key").agg(
         F.sum("sales_target_amount").cast("long").alias("day_target"))
     years = targets.select("store_key", "year").distinct()
-    cal = bounded_broadcast(wh.table("dim_date").select("date_key", "date", "year"))
+    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "date", "year"))
     grid = years.join(cal, "year")
     day_amount = _store_sales(wh).groupBy("store_key", "date_key").agg(
         _sum("sale_amount", "day_amount"))
@@ -251,7 +251,7 @@ def channel_yearly_attainment(wh: Warehouse) -> DataFrame:
     target = _dated_targets(wh).groupBy("channel_key", "year").agg(
         F.sum("sales_target_amount").cast("long").alias("target_amount"))
     j = _full_null_safe(actual, target, ["channel_key", "year"])
-    ch = bounded_broadcast(members(wh.table("dim_channel"), "channel_key")
+    ch = wh.small("dim_channel", members(wh.table("dim_channel"), "channel_key")
                            .select("channel_key", "channel_name"))
     return j.join(ch, "channel_key", "left").select(
         "channel_key", "channel_name", F.col("year").cast("int"), "actual_amount", "target_amount")
@@ -265,7 +265,7 @@ def reseller_yearly_attainment(wh: Warehouse) -> DataFrame:
               .groupBy("reseller_key", "year")
               .agg(F.sum("sales_target_amount").cast("long").alias("target_amount")))
     j = actual.join(target, ["reseller_key", "year"], "full")
-    rs = bounded_broadcast(members(wh.table("dim_reseller"), "reseller_key")
+    rs = wh.small("dim_reseller", members(wh.table("dim_reseller"), "reseller_key")
                            .select("reseller_key", "reseller_name"))
     return j.join(rs, "reseller_key", "left").select(
         "reseller_key", "reseller_name", F.col("year").cast("int"), "actual_amount",
@@ -278,12 +278,12 @@ def product_monthly_attainment(wh: Warehouse) -> DataFrame:
     actual = (_dated(wh).where(F.col("product_key") > -1)
               .groupBy("product_key", "year", "month")
               .agg(F.sum("sale_qty").cast("long").alias("actual_qty")))
-    cal = bounded_broadcast(wh.table("dim_date").select("date_key", "year", "month"))
+    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "year", "month"))
     target = (wh.table("fact_product_target").where(F.col("product_key").isNotNull())
               .join(cal, "date_key", "inner").groupBy("product_key", "year", "month")
               .agg(F.sum("product_target_qty").cast("long").alias("target_qty")))
     j = actual.join(target, ["product_key", "year", "month"], "full")
-    prod = bounded_broadcast(members(wh.table("dim_product"), "product_key")
+    prod = wh.small("dim_product", members(wh.table("dim_product"), "product_key")
                              .select("product_key", "product_id"))
     return j.join(prod, "product_key", "left").select(
         "product_key", "product_id", F.col("year").cast("int"), F.col("month").cast("int"),
@@ -382,7 +382,7 @@ def channel_mix_per_store(wh: Warehouse) -> DataFrame:
 # -- customers ------------------------------------------------------------------------
 
 def _customer_sales(wh: Warehouse) -> DataFrame:
-    cust = bounded_broadcast(members(wh.table("dim_customer"), "customer_key")
+    cust = wh.small("dim_customer", members(wh.table("dim_customer"), "customer_key")
                              .select("customer_key", "customer_id"))
     return _dated(wh).where(F.col("customer_key") > -1).join(cust, "customer_key", "inner")
 
@@ -413,7 +413,7 @@ def customer_cohort_retention(wh: Warehouse) -> DataFrame:
 
 def distinct_shoppers_per_store_month(wh: Warehouse) -> DataFrame:
     """Exact distinct known customers and distinct sales per store and month."""
-    cust = bounded_broadcast(members(wh.table("dim_customer"), "customer_key")
+    cust = wh.small("dim_customer", members(wh.table("dim_customer"), "customer_key")
                              .select("customer_key", "customer_id"))
     s = _store_sales(wh).join(cust, "customer_key", "left")
     return s.groupBy("store_key", "year", "month").agg(
@@ -425,7 +425,7 @@ def distinct_shoppers_per_store_month(wh: Warehouse) -> DataFrame:
 
 def approx_distinct_shoppers_per_store_month(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Distinct known customers per store and month from a HyperLogLog++ sketch (1% error)."""
-    cust = bounded_broadcast(members(wh.table("dim_customer"), "customer_key")
+    cust = wh.small("dim_customer", members(wh.table("dim_customer"), "customer_key")
                              .select("customer_key", "customer_id"))
     s = _store_sales(wh).join(cust, "customer_key", "left")
     return s.groupBy("store_key", "year", "month").agg(

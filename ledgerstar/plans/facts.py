@@ -72,25 +72,33 @@ def _product_prices(dim_prod: DataFrame) -> dict[str, str]:
 
 
 def sales_rows(sales_header: DataFrame, sales_detail: DataFrame, dims: dict[str, DataFrame],
-               years: dict[int, int] = SALE_YEARS, corrected: bool = False) -> DataFrame:
+               years: dict[int, int] = SALE_YEARS, corrected: bool = False,
+               sizes: dict[str, int | None] | None = None) -> DataFrame:
     """Fact rows before the required-column check, with the raw inputs kept.
 
     ``dims`` holds ``dim_product``, ``dim_customer``, ``dim_channel``,
-    ``dim_reseller``, ``dim_store`` and ``dim_date``. Product, store, reseller
-    and customer keys default to -1 (Unknown); channel and date keys stay
-    null on a miss. The location is the reseller's, else the store's, else -1.
+    ``dim_reseller``, ``dim_store`` and ``dim_date``; ``sizes`` their known
+    row counts, if any. Product, store, reseller and customer keys default
+    to -1 (Unknown); channel and date keys stay null on a miss. The location
+    is the reseller's, else the store's, else -1.
     """
+    sizes = sizes or {}
+
+    def member_lookup(rows, dim, fact_key, key, columns):
+        return lookup(rows, members(dims[dim], key), fact_key, fact_key, columns,
+                      known_rows=sizes.get(dim))
+
     rows = current_lines(sales_header, sales_detail)
-    rows = lookup(rows, members(dims["dim_product"], "product_key"), "product_id", "product_id",
-                  _product_prices(dims["dim_product"]))
-    rows = lookup(rows, members(dims["dim_customer"], "customer_key"), "customer_id",
-                  "customer_id", {"customer_key": "_customer_key"})
-    rows = lookup(rows, members(dims["dim_channel"], "channel_key"), "channel_id", "channel_id",
-                  {"channel_key": "channel_key"})
-    rows = lookup(rows, members(dims["dim_reseller"], "reseller_key"), "reseller_id",
-                  "reseller_id", {"reseller_key": "_reseller_key", "location_key": "_r_loc"})
-    rows = lookup(rows, members(dims["dim_store"], "store_key"), "store_id", "store_id",
-                  {"store_key": "_store_key", "location_key": "_s_loc"})
+    rows = member_lookup(rows, "dim_product", "product_id", "product_key",
+                         _product_prices(dims["dim_product"]))
+    rows = member_lookup(rows, "dim_customer", "customer_id", "customer_key",
+                         {"customer_key": "_customer_key"})
+    rows = member_lookup(rows, "dim_channel", "channel_id", "channel_key",
+                         {"channel_key": "channel_key"})
+    rows = member_lookup(rows, "dim_reseller", "reseller_id", "reseller_key",
+                         {"reseller_key": "_reseller_key", "location_key": "_r_loc"})
+    rows = member_lookup(rows, "dim_store", "store_id", "store_key",
+                         {"store_key": "_store_key", "location_key": "_s_loc"})
     cal = F.broadcast(dims["dim_date"].select(
         F.col("date_key"), F.col("year").alias("_y"), F.month("date").alias("_m"),
         F.dayofmonth("date").alias("_d")))
@@ -136,7 +144,7 @@ def spread_over_calendar(rows: DataFrame, dim_date: DataFrame, year_col: str = "
 
 
 def fact_sales_target(sales_target: DataFrame, dims: dict[str, DataFrame],
-                      days: int = 365) -> DataFrame:
+                      days: int = 365, sizes: dict[str, int | None] | None = None) -> DataFrame:
     """Daily sales targets of stores, resellers and channels.
 
     The channel matches by name with hyphens removed from the dimension side
@@ -149,10 +157,14 @@ def fact_sales_target(sales_target: DataFrame, dims: dict[str, DataFrame],
     st = members(dims["dim_store"], "store_key").select("store_key", F.col("store_name").alias("_st"))
     rs = members(dims["dim_reseller"], "reseller_key").select(
         "reseller_key", F.col("reseller_name").alias("_rs"))
+    sizes = sizes or {}
     t = sales_target
-    t = t.join(bounded_broadcast(ch), t["channel_name"] == ch["_ch"], "left")
-    t = t.join(bounded_broadcast(st), t["target_name"] == st["_st"], "left")
-    t = t.join(bounded_broadcast(rs), t["target_name"] == rs["_rs"], "left")
+    t = t.join(bounded_broadcast(ch, known_rows=sizes.get("dim_channel")),
+               t["channel_name"] == ch["_ch"], "left")
+    t = t.join(bounded_broadcast(st, known_rows=sizes.get("dim_store")),
+               t["target_name"] == st["_st"], "left")
+    t = t.join(bounded_broadcast(rs, known_rows=sizes.get("dim_reseller")),
+               t["target_name"] == rs["_rs"], "left")
     t = t.select(
         F.coalesce("store_key", F.lit(-1)).cast("long").alias("store_key"),
         F.coalesce("reseller_key", F.lit(-1)).cast("long").alias("reseller_key"),
@@ -166,12 +178,13 @@ def fact_sales_target(sales_target: DataFrame, dims: dict[str, DataFrame],
 
 
 def fact_product_target(product_target: DataFrame, dims: dict[str, DataFrame],
-                        days: int = 365) -> DataFrame:
+                        days: int = 365, sizes: dict[str, int | None] | None = None) -> DataFrame:
     """Daily product quantity targets; the product key is null when the product is unknown."""
     prod = members(dims["dim_product"], "product_key").select(
         "product_key", F.col("product_id").alias("_pid"))
-    t = product_target.join(bounded_broadcast(prod), product_target["product_id"] == prod["_pid"],
-                            "left")
+    known = (sizes or {}).get("dim_product")
+    t = product_target.join(bounded_broadcast(prod, known_rows=known),
+                            product_target["product_id"] == prod["_pid"], "left")
     t = t.select(F.col("product_key").cast("long"), "year",
                  per_day_rounded(F.col("target_sales_qty"), days).alias("product_target_qty"))
     return spread_over_calendar(t, dims["dim_date"]).select(

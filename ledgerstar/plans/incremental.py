@@ -28,14 +28,15 @@ def touched_sales(all_detail: DataFrame, new_header: DataFrame, new_detail: Data
 
 
 def rebuild_sales(all_header: DataFrame, all_detail: DataFrame, touched: DataFrame,
-                  dims: dict[str, DataFrame], sale_years=SALE_YEARS, corrected: bool = False):
+                  dims: dict[str, DataFrame], sale_years=SALE_YEARS, corrected: bool = False,
+                  sizes: dict[str, int | None] | None = None):
     """Fact rows and rejects of the touched sales, from every version of their rows."""
     ids = bounded_broadcast(touched)
     headers = all_header.join(ids, "sales_header_id", "left_semi")
     line_ids = all_detail.join(ids, "sales_header_id", "left_semi").select(
         "sales_detail_id").where(F.col("sales_detail_id").isNotNull()).distinct()
     lines = all_detail.join(bounded_broadcast(line_ids), "sales_detail_id", "left_semi")
-    return facts.split_sales(facts.sales_rows(headers, lines, dims, sale_years, corrected))
+    return facts.split_sales(facts.sales_rows(headers, lines, dims, sale_years, corrected, sizes))
 
 
 def merge_fact_sales(fact: DataFrame, rejects: DataFrame, touched: DataFrame,

@@ -83,7 +83,7 @@ def daily_sales_forecast(wh: Warehouse, horizon_days: int = 28, weeks: int = 8)
     targets = (wh.table("fact_sales_target").where(F.col("store_key") > -1)
                .groupBy("store_key", "date_key").agg(
                    F.sum("sales_target_amount").cast("long").alias("day_target")))
-    cal = bounded_broadcast(wh.table("dim_date").select("date_key", "date"))
+    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "date"))
     return (j.select("store_key", "date", F.round(forecast, 2).alias("forecast_amount"))
             .join(cal, "date", "left").join(targets, ["store_key", "date_key"], "left")
             .select("store_key", "date_key", "date", "forecast_amount", "day_target"))
@@ -150,7 +150,7 @@ def store_bonus_recommendation(wh: Warehouse, base_rate: float = 0.01,
     target = (_dated_targets(wh).where(F.col("store_key") > -1).groupBy("store_key", "year")
               .agg(F.sum("sales_target_amount").cast("long").alias("target_amount")))
     j = actual.join(target, ["store_key", "year"], "inner")
-    stores = bounded_broadcast(members(wh.table("dim_store"), "store_key")
+    stores = wh.small("dim_store", members(wh.table("dim_store"), "store_key")
                                .select("store_key", "store_name", "store_number"))
     att = percent(F.col("actual_amount"), F.col("target_amount"))
     met = F.col("actual_amount") >= F.col("target_amount")
@@ -180,11 +180,11 @@ def next_year_target_suggestion(wh: Warehouse, growth: float = 0.05) -> DataFram
     st = (_dated_targets(wh).where(F.col("store_key") > -1).groupBy("store_key", "year")
           .agg(F.sum("sales_target_amount").cast("double").alias("target")))
     store_rows = (s.join(st, ["store_key", "year"], "left")
-                  .join(bounded_broadcast(stores.select("store_key", "store_name")), "store_key")
+                  .join(wh.small("dim_store", stores.select("store_key", "store_name")), "store_key")
                   .select(F.lit("store").alias("entity_type"),
                           F.col("store_name").alias("entity"), "year", "actual", "months", "target"))
-    cal = bounded_broadcast(wh.table("dim_date").select("date_key", "year", "month"))
-    prod = bounded_broadcast(members(wh.table("dim_product"), "product_key")
+    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "year", "month"))
+    prod = wh.small("dim_product", members(wh.table("dim_product"), "product_key")
                              .select("product_key", "product_id"))
     p = (_dated(wh).where(F.col("product_key") > -1).groupBy("product_key", "year")
          .agg(F.sum("sale_qty").cast("double").alias("actual"),

@@ -33,15 +33,15 @@ def daily_sales_vs_target(wh: Warehouse, stores=DEFAULT_STORES) -> DataFrame:
     store is compared with the store's whole target). Days without a target
     row vanish. ``target_met`` is 1 only when sales exceed the target.
     """
-    store = bounded_broadcast(wh.table("dim_store").where(F.col("store_number").isin(list(stores)))
+    store = wh.small("dim_store", wh.table("dim_store").where(F.col("store_number").isin(list(stores)))
                               .select("store_key", "store_name", "store_number"))
     sums = (wh.table("fact_sales").join(store.select("store_key"), "store_key")
             .groupBy("date_key", "channel_key", "store_key")
             .agg(_sum("sale_amount", "daily_sale_amount")))
     targets = wh.table("fact_sales_target").select("date_key", "store_key", "sales_target_amount")
-    channel = bounded_broadcast(members(wh.table("dim_channel"), "channel_key")
+    channel = wh.small("dim_channel", members(wh.table("dim_channel"), "channel_key")
                                 .select("channel_key", "channel_name"))
-    cal = bounded_broadcast(wh.table("dim_date").select(
+    cal = wh.small("dim_date", wh.table("dim_date").select(
         "date_key", "year", "month", F.dayofmonth("date").alias("day")))
     joined = (sums.join(targets, ["date_key", "store_key"], "inner")
               .join(channel, "channel_key", "left")
@@ -64,7 +64,7 @@ def yearly_store_contribution(wh: Warehouse, product_types=DEFAULT_TYPES) -> Dat
     """
     s = daily_sales_frame(wh).where(
         (F.col("store_number") > -1) & F.col("product_type").isin(list(product_types)))
-    loc = bounded_broadcast(wh.table("dim_location").select(
+    loc = wh.small("dim_location", wh.table("dim_location").select(
         F.col("location_key").alias("store_location_key"), "city", "state_province"))
     g = (s.join(loc, "store_location_key", "left")
          .groupBy("year", "store_key", "store_name", "store_number", "city", "state_province",
@@ -113,10 +113,10 @@ def quantity_vs_target(wh: Warehouse, product_types=DEFAULT_TYPES) -> DataFrame:
     null target. Totals are computed from the report's own rows.
     """
     types = list(product_types)
-    prod = bounded_broadcast(members(wh.table("dim_product"), "product_key")
+    prod = wh.small("dim_product", members(wh.table("dim_product"), "product_key")
                              .where(F.col("product_type").isin(types))
                              .select("product_key", "product_type"))
-    cal = bounded_broadcast(wh.table("dim_date").select("date_key", "year"))
+    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "year"))
     actual = (wh.table("fact_sales").join(prod, "product_key").join(cal, "date_key", "left")
               .groupBy("product_type", "year").agg(_sum("sale_qty", "actual_qty", "long")))
     target = (wh.table("fact_product_target").join(prod, "product_key").join(cal, "date_key", "left")

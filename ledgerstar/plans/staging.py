@@ -132,7 +132,7 @@ def sale_line_measures(wh: Warehouse) -> DataFrame:
     Profit is null when the product has no member or an input is null.
     """
     lines = latest_version(wh.extract("sales_detail"), "sales_detail_id").drop(*AUDIT)
-    prod = bounded_broadcast(members(wh.table("dim_product"), "product_key").select(
+    prod = wh.small("dim_product", members(wh.table("dim_product"), "product_key").select(
         "product_key", F.col("product_id").alias("_pid"), "retail_price", "retail_profit",
         "wholesale_unit_profit", "cost"))
     j = lines.join(prod, lines["product_id"] == prod["_pid"], "left")

@@ -57,6 +57,19 @@ REFRESH_ORDER = (
 )
 
 
+def _code_stamp() -> str:
+    """Fingerprint of the library's source, so saved tables never outlive the code that built them."""
+    import hashlib
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 class Warehouse:
     """The star schema built from the extracts in ``source_dir``.
 
@@ -77,7 +90,7 @@ class Warehouse:
         base = (root or f"{checkpoint_dir(spark)}/ledgerstar-warehouse").rstrip("/")
         stamps = [file_stamp(spark, extract_path(self.source_dir, n)) for n in EXTRACTS]
         build = fingerprint(stamps, self.years, sorted(self.sale_years.items()), corrected,
-                            __version__)
+                            __version__, _code_stamp())
         self.root = f"{base}/{build}"
         self.store = TableStore(spark, self.root)
         self._tables: dict[str, DataFrame] = {}
@@ -109,6 +122,23 @@ class Warehouse:
     def dims(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in DIMENSIONS}
 
+    def rows(self, name: str) -> int | None:
+        """Recorded row count of a saved table (building it if missing)."""
+        self.table(name)
+        return self.store.rows(name)
+
+    def sizes(self) -> dict[str, int | None]:
+        """Recorded row counts of the dimensions."""
+        return {n: self.rows(n) for n in DIMENSIONS}
+
+    def small(self, name: str, df: DataFrame | None = None) -> DataFrame:
+        """``df`` (the table ``name`` or rows derived from it by filters and projections)
+        marked for broadcast when the table's recorded row count is within the bound."""
+        from ..operators.lookups import bounded_broadcast
+
+        return bounded_broadcast(self.table(name) if df is None else df,
+                                 known_rows=self.rows(name))
+
     def _write(self, df: DataFrame, name: str) -> None:
         self.store.write(df, name, run=self._run)
         self._tables.pop(name, None)
@@ -149,10 +179,12 @@ class Warehouse:
                                    self.sales_source("sales_detail"))
             return
         elif step == "fact_sales_target":
-            self._write(facts.fact_sales_target(x("sales_target"), self.dims()), step)
+            self._write(facts.fact_sales_target(x("sales_target"), self.dims(), sizes=self.sizes()),
+                        step)
             return
         elif step == "fact_product_target":
-            self._write(facts.fact_product_target(x("product_target"), self.dims()), step)
+            self._write(facts.fact_product_target(x("product_target"), self.dims(),
+                                                  sizes=self.sizes()), step)
             return
         else:
             raise KeyError(f"unknown warehouse table {step}")
@@ -160,7 +192,8 @@ class Warehouse:
         self._write(dim, step)
 
     def _build_fact_sales(self, header: DataFrame, detail: DataFrame) -> None:
-        rows = facts.sales_rows(header, detail, self.dims(), self.sale_years, self.corrected)
+        rows = facts.sales_rows(header, detail, self.dims(), self.sale_years, self.corrected,
+                                self.sizes())
         # Both outputs are filters of the same rows: compute them once. A
         # lost cached block is recomputed from lineage, so this survives
         # executor loss.
@@ -198,7 +231,8 @@ class Warehouse:
             StorageLevel.MEMORY_AND_DISK)
         fact, rejects = self.table("fact_sales"), self.table("fact_sales_rejects")
         new_fact, new_rejects = incremental.rebuild_sales(
-            all_header, all_detail, touched, self.dims(), self.sale_years, self.corrected)
+            all_header, all_detail, touched, self.dims(), self.sale_years, self.corrected,
+            self.sizes())
         merged_fact, merged_rejects = incremental.merge_fact_sales(
             fact, rejects, touched, new_fact, new_rejects)
         self._run = batch
@@ -244,14 +278,14 @@ class Warehouse:
 
     def row_counts(self, names=STAR_TABLES) -> DataFrame:
         """One row per star table with its row count."""
-        rows = [(n, self.table(n).count()) for n in names]
+        rows = [(n, self.rows(n)) for n in names]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     def stage(self) -> DataFrame:
         """Write the twelve staging tables and return their row counts."""
         for name in EXTRACTS:
             self._build(f"stage_{name}")
-        counts = [(n, self.table(f"stage_{n}").count()) for n in EXTRACTS]
+        counts = [(n, self.rows(f"stage_{n}")) for n in EXTRACTS]
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -268,16 +302,14 @@ def daily_sales_frame(wh: Warehouse) -> DataFrame:
     scan), so each fact row appears once. Catalyst prunes the columns a
     report does not use.
     """
-    from ..operators.lookups import bounded_broadcast
-
     fact = wh.table("fact_sales")
-    cal = bounded_broadcast(wh.table("dim_date").select(
+    cal = wh.small("dim_date", wh.table("dim_date").select(
         "date_key", "date", "year", "month", "quarter", "year_quarter", "day_name",
         "day_number_in_week", F.dayofmonth("date").alias("day")))
-    store = bounded_broadcast(wh.table("dim_store").select(
+    store = wh.small("dim_store", wh.table("dim_store").select(
         "store_key", "store_name", "store_number", F.col("location_key").alias("store_location_key")))
-    channel = bounded_broadcast(wh.table("dim_channel").select("channel_key", "channel_name"))
-    product = bounded_broadcast(wh.table("dim_product").select(
+    channel = wh.small("dim_channel", wh.table("dim_channel").select("channel_key", "channel_name"))
+    product = wh.small("dim_product", wh.table("dim_product").select(
         "product_key", "product_id", "product_name", "product_type", "product_category"))
     return (fact.join(cal, "date_key", "left")
             .join(store, "store_key", "left")
@@ -316,5 +348,5 @@ def publish_views(wh: Warehouse, suffix: str = "_v") -> DataFrame:
     for table, cols in VIEW_COLUMNS.items():
         name = f"{table}{suffix}"
         wh.table(table).select(*cols).createOrReplaceTempView(name)
-        counts.append((name, wh.spark.table(name).count()))
+        counts.append((name, wh.rows(table)))
     return wh.spark.createDataFrame(counts, "view_name string, row_count bigint")

@@ -14,9 +14,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from ..runtime import list_dirs, path_exists
+from ..runtime import list_dirs, path_exists, read_text, write_text
 
 
 class TableStore:
@@ -48,12 +49,23 @@ class TableStore:
         """Write ``df`` as a new attempt of ``name`` (tagged with ``run``) and return its folder."""
         attempt = f"a{time.time_ns():020d}-{run or uuid.uuid4().hex[:8]}"
         path = f"{self._table_dir(name)}/{attempt}"
-        writer = df.write.mode("errorifexists").format("parquet")
+        # The row count is gathered by the write job itself, at no extra scan,
+        # and kept beside the data as a proven size bound for later joins.
+        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        writer = counted.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        write_text(self.spark, f"{path}/_ROWS", str(int(observed.get["rows"])))
         return path
 
+    def rows(self, name: str) -> int | None:
+        """Row count of the committed ``name``, as recorded when it was written."""
+        path = self.committed_path(name)
+        text = read_text(self.spark, f"{path}/_ROWS") if path else None
+        return int(text) if text else None
+
     def read(self, name: str) -> DataFrame:
         path = self.committed_path(name)
         if path is None:
