@@ -66,6 +66,16 @@ class TableStore:
         text = read_text(self.spark, f"{path}/_ROWS") if path else None
         return int(text) if text else None
 
+    def committed_paths(self, prefix: str) -> list[str]:
+        """Committed folders of every table whose name starts with ``prefix``, in name order."""
+        paths = []
+        for name in list_dirs(self.spark, self.root):
+            if name.startswith(prefix):
+                path = self.committed_path(name)
+                if path:
+                    paths.append(path)
+        return paths
+
     def read(self, name: str) -> DataFrame:
         path = self.committed_path(name)
         if path is None:
