@@ -411,11 +411,24 @@ def customer_cohort_retention(wh: Warehouse) -> DataFrame:
         "active_customers", "cohort_size")
 
 
+def _with_customer_ids(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add ``customer_id`` to fact rows; only rows of known customers go through the join.
+
+    Most sales have no known customer (key -1); keeping them out of the join
+    stops them from piling into one task when the dimension is too large to
+    broadcast.
+    """
+    cust = wh.small("dim_customer", members(wh.table("dim_customer"), "customer_key")
+                    .select("customer_key", "customer_id"))
+    known = rows.where(F.col("customer_key") > -1).join(cust, "customer_key", "left")
+    unknown = rows.where(~(F.col("customer_key") > -1) | F.col("customer_key").isNull()) \
+        .withColumn("customer_id", F.lit(None).cast("string"))
+    return known.unionByName(unknown)
+
+
 def distinct_shoppers_per_store_month(wh: Warehouse) -> DataFrame:
     """Exact distinct known customers and distinct sales per store and month."""
-    cust = wh.small("dim_customer", members(wh.table("dim_customer"), "customer_key")
-                             .select("customer_key", "customer_id"))
-    s = _store_sales(wh).join(cust, "customer_key", "left")
+    s = _with_customer_ids(wh, _store_sales(wh))
     return s.groupBy("store_key", "year", "month").agg(
         F.count_distinct("customer_id").alias("distinct_customers"),
         F.count_distinct("sales_header_id").alias("sales")).select(
@@ -425,9 +438,7 @@ def distinct_shoppers_per_store_month(wh: Warehouse) -> DataFrame:
 
 def approx_distinct_shoppers_per_store_month(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Distinct known customers per store and month from a HyperLogLog++ sketch (1% error)."""
-    cust = wh.small("dim_customer", members(wh.table("dim_customer"), "customer_key")
-                             .select("customer_key", "customer_id"))
-    s = _store_sales(wh).join(cust, "customer_key", "left")
+    s = _with_customer_ids(wh, _store_sales(wh))
     return s.groupBy("store_key", "year", "month").agg(
         F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_customers")).select(
         "store_key", F.col("year").cast("int"), F.col("month").cast("int"), "approx_customers")
@@ -500,16 +511,16 @@ def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all sales lines, with their line counts.
 
     Counts are exact: a per-product count is a map-side combined aggregation
-    whose output is bounded by the number of products, and the total comes
-    from the same counts.
+    whose output is bounded by the number of products; the total line count
+    is one more aggregate, and only that number reaches the driver.
     """
-    counts = wh.extract("sales_detail").groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("approx_lines"))
-    total = F.sum("approx_lines").over(Window.partitionBy())
-    threshold = Decimal(str(share))
-    return counts.select("product_id", "approx_lines", total.alias("_n")).where(
+    lines = wh.extract("sales_detail")
+    n = lines.count()
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_lines"))
+    threshold = Decimal(str(share)) * n
+    return counts.where(
         F.col("product_id").isNotNull()
-        & (F.col("approx_lines").cast("decimal(38,6)") >= F.col("_n") * F.lit(threshold))
+        & (F.col("approx_lines").cast("decimal(38,6)") >= F.lit(threshold).cast("decimal(38,6)"))
     ).select("product_id", F.col("approx_lines").cast("long"))
 
 
