@@ -4,6 +4,10 @@ Every builder returns ``(dimension, rejects)``. ``rejects`` holds the source
 rows that could not enter the dimension, with a ``reason`` naming the null
 required columns. Keys are dense integers from 1 in natural-key order, so a
 rebuild over the same inputs gives the same keys.
+
+Builders take an optional ``cache`` list: the checked source rows, which
+both outputs are filtered from, are then persisted once and appended to it
+so the caller can release them after writing both outputs.
 """
 
 from __future__ import annotations
@@ -20,17 +24,26 @@ from ..operators.versions import latest_version
 ADDRESS = ["address", "city", "postal_code", "state_province", "country"]
 
 
+def _checked(df: DataFrame, cache: list | None) -> DataFrame:
+    if cache is None:
+        return df
+    df = df.persist()
+    cache.append(df)
+    return df
+
+
 def members(dim: DataFrame, key: str) -> DataFrame:
     """The real members of a dimension (without the Unknown row)."""
     return dim.where(F.col(key) > 0)
 
 
-def dim_channel(channel: DataFrame, channel_category: DataFrame):
+def dim_channel(channel: DataFrame, channel_category: DataFrame, cache: list | None = None):
     """Channels with their category; a channel whose category is missing is left out."""
     joined = channel.join(channel_category.select("channel_category_id", "channel_category"),
                           "channel_category_id", "inner").select(
         "channel_id", "channel_category_id", F.col("channel").alias("channel_name"),
         "channel_category")
+    joined = _checked(joined, cache)
     ok, rejects = split_required(joined, joined.columns)
     keyed = surrogate_key(ok, ["channel_id"], "channel_key")
     cols = ["channel_key", "channel_id", "channel_category_id", "channel_name", "channel_category"]
@@ -49,17 +62,19 @@ def current_addresses(store: DataFrame, shopper: DataFrame, reseller: DataFrame)
     ]
 
 
-def location_members(store: DataFrame, shopper: DataFrame, reseller: DataFrame):
+def location_members(store: DataFrame, shopper: DataFrame, reseller: DataFrame,
+                     cache: list | None = None):
     """Distinct complete addresses (without keys) and the source rows rejected for missing parts."""
     parts = current_addresses(store, shopper, reseller)
-    unioned = reduce(DataFrame.unionByName, [df for _, df in parts])
+    unioned = _checked(reduce(DataFrame.unionByName, [df for _, df in parts]), cache)
     ok, rejects = split_required(unioned, ADDRESS)
     return ok.select(*ADDRESS).distinct(), rejects
 
 
-def dim_location(store: DataFrame, shopper: DataFrame, reseller: DataFrame):
+def dim_location(store: DataFrame, shopper: DataFrame, reseller: DataFrame,
+                 cache: list | None = None):
     """Every distinct full address of stores, customers and resellers, plus Unknown."""
-    distinct, rejects = location_members(store, shopper, reseller)
+    distinct, rejects = location_members(store, shopper, reseller, cache)
     keyed = surrogate_key(distinct, ADDRESS, "location_key")
     dim = keyed.select("location_key", *ADDRESS)
     return with_unknown_member(dim), rejects
@@ -72,9 +87,10 @@ def _by_street(rows: DataFrame, dim_loc: DataFrame) -> DataFrame:
     return rows.join(loc, rows["address"] == loc["_street"], "inner").drop("_street")
 
 
-def dim_store(store: DataFrame, dim_loc: DataFrame):
+def dim_store(store: DataFrame, dim_loc: DataFrame, cache: list | None = None):
     """Stores with their location (matched by street alone) and a generated name."""
-    ok, rejects = split_required(store, ["store_id", "store_number", "store_manager"])
+    ok, rejects = split_required(_checked(store, cache),
+                                 ["store_id", "store_number", "store_manager"])
     matched = _by_street(ok, dim_loc).select(
         "location_key", "store_id",
         F.concat(F.lit("Store Number "), F.col("store_number").cast("string")).alias("store_name"),
@@ -88,9 +104,9 @@ CUSTOMER_ATTRIBUTES = ["location_key", "customer_id", "full_name", "first_name",
                        "gender"]
 
 
-def customer_members(shopper: DataFrame, dim_loc: DataFrame):
+def customer_members(shopper: DataFrame, dim_loc: DataFrame, cache: list | None = None):
     """Customer members without keys, and the shopper rows rejected for missing columns."""
-    current = latest_version(shopper, "customer_id")
+    current = _checked(latest_version(shopper, "customer_id"), cache)
     ok, rejects = split_required(current, ["customer_id", "first_name", "last_name", "gender"])
     matched = _by_street(ok, dim_loc).select(
         "location_key", "customer_id",
@@ -99,16 +115,16 @@ def customer_members(shopper: DataFrame, dim_loc: DataFrame):
     return matched, rejects
 
 
-def dim_customer(shopper: DataFrame, dim_loc: DataFrame):
+def dim_customer(shopper: DataFrame, dim_loc: DataFrame, cache: list | None = None):
     """Latest version of each customer with location key and full name."""
-    matched, rejects = customer_members(shopper, dim_loc)
+    matched, rejects = customer_members(shopper, dim_loc, cache)
     keyed = surrogate_key(matched, ["customer_id", "location_key"], "customer_key")
     return with_unknown_member(keyed.select("customer_key", *CUSTOMER_ATTRIBUTES)), rejects
 
 
-def dim_reseller(reseller: DataFrame, dim_loc: DataFrame):
+def dim_reseller(reseller: DataFrame, dim_loc: DataFrame, cache: list | None = None):
     """Resellers with their location and contact details."""
-    renamed = reseller.withColumnRenamed("contact", "contact_name")
+    renamed = _checked(reseller.withColumnRenamed("contact", "contact_name"), cache)
     ok, rejects = split_required(
         renamed, ["reseller_id", "reseller_name", "contact_name", "phone", "email"])
     matched = _by_street(ok, dim_loc).select(
@@ -127,7 +143,7 @@ PRODUCT_COLUMNS = [
 
 
 def dim_product(product: DataFrame, product_type: DataFrame, product_category: DataFrame,
-                corrected: bool = False):
+                corrected: bool = False, cache: list | None = None):
     """Products with their type and category, unit profits and margin.
 
     As the source system defines it, the wholesale unit profit is the unit
@@ -151,6 +167,7 @@ def dim_product(product: DataFrame, product_type: DataFrame, product_category: D
         F.try_divide((price - cost).cast("double"), F.nullif(price, F.lit(0)).cast("double"))
         .alias("margin"),
     )
+    shaped = _checked(shaped, cache)
     ok, rejects = split_required(shaped, [c for c in shaped.columns])
     keyed = surrogate_key(ok, ["product_id"], "product_key")
     return with_unknown_member(keyed.select(*PRODUCT_COLUMNS)), rejects

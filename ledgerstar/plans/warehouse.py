@@ -161,19 +161,20 @@ class Warehouse:
         if step == "dim_date":
             self._write(calendar.dim_date(self.spark, years=self.years), step)
             return
+        cache: list[DataFrame] = []
         if step == "dim_channel":
-            dim, rej = dimensions.dim_channel(x("channel"), x("channel_category"))
+            dim, rej = dimensions.dim_channel(x("channel"), x("channel_category"), cache)
         elif step == "dim_location":
-            dim, rej = dimensions.dim_location(x("store"), x("shopper"), x("reseller"))
+            dim, rej = dimensions.dim_location(x("store"), x("shopper"), x("reseller"), cache)
         elif step == "dim_store":
-            dim, rej = dimensions.dim_store(x("store"), self.table("dim_location"))
+            dim, rej = dimensions.dim_store(x("store"), self.table("dim_location"), cache)
         elif step == "dim_customer":
-            dim, rej = dimensions.dim_customer(x("shopper"), self.table("dim_location"))
+            dim, rej = dimensions.dim_customer(x("shopper"), self.table("dim_location"), cache)
         elif step == "dim_reseller":
-            dim, rej = dimensions.dim_reseller(x("reseller"), self.table("dim_location"))
+            dim, rej = dimensions.dim_reseller(x("reseller"), self.table("dim_location"), cache)
         elif step == "dim_product":
             dim, rej = dimensions.dim_product(x("product"), x("product_type"),
-                                              x("product_category"), self.corrected)
+                                              x("product_category"), self.corrected, cache)
         elif step == "fact_sales":
             self._build_fact_sales(self.sales_source("sales_header"),
                                    self.sales_source("sales_detail"))
@@ -188,8 +189,12 @@ class Warehouse:
             return
         else:
             raise KeyError(f"unknown warehouse table {step}")
-        self._write(rej, f"{step}_rejects")
-        self._write(dim, step)
+        try:
+            self._write(rej, f"{step}_rejects")
+            self._write(dim, step)
+        finally:
+            for df in cache:
+                df.unpersist()
 
     def _build_fact_sales(self, header: DataFrame, detail: DataFrame) -> None:
         rows = facts.sales_rows(header, detail, self.dims(), self.sale_years, self.corrected,
