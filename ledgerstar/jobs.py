@@ -121,7 +121,7 @@ def warehouse_refresh_resume(spark, source_dir):
     return warehouse(spark, source_dir).refresh(resume=True)
 
 
-# -- reference reports ---------------------------------------------------------------------
+# -- published reports ---------------------------------------------------------------------
 
 def daily_sales_vs_target(spark, source_dir, stores=reports.DEFAULT_STORES):
     return reports.daily_sales_vs_target(warehouse(spark, source_dir), stores)

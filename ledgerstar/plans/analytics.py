@@ -529,19 +529,41 @@ def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
 def sales_sample_by_store(wh: Warehouse, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Exactly ceil(fraction * n) fact rows from each store's n rows, uniformly, repeatably.
 
-    Every row gets a pseudo-random number from a hash of the seed and its
-    identity; a group's sample is its rows with the smallest numbers. Ranks
-    within each store come from a range-partitioned sort, so a store holding
-    a large share of the rows is still spread over many tasks.
+    Every row gets a pseudo-random number in [0, 1) from a hash of the seed
+    and its identity; a store's sample is its rows with the smallest numbers.
+    Only candidates below a per-store threshold (the fraction plus six
+    standard deviations) are ranked, and a store whose candidates would not
+    fill its sample (about one in a billion) takes all its rows instead, so
+    the result stays exact. Ranks come from a range-partitioned sort, so a
+    store holding a large share of the rows is still spread over many tasks.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
     fact = wh.table("fact_sales").select(
         "store_key", "sales_header_id", "sales_detail_id", "product_key", "sale_amount", "sale_qty")
-    keyed = fact.withColumn("_u", F.xxhash64(F.lit(seed), *fact.columns))
-    ranked = number_within(keyed, ["store_key"], ["_u"], "_rank", with_group_size="_n")
-    keep = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(Decimal(str(fraction))))
-    return ranked.where(F.col("_rank") <= keep).select(*fact.columns)
+    mantissa = F.xxhash64(F.lit(seed), *fact.columns).bitwiseAND(F.lit((1 << 53) - 1))
+    keyed = fact.withColumn("_u", mantissa.cast("double") / float(1 << 53))
+    f = Decimal(str(fraction))
+    need = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(f)).cast("long")
+    sizes = keyed.groupBy("store_key").agg(F.count(F.lit(1)).alias("_n")).select(
+        "store_key", "_n", need.alias("_k"),
+        F.least(F.lit(1.0), F.lit(fraction) + 6 * F.sqrt(F.lit(fraction * (1 - fraction))
+                                                        / F.col("_n")) + 1 / F.col("_n"))
+        .alias("_t"))
+    # One row per store key of the fact: bounded by the store dimension.
+    sizes = wh.small("dim_store", sizes.persist())
+    cand = keyed.join(sizes, "store_key").where(F.col("_u") < F.col("_t"))
+    short = (cand.groupBy("store_key").agg(F.count(F.lit(1)).alias("_c"))
+             .join(sizes, "store_key", "right")
+             .where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k")).select("store_key"))
+    thresholds = sizes.join(wh.small("dim_store", short.withColumn("_short", F.lit(True))),
+                            "store_key", "left").select(
+        "store_key", "_k",
+        F.when(F.col("_short"), F.lit(1.01)).otherwise(F.col("_t")).alias("_t"))
+    cand = keyed.join(wh.small("dim_store", thresholds), "store_key").where(
+        F.col("_u") < F.col("_t"))
+    ranked = number_within(cand.drop("_t"), ["store_key"], ["_u"], "_rank")
+    return ranked.where(F.col("_rank") <= F.col("_k")).select(*fact.columns)
 
 
 # -- market baskets ---------------------------------------------------------------------------

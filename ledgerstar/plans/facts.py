@@ -73,14 +73,16 @@ def _product_prices(dim_prod: DataFrame) -> dict[str, str]:
 
 def sales_rows(sales_header: DataFrame, sales_detail: DataFrame, dims: dict[str, DataFrame],
                years: dict[int, int] = SALE_YEARS, corrected: bool = False,
-               sizes: dict[str, int | None] | None = None) -> DataFrame:
+               sizes: dict[str, int | None] | None = None,
+               customer_location: bool = False) -> DataFrame:
     """Fact rows before the required-column check, with the raw inputs kept.
 
     ``dims`` holds ``dim_product``, ``dim_customer``, ``dim_channel``,
     ``dim_reseller``, ``dim_store`` and ``dim_date``; ``sizes`` their known
     row counts, if any. Product, store, reseller and customer keys default
     to -1 (Unknown); channel and date keys stay null on a miss. The location
-    is the reseller's, else the store's, else -1.
+    is the reseller's, else the store's, else -1; ``customer_location=True``
+    tries the customer's location before -1.
     """
     sizes = sizes or {}
 
@@ -91,8 +93,10 @@ def sales_rows(sales_header: DataFrame, sales_detail: DataFrame, dims: dict[str,
     rows = current_lines(sales_header, sales_detail)
     rows = member_lookup(rows, "dim_product", "product_id", "product_key",
                          _product_prices(dims["dim_product"]))
-    rows = member_lookup(rows, "dim_customer", "customer_id", "customer_key",
-                         {"customer_key": "_customer_key"})
+    customer_cols = {"customer_key": "_customer_key"}
+    if customer_location:
+        customer_cols["location_key"] = "_c_loc"
+    rows = member_lookup(rows, "dim_customer", "customer_id", "customer_key", customer_cols)
     rows = member_lookup(rows, "dim_channel", "channel_id", "channel_key",
                          {"channel_key": "channel_key"})
     rows = member_lookup(rows, "dim_reseller", "reseller_id", "reseller_key",
@@ -117,7 +121,8 @@ def sales_rows(sales_header: DataFrame, sales_detail: DataFrame, dims: dict[str,
         F.coalesce("_customer_key", F.lit(-1)).cast("long").alias("customer_key"),
         F.col("channel_key").cast("long"),
         F.col("date_key").cast("int"),
-        F.coalesce("_r_loc", "_s_loc", F.lit(-1)).cast("long").alias("location_key"),
+        F.coalesce("_r_loc", "_s_loc", *(["_c_loc"] if customer_location else []), F.lit(-1))
+        .cast("long").alias("location_key"),
         "sales_header_id", "sales_detail_id", "sale_amount", "sale_qty", "sale_unit_price",
         "sale_extended_cost", "sale_total_profit",
         "product_id", "sales_quantity", "sales_amount",

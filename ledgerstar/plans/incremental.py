@@ -29,14 +29,15 @@ def touched_sales(all_detail: DataFrame, new_header: DataFrame, new_detail: Data
 
 def rebuild_sales(all_header: DataFrame, all_detail: DataFrame, touched: DataFrame,
                   dims: dict[str, DataFrame], sale_years=SALE_YEARS, corrected: bool = False,
-                  sizes: dict[str, int | None] | None = None):
+                  sizes: dict[str, int | None] | None = None, customer_location: bool = False):
     """Fact rows and rejects of the touched sales, from every version of their rows."""
     ids = bounded_broadcast(touched)
     headers = all_header.join(ids, "sales_header_id", "left_semi")
     line_ids = all_detail.join(ids, "sales_header_id", "left_semi").select(
         "sales_detail_id").where(F.col("sales_detail_id").isNotNull()).distinct()
     lines = all_detail.join(bounded_broadcast(line_ids), "sales_detail_id", "left_semi")
-    return facts.split_sales(facts.sales_rows(headers, lines, dims, sale_years, corrected, sizes))
+    return facts.split_sales(facts.sales_rows(headers, lines, dims, sale_years, corrected, sizes,
+                                              customer_location))
 
 
 def merge_fact_sales(fact: DataFrame, rejects: DataFrame, touched: DataFrame,
@@ -100,13 +101,11 @@ def merge_customers(wh, shopper: DataFrame) -> DataFrame:
     merged_loc = merged_loc.persist()
     rows, rejects = customer_members(shopper, merged_loc)
     merged = merge_dimension(wh.table("dim_customer"), rows, "customer_key", CUSTOMER_ATTRIBUTES)
-    wh._run = batch
     try:
-        wh._write(loc_rejects, "dim_location_rejects")
-        wh._write(merged_loc.select("location_key", *ADDRESS), "dim_location")
-        wh._write(rejects, "dim_customer_rejects")
-        wh._write(merged.select("customer_key", *CUSTOMER_ATTRIBUTES), "dim_customer")
+        wh.save(loc_rejects, "dim_location_rejects", run=batch)
+        wh.save(merged_loc.select("location_key", *ADDRESS), "dim_location", run=batch)
+        wh.save(rejects, "dim_customer_rejects", run=batch)
+        wh.save(merged.select("customer_key", *CUSTOMER_ATTRIBUTES), "dim_customer", run=batch)
     finally:
-        wh._run = None
         merged_loc.unpersist()
     return wh.table("dim_customer")

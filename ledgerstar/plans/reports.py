@@ -25,13 +25,16 @@ def _sum(col: str, alias: str, cast: str = TOTAL):
     return F.sum(col).cast(cast).alias(alias)
 
 
-def daily_sales_vs_target(wh: Warehouse, stores=DEFAULT_STORES) -> DataFrame:
+def daily_sales_vs_target(wh: Warehouse, stores=DEFAULT_STORES,
+                          include_empty_days: bool = False) -> DataFrame:
     """Daily sales of the listed store numbers per channel beside the store's daily target.
 
     Sales are summed per day, channel and store member, then matched to the
     store's target rows of that day on date and store only (each channel of a
     store is compared with the store's whole target). Days without a target
     row vanish. ``target_met`` is 1 only when sales exceed the target.
+    ``include_empty_days=True`` also lists target days without sales, with a
+    zero amount and no channel, as misses.
     """
     store = wh.small("dim_store", wh.table("dim_store").where(F.col("store_number").isin(list(stores)))
                               .select("store_key", "store_name", "store_number"))
@@ -43,8 +46,16 @@ def daily_sales_vs_target(wh: Warehouse, stores=DEFAULT_STORES) -> DataFrame:
                                 .select("channel_key", "channel_name"))
     cal = wh.small("dim_date", wh.table("dim_date").select(
         "date_key", "year", "month", F.dayofmonth("date").alias("day")))
-    joined = (sums.join(targets, ["date_key", "store_key"], "inner")
-              .join(channel, "channel_key", "left")
+    if include_empty_days:
+        targets = targets.join(store.select("store_key"), "store_key")
+        sums = sums.join(targets, ["date_key", "store_key"], "right").select(
+            "date_key", "channel_key", "store_key",
+            F.coalesce("daily_sale_amount", F.lit(0).cast(TOTAL)).cast(TOTAL)
+            .alias("daily_sale_amount"), "sales_target_amount")
+        joined = sums
+    else:
+        joined = sums.join(targets, ["date_key", "store_key"], "inner")
+    joined = (joined.join(channel, "channel_key", "left")
               .join(store, "store_key", "inner")
               .join(cal, "date_key", "left"))
     return joined.select(
@@ -105,21 +116,37 @@ def weekday_sales_trends(wh: Warehouse, stores=DEFAULT_STORES) -> DataFrame:
               "product_category").drop("day_number_in_week")
 
 
-def quantity_vs_target(wh: Warehouse, product_types=DEFAULT_TYPES) -> DataFrame:
+def quantity_vs_target(wh: Warehouse, product_types=DEFAULT_TYPES, start=None,
+                       end=None) -> DataFrame:
     """Yearly actual and target quantity per listed product type, with a Total row per year.
 
     Targets are the sums of the rounded daily targets. Actuals drive the
     join: a type-year without sales is absent; one without a target has a
-    null target. Totals are computed from the report's own rows.
+    null target. Totals are computed from the report's own rows. ``start``
+    and ``end`` (dates, inclusive) limit both sales and targets to the same
+    days, so a year with missing months is compared like for like.
     """
     types = list(product_types)
     prod = wh.small("dim_product", members(wh.table("dim_product"), "product_key")
                              .where(F.col("product_type").isin(types))
                              .select("product_key", "product_type"))
-    cal = wh.small("dim_date", wh.table("dim_date").select("date_key", "year"))
-    actual = (wh.table("fact_sales").join(prod, "product_key").join(cal, "date_key", "left")
+    cal = wh.table("dim_date").select("date_key", "year", "date")
+    if start is not None or end is not None:
+        cal = cal.where((F.col("date") >= F.lit(start)) if start is not None else F.lit(True))
+        cal = cal.where((F.col("date") <= F.lit(end)) if end is not None else F.lit(True))
+        cal = wh.small("dim_date", cal.select("date_key", "year"))
+        within = cal.select("date_key")
+    else:
+        cal = wh.small("dim_date", cal.select("date_key", "year"))
+        within = None
+    sales = wh.table("fact_sales")
+    goals = wh.table("fact_product_target")
+    if within is not None:
+        sales, goals = sales.join(within, "date_key", "left_semi"), goals.join(
+            within, "date_key", "left_semi")
+    actual = (sales.join(prod, "product_key").join(cal, "date_key", "left")
               .groupBy("product_type", "year").agg(_sum("sale_qty", "actual_qty", "long")))
-    target = (wh.table("fact_product_target").join(prod, "product_key").join(cal, "date_key", "left")
+    target = (goals.join(prod, "product_key").join(cal, "date_key", "left")
               .groupBy("product_type", "year").agg(_sum("product_target_qty", "target_qty", "long")))
     rows = actual.join(target, (actual["product_type"] == target["product_type"])
                        & (actual["year"] == target["year"]), "left").select(

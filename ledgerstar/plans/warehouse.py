@@ -76,24 +76,29 @@ class Warehouse:
     ``root`` is the folder for saved tables (default: a sub-folder of the
     session's shared checkpoint folder). ``years`` are the calendar years of
     ``dim_date``; ``sale_years`` maps two-digit sale years to calendar years.
+    ``corrected`` uses wholesale price minus cost as the wholesale unit profit
+    and cost times quantity as the extended cost; ``customer_location`` lets a
+    customer's location stand in when a sale has neither reseller nor store.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
                  years: tuple[int, ...] = calendar.DEFAULT_YEARS,
                  sale_years: dict[int, int] = SALE_YEARS, corrected: bool = False,
-                 broadcast_rows: int | None = None):
+                 customer_location: bool = False):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.years = tuple(years)
         self.sale_years = dict(sale_years)
         self.corrected = corrected
+        self.customer_location = customer_location
         base = (root or f"{checkpoint_dir(spark)}/ledgerstar-warehouse").rstrip("/")
         stamps = [file_stamp(spark, extract_path(self.source_dir, n)) for n in EXTRACTS]
         build = fingerprint(stamps, self.years, sorted(self.sale_years.items()), corrected,
-                            __version__, _code_stamp())
+                            customer_location, __version__, _code_stamp())
         self.root = f"{base}/{build}"
         self.store = TableStore(spark, self.root)
         self._tables: dict[str, DataFrame] = {}
+        self._rows: dict[str, int | None] = {}
         self._run: str | None = None
 
     # -- inputs ---------------------------------------------------------
@@ -124,8 +129,10 @@ class Warehouse:
 
     def rows(self, name: str) -> int | None:
         """Recorded row count of a saved table (building it if missing)."""
-        self.table(name)
-        return self.store.rows(name)
+        if name not in self._rows:
+            self.table(name)
+            self._rows[name] = self.store.rows(name)
+        return self._rows[name]
 
     def sizes(self) -> dict[str, int | None]:
         """Recorded row counts of the dimensions."""
@@ -139,9 +146,19 @@ class Warehouse:
         return bounded_broadcast(self.table(name) if df is None else df,
                                  known_rows=self.rows(name))
 
+    def save(self, df: DataFrame, name: str, run: str | None = None) -> None:
+        """Write ``df`` as the new version of table ``name`` (tagged with ``run``)."""
+        before = self._run
+        self._run = run or before
+        try:
+            self._write(df, name)
+        finally:
+            self._run = before
+
     def _write(self, df: DataFrame, name: str) -> None:
         self.store.write(df, name, run=self._run)
         self._tables.pop(name, None)
+        self._rows.pop(name, None)
 
     def _build(self, step: str) -> None:
         run_before = self._run
@@ -198,7 +215,7 @@ class Warehouse:
 
     def _build_fact_sales(self, header: DataFrame, detail: DataFrame) -> None:
         rows = facts.sales_rows(header, detail, self.dims(), self.sale_years, self.corrected,
-                                self.sizes())
+                                self.sizes(), self.customer_location)
         # Both outputs are filters of the same rows: compute them once. A
         # lost cached block is recomputed from lineage, so this survives
         # executor loss.
@@ -237,7 +254,7 @@ class Warehouse:
         fact, rejects = self.table("fact_sales"), self.table("fact_sales_rejects")
         new_fact, new_rejects = incremental.rebuild_sales(
             all_header, all_detail, touched, self.dims(), self.sale_years, self.corrected,
-            self.sizes())
+            self.sizes(), self.customer_location)
         merged_fact, merged_rejects = incremental.merge_fact_sales(
             fact, rejects, touched, new_fact, new_rejects)
         self._run = batch
@@ -269,6 +286,7 @@ class Warehouse:
         write_text(self.spark, marker, f"{run}:running")
         self._run = run
         self._tables.clear()
+        self._rows.clear()
         try:
             for step in REFRESH_ORDER:
                 if not self.store.exists(step, run):
@@ -278,6 +296,7 @@ class Warehouse:
         finally:
             self._run = None
             self._tables.clear()
+            self._rows.clear()
         write_text(self.spark, marker, f"{run}:finished")
         return self.row_counts()
 

@@ -73,3 +73,18 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_extracts(spark: SparkSession, source_dir: str, names=EXTRACTS) -> dict[str, DataFrame]:
     """Read several extracts; nothing is scanned until a query runs."""
     return {n: read_extract(spark, source_dir, n) for n in names}
+
+
+def read_csv_extracts(spark: SparkSession, files: dict[str, str]) -> dict[str, DataFrame]:
+    """Read CSV extracts, ``{table name: file or folder}``, under their declared schemas.
+
+    Columns bind by position (headers are informal), so a file whose header
+    names differ from the warehouse's still loads into the right columns.
+    """
+    return {name: csv_source(spark, path, SCHEMAS[name]) for name, path in files.items()}
+
+
+def write_parquet_extracts(extracts: dict[str, DataFrame], folder: str) -> None:
+    """Save extracts as ``<folder>/<table>.parquet``, the layout the warehouse reads."""
+    for name, df in extracts.items():
+        df.write.mode("errorifexists").parquet(extract_path(folder, name))

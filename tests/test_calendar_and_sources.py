@@ -59,3 +59,16 @@ def test_bind_by_position_refuses_wrong_shape(spark):
     df = spark.createDataFrame([(1, "x")], "a long, b string")
     with pytest.raises(ExtractShapeError):
         bind_by_position(df, SCHEMAS["channel"], "channel")
+
+
+def test_csv_extracts_load_into_a_warehouse_folder(spark, tmp_path):
+    from ledgerstar.sources.extracts import read_csv_extracts, write_parquet_extracts
+
+    # Made-up category file whose header names differ from the warehouse's.
+    path = tmp_path / "ChannelCategory-1.csv"
+    path.write_text("﻿CatID,Cat,Created,By,Modified,ModBy\r\n"
+                    "1,Direct,2013-01-01 00:00:00,corp\\x,,\r\n", encoding="utf-8")
+    loaded = read_csv_extracts(spark, {"channel_category": str(path)})
+    write_parquet_extracts(loaded, str(tmp_path / "out"))
+    back = spark.read.parquet(str(tmp_path / "out" / "channel_category.parquet")).collect()
+    assert [(r.channel_category_id, r.channel_category) for r in back] == [(1, "Direct")]

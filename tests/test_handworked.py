@@ -71,3 +71,15 @@ def test_rebuild_is_repeatable(wh):
     before = sorted(tuple(r) for r in wh.table("fact_sales").collect())
     wh.refresh()
     assert sorted(tuple(r) for r in wh.table("fact_sales").collect()) == before
+
+
+def test_empty_days_and_date_range_options(wh):
+    import datetime as dt
+
+    rows = reports.daily_sales_vs_target(wh, include_empty_days=True).collect()
+    assert len(rows) == 2 * 365
+    empty = [r for r in rows if r.daily_sale_amount == 0]
+    assert all(r.target_met == 0 and r.channel_key is None for r in empty)
+    limited = {r.product_type: (r.actual_qty, r.target_qty) for r in reports.quantity_vs_target(
+        wh, ("A", "B"), start=dt.date(2013, 1, 1), end=dt.date(2013, 1, 2)).collect()}
+    assert limited == {"A": (30, 6), "B": (3, 2), "Total": (33, 8)}

@@ -9,7 +9,7 @@ from ledgerstar.plans.sql import available
 
 from .compare import diff
 
-# The contract view of the stream and merge jobs is checked elsewhere.
+# Jobs that need prepared inputs (streams, merges) are checked with those inputs elsewhere.
 NAMES = [n for n in available() if hasattr(jobs, n)]
 
 
