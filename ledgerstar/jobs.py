@@ -208,3 +208,8 @@ next_year_target_suggestion = _report(insights.next_year_target_suggestion)
 def product_pair_affinity(spark, source_dir, min_support: int = 5):
     """Product pairs bought together in at least ``min_support`` sales."""
     return analytics.product_pair_affinity(warehouse(spark, source_dir), min_support)
+
+
+def unmatched_target_names(spark, source_dir):
+    """Target rows whose party or channel name matches no dimension member."""
+    return staging.unmatched_target_names(warehouse(spark, source_dir))

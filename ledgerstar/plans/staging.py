@@ -143,3 +143,28 @@ def sale_line_measures(wh: Warehouse) -> DataFrame:
                     "sale_extended_cost",
                     F.when(inputs_missing, F.lit(None)).otherwise(F.col("sale_total_profit"))
                     .cast("decimal(18,2)").alias("sale_total_profit"))
+
+
+def unmatched_target_names(wh: Warehouse) -> DataFrame:
+    """Target rows whose party name matches no store or reseller, or whose channel matches no channel.
+
+    Party names are compared with store names (``Store Number N``) and
+    reseller names, channel names with the channel dimension's names with
+    hyphens removed; matching is exact. Repeated rows appear once.
+    """
+    stores = members(wh.table("dim_store"), "store_key").select(F.col("store_name").alias("_p"))
+    resellers = members(wh.table("dim_reseller"), "reseller_key").select(
+        F.col("reseller_name").alias("_p"))
+    known = [wh.rows("dim_store"), wh.rows("dim_reseller")]
+    parties = bounded_broadcast(stores.unionByName(resellers).distinct(),
+                                known_rows=None if None in known else sum(known))
+    channels = wh.small("dim_channel", members(wh.table("dim_channel"), "channel_key").select(
+        F.replace(F.col("channel_name"), F.lit("-"), F.lit("")).alias("_c")).distinct())
+    targets = wh.extract("sales_target").select("year", "channel_name", "target_name").distinct()
+    flagged = (targets
+               .join(parties, targets["target_name"] == parties["_p"], "left")
+               .join(channels, targets["channel_name"] == channels["_c"], "left")
+               .select("year", "channel_name", "target_name",
+                       F.col("_p").isNotNull().alias("party_matched"),
+                       F.col("_c").isNotNull().alias("channel_matched")))
+    return flagged.where(~F.col("party_matched") | ~F.col("channel_matched"))
