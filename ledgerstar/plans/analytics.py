@@ -490,21 +490,38 @@ def line_amount_quantiles(wh: Warehouse, percents=QUANTILES) -> DataFrame:
         *[F.col(f"p{p}").cast("decimal(18,2)") for p in percents])
 
 
+# Groups below this many lines take their quantiles from the sorted amounts (a
+# bounded array); larger ones from the sketch, whose rank error n / accuracy
+# plus the sketch's rounding up stays within one percent of n from here on.
+SMALL_GROUP = 128
+
+
 def approx_line_amount_quantiles(wh: Warehouse, percents=QUANTILES,
-                                 accuracy: int = 1000) -> DataFrame:
-    """Median and upper percentiles of line amount per store and year from a quantile sketch.
+                                 accuracy: int = 10000) -> DataFrame:
+    """Median and upper percentiles of line amount per store and year, within 1% of rank.
 
-    ``percentile_approx`` keeps a bounded summary per group; with accuracy
-    1000 the rank error is at most n / 1000.
+    Large groups use ``percentile_approx`` (a bounded summary per group, rank
+    error at most n / ``accuracy``). Small groups, where one percent of n is
+    less than one rank, take the amount at the rank nearest to q * n from
+    their sorted amounts, an array of fewer than ``SMALL_GROUP`` values.
     """
-    s = _store_sales(wh)
+    s = _store_sales(wh).select("store_key", "year", "sale_amount")
+    sizes = s.groupBy("store_key", "year").agg(F.count(F.lit(1)).alias("line_count"))
+    # One row per store member and year: bounded by the store dimension times the calendar.
+    rows = s.join(wh.small("dim_store", sizes), ["store_key", "year"])
+    small = F.col("line_count") < SMALL_GROUP
     qs = [p / 100 for p in percents]
-    g = s.groupBy("store_key", "year").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.percentile_approx("sale_amount", qs, accuracy).alias("_q"))
-    return g.select("store_key", F.col("year").cast("int"), "line_count",
-                    *[F.col("_q")[i].cast("decimal(18,2)").alias(f"p{p}")
-                      for i, p in enumerate(percents)])
+    g = rows.groupBy("store_key", "year", "line_count").agg(
+        F.percentile_approx(F.when(~small, F.col("sale_amount")), qs, accuracy).alias("_q"),
+        F.array_sort(F.collect_list(F.when(small, F.col("sale_amount")))).alias("_sorted"))
+    n = F.col("line_count")
+    out = []
+    for i, p in enumerate(percents):
+        nearest = F.greatest(F.lit(1), F.floor((n * p + 50) / 100)).cast("int")
+        exact = F.element_at(F.col("_sorted"), nearest)
+        out.append(F.coalesce(F.col("_q")[i], exact).cast("decimal(18,2)").alias(f"p{p}"))
+    return g.select("store_key", F.col("year").cast("int"), F.col("line_count").cast("long"),
+                    *out)
 
 
 def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
