@@ -15,6 +15,7 @@ never visible or appended to (see :mod:`ledgerstar.sources.tables`).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,15 @@ for _d in ("dim_channel", "dim_location", "dim_store", "dim_customer", "dim_rese
            "dim_product"):
     STEP_OF[f"{_d}_rejects"] = _d
 
-# Build order of a full refresh: every table after the tables it reads.
-REFRESH_ORDER = (
-    [f"stage_{n}" for n in EXTRACTS]
-    + ["dim_channel", "dim_location", "dim_store", "dim_customer", "dim_reseller",
-       "dim_product", "dim_date", "fact_sales", "fact_sales_target", "fact_product_target"]
+# Steps of a full refresh in levels: a step reads only tables of earlier levels,
+# so the steps of one level run as concurrent Spark jobs.
+REFRESH_LEVELS = (
+    tuple(f"stage_{n}" for n in EXTRACTS)
+    + ("dim_date", "dim_channel", "dim_product", "dim_location"),
+    ("dim_store", "dim_customer", "dim_reseller"),
+    ("fact_sales", "fact_sales_target", "fact_product_target"),
 )
+REFRESH_ORDER = tuple(step for level in REFRESH_LEVELS for step in level)
 
 
 def _code_stamp() -> str:
@@ -84,13 +88,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
                  years: tuple[int, ...] = calendar.DEFAULT_YEARS,
                  sale_years: dict[int, int] = SALE_YEARS, corrected: bool = False,
-                 customer_location: bool = False):
+                 customer_location: bool = False, parallelism: int = 4):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.years = tuple(years)
         self.sale_years = dict(sale_years)
         self.corrected = corrected
         self.customer_location = customer_location
+        self.parallelism = max(1, parallelism)
         base = (root or f"{checkpoint_dir(spark)}/ledgerstar-warehouse").rstrip("/")
         stamps = [file_stamp(spark, extract_path(self.source_dir, n)) for n in EXTRACTS]
         build = fingerprint(stamps, self.years, sorted(self.sale_years.items()), corrected,
@@ -125,8 +130,27 @@ class Warehouse:
         return df
 
     def dims(self) -> dict[str, DataFrame]:
+        self.ensure(DIMENSIONS)
         return {n: self.table(n) for n in DIMENSIONS}
 
+    def ensure(self, names) -> None:
+        """Build the missing tables among ``names`` (steps of one level run concurrently)."""
+        wanted = {STEP_OF.get(n, n) for n in names}
+        for level in REFRESH_LEVELS:
+            missing = [s for s in level if s in wanted and not self.store.exists(s)]
+            if len(missing) > 1:
+                run_before = self._run
+                self._run = self._run or uuid.uuid4().hex[:12]
+                try:
+                    self._run_concurrently(missing)
+                finally:
+                    self._run = run_before
+
+    def _run_concurrently(self, steps) -> None:
+        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
+            for future in [pool.submit(self._build_step, s) for s in steps]:
+                future.result()
+
     def rows(self, name: str) -> int | None:
         """Recorded row count of a saved table (building it if missing)."""
         if name not in self._rows:
@@ -275,7 +299,8 @@ class Warehouse:
 
         With ``resume=True`` an unfinished earlier refresh is continued: the
         tables it already committed are kept and the rest are built.
-        ``stop_after`` ends the refresh after that step (to stage a restart).
+        ``stop_after`` ends the refresh after the level holding that step (to
+        stage a restart). Steps of one level are submitted concurrently.
         """
         marker = f"{self.root}/_refresh"
         previous = read_text(self.spark, marker)
@@ -288,10 +313,9 @@ class Warehouse:
         self._tables.clear()
         self._rows.clear()
         try:
-            for step in REFRESH_ORDER:
-                if not self.store.exists(step, run):
-                    self._build_step(step)
-                if step == stop_after:
+            for level in REFRESH_LEVELS:
+                self._run_concurrently([s for s in level if not self.store.exists(s, run)])
+                if stop_after in level:
                     return None
         finally:
             self._run = None
