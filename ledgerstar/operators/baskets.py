@@ -18,18 +18,20 @@ def basket_items(df: DataFrame, basket: str, item: str) -> DataFrame:
         F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
 
 
-def pair_affinity(items: DataFrame, min_support: int) -> DataFrame:
+def pair_affinity(items: DataFrame, min_support: int, item_bound: int | None = None) -> DataFrame:
     """Pairs of items in at least ``min_support`` baskets, with confidence and lift.
 
     ``items`` holds distinct ``(basket, item)`` rows. Only items that are
     themselves in ``min_support`` baskets can form such a pair, so baskets are
     cut down to those items before pairs are formed (the Apriori bound), and
-    pairs are counted with map-side combine.
+    pairs are counted with map-side combine. ``item_bound`` is a known upper
+    bound on the number of distinct items (it spares counting them before
+    broadcasting per-item tables).
     """
     n_baskets = items.select("basket").distinct().count()
     item_counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = item_counts.where(F.col("baskets") >= min_support)
-    kept = items.join(bounded_broadcast(frequent.select("item")), "item")
+    kept = items.join(bounded_broadcast(frequent.select("item"), known_rows=item_bound), "item")
     a = kept.select("basket", F.col("item").alias("product_a"))
     b = kept.select("basket", F.col("item").alias("product_b"))
     pairs = (a.join(b, "basket").where(F.col("product_a") < F.col("product_b"))
@@ -37,7 +39,8 @@ def pair_affinity(items: DataFrame, min_support: int) -> DataFrame:
              .where(F.col("support") >= min_support))
     fa = frequent.select(F.col("item").alias("product_a"), F.col("baskets").alias("_na"))
     fb = frequent.select(F.col("item").alias("product_b"), F.col("baskets").alias("_nb"))
-    j = pairs.join(bounded_broadcast(fa), "product_a").join(bounded_broadcast(fb), "product_b")
+    j = (pairs.join(bounded_broadcast(fa, known_rows=item_bound), "product_a")
+         .join(bounded_broadcast(fb, known_rows=item_bound), "product_b"))
     sup = F.col("support").cast("double")
     return j.select(
         "product_a", "product_b", F.col("support").cast("long"),

@@ -596,7 +596,8 @@ def product_pair_affinity(wh: Warehouse, min_support: int) -> DataFrame:
     """Product pairs bought in the same sale in at least ``min_support`` sales."""
     from ..operators.baskets import pair_affinity
 
-    return pair_affinity(_product_baskets(wh), min_support)
+    # Items are products with a member, so the product dimension bounds them.
+    return pair_affinity(_product_baskets(wh), min_support, wh.rows("dim_product"))
 
 
 def frequent_product_sets(wh: Warehouse, min_support: float = 0.001) -> DataFrame:
