@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder is read from the running context first, then from the
     configuration, and registered with the context so ``DataFrame.checkpoint``
-    uses it. The library never invents one: a session without it is refused.
+    uses it. On a cluster a session without it is refused, since a local
+    folder is not shared by the executors; only a local-mode session, whose
+    executors share this machine, gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,9 +37,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not conf:
-        raise CheckpointDirMissing(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise CheckpointDirMissing(
+                "set spark.checkpoint.dir to a folder shared by all executors"
+            )
+        conf = tempfile.mkdtemp(prefix="ledgerstar-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
