@@ -221,12 +221,13 @@ class Warehouse:
                                    self.sales_source("sales_detail"))
             return
         elif step == "fact_sales_target":
-            self._write(facts.fact_sales_target(x("sales_target"), self.dims(), sizes=self.sizes()),
-                        step)
+            self._write(facts.fact_sales_target(x("sales_target"), self.dims(), sizes=self.sizes())
+                        .sortWithinPartitions("date_key"), step)
             return
         elif step == "fact_product_target":
             self._write(facts.fact_product_target(x("product_target"), self.dims(),
-                                                  sizes=self.sizes()), step)
+                                                  sizes=self.sizes())
+                        .sortWithinPartitions("date_key"), step)
             return
         else:
             raise KeyError(f"unknown warehouse table {step}")
@@ -247,7 +248,9 @@ class Warehouse:
         try:
             accepted, rejected = facts.split_sales(rows)
             self._write(rejected, "fact_sales_rejects")
-            self._write(accepted, "fact_sales")
+            # Sorted by day within each task (no shuffle): Parquet row-group
+            # statistics then let date-restricted reads skip row groups.
+            self._write(accepted.sortWithinPartitions("date_key"), "fact_sales")
         finally:
             rows.unpersist()
 
