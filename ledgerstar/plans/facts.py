@@ -84,13 +84,28 @@ def sales_rows(sales_header: DataFrame, sales_detail: DataFrame, dims: dict[str,
     is the reseller's, else the store's, else -1; ``customer_location=True``
     tries the customer's location before -1.
     """
+    return resolve_lines(current_lines(sales_header, sales_detail), dims, years, corrected,
+                         sizes, customer_location)
+
+
+def resolve_lines(rows: DataFrame, dims: dict[str, DataFrame],
+                  years: dict[int, int] = SALE_YEARS, corrected: bool = False,
+                  sizes: dict[str, int | None] | None = None,
+                  customer_location: bool = False) -> DataFrame:
+    """Fact rows (before the required-column check) from current sales lines joined to headers.
+
+    ``rows`` carries the header columns (``sales_header_id``, ``date``,
+    ``channel_id``, ``store_id``, ``customer_id``, ``reseller_id``) and the
+    line columns (``sales_detail_id``, ``product_id``, ``sales_quantity``,
+    ``sales_amount``), one row per line, or one row with null line columns
+    for a sale without lines. See :func:`sales_rows` for the rules.
+    """
     sizes = sizes or {}
 
     def member_lookup(rows, dim, fact_key, key, columns):
         return lookup(rows, members(dims[dim], key), fact_key, fact_key, columns,
                       known_rows=sizes.get(dim))
 
-    rows = current_lines(sales_header, sales_detail)
     rows = member_lookup(rows, "dim_product", "product_id", "product_key",
                          _product_prices(dims["dim_product"]))
     customer_cols = {"customer_key": "_customer_key"}
