@@ -1,8 +1,6 @@
 """Incremental merge, customer upsert, sampling and table visibility on the hand-worked case."""
 
-import datetime as dt
 import math
-from decimal import Decimal as D
 
 import pytest
 
@@ -12,24 +10,7 @@ from ledgerstar.plans.warehouse import Warehouse
 from ledgerstar.sources.schemas import SCHEMAS
 from ledgerstar.sources.tables import TableStore
 
-from .handworked import A, extracts, write_extracts
-
-LATER = dt.datetime(2013, 2, 1, 8, 0)
-
-
-def later_rows():
-    """Made-up rows arriving after the first load: a correction, a new sale, late lines."""
-    headers = [
-        # Sale 2 corrected: it moves to store id 5.
-        (2, dt.date(13, 1, 2), 1, 5, None, None, A[0], A[1], LATER, "corp\\fix"),
-        (7, dt.date(13, 1, 5), 1, 1, None, None, LATER, A[1], None, None),
-    ]
-    lines = [
-        (61, 6, 2, 2, D("13.98"), LATER, A[1], None, None),     # the empty sale 6 gets a line
-        (71, 7, 1, 1, D("10.00"), LATER, A[1], None, None),
-        (11, 1, 1, 10, D("90.00"), A[0], A[1], LATER, "corp\\fix"),   # line 11 re-priced
-    ]
-    return headers, lines
+from .handworked import LATER, extracts, later_rows, write_extracts
 
 
 def test_merge_equals_full_rebuild(spark, tmp_path):
