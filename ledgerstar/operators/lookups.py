@@ -12,8 +12,13 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (scans no more than limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows.
+
+    A plain count: each task counts its own rows and only one number per task
+    moves. (``limit(n).count()`` would instead gather up to n rows from every
+    partition into one task.)
+    """
+    return df.count() <= limit
 
 
 def is_small(df: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -22,7 +27,7 @@ def is_small(df: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 
     ``known_rows`` is an upper bound already proven (for example the recorded
     row count of the saved table ``df`` was filtered from); without it the
-    rows are counted, stopping after ``broadcast_rows + 1``.
+    rows are counted.
     """
     if known_rows is not None:
         return known_rows <= broadcast_rows
