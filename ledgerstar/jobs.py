@@ -124,34 +124,42 @@ def warehouse_refresh_resume(spark, source_dir):
 # -- published reports ---------------------------------------------------------------------
 
 def daily_sales_vs_target(spark, source_dir, stores=reports.DEFAULT_STORES):
+    """Daily sales of the listed store numbers per channel beside the store's daily target."""
     return reports.daily_sales_vs_target(warehouse(spark, source_dir), stores)
 
 
 def yearly_store_contribution(spark, source_dir, product_types=reports.DEFAULT_TYPES):
+    """Each store and product type's yearly amount and quantity and its share of the year."""
     return reports.yearly_store_contribution(warehouse(spark, source_dir), product_types)
 
 
 def weekday_sales_trends(spark, source_dir, stores=reports.DEFAULT_STORES):
+    """Total and mean amount and quantity per store, product type, weekday and quarter."""
     return reports.weekday_sales_trends(warehouse(spark, source_dir), stores)
 
 
 def quantity_vs_target(spark, source_dir, product_types=reports.DEFAULT_TYPES):
+    """Yearly actual and target quantity per product type, with a Total row per year."""
     return reports.quantity_vs_target(warehouse(spark, source_dir), product_types)
 
 
 def store_targets(spark, source_dir, names=("Store Number 5", "Store Number 8")):
+    """Staged annual target rows of the named stores."""
     return reports.store_targets(warehouse(spark, source_dir), names)
 
 
 def store_sales_sample(spark, source_dir, store_ids=(5, 8), n=10):
+    """A few staged sales lines of the listed store ids."""
     return reports.store_sales_sample(warehouse(spark, source_dir), store_ids, n)
 
 
 def product_count_by_type(spark, source_dir):
+    """Number of products per product category and type."""
     return reports.product_count_by_type(warehouse(spark, source_dir))
 
 
 def channel_listing(spark, source_dir):
+    """Channels with their category id and name."""
     return reports.channel_listing(warehouse(spark, source_dir))
 
 
