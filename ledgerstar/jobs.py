@@ -221,3 +221,8 @@ def product_pair_affinity(spark, source_dir, min_support: int = 5):
 def unmatched_target_names(spark, source_dir):
     """Target rows whose party or channel name matches no dimension member."""
     return staging.unmatched_target_names(warehouse(spark, source_dir))
+
+
+def reject_summary(spark, source_dir):
+    """Rows held back from each dimension and the sales fact, per reason."""
+    return staging.reject_summary(warehouse(spark, source_dir))

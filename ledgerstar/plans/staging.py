@@ -168,3 +168,19 @@ def unmatched_target_names(wh: Warehouse) -> DataFrame:
                        F.col("_p").isNotNull().alias("party_matched"),
                        F.col("_c").isNotNull().alias("channel_matched")))
     return flagged.where(~F.col("party_matched") | ~F.col("channel_matched"))
+
+
+REJECT_TABLES = ("dim_channel", "dim_location", "dim_store", "dim_customer", "dim_reseller",
+                 "dim_product", "fact_sales")
+
+
+def reject_summary(wh: Warehouse) -> DataFrame:
+    """Rows held back from each dimension and the sales fact, per reason, with their count.
+
+    Reads the quarantine tables written beside each table: one row per table
+    and reason (the comma-joined names of the missing required columns).
+    """
+    parts = [wh.table(f"{t}_rejects").groupBy("reason").agg(
+        F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(t).alias("table_name"), "reason", "row_count") for t in REJECT_TABLES]
+    return _union(parts)
