@@ -30,12 +30,21 @@ def current_lines(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame
     """Latest version of each header joined to the latest version of its lines.
 
     A header without lines keeps one row with null line columns; lines whose
-    header is missing are dropped. Both reductions shuffle on their ids and
-    the header side stays partitioned by ``sales_header_id`` into the join.
+    header is missing are dropped. The result is a left join of headers to
+    lines, written as an inner join plus the headers no line names: adaptive
+    execution can split a hot header id on either side of an inner join, and
+    the anti join reads only the distinct header ids of the lines, so even a
+    sale holding a large share of all lines is spread over many tasks.
     """
     headers = latest_version(sales_header, "sales_header_id").drop(*AUDIT)
     lines = latest_version(sales_detail, "sales_detail_id").drop(*AUDIT)
-    return headers.join(lines, "sales_header_id", "left")
+    matched = headers.join(lines, "sales_header_id", "inner")
+    named = lines.select("sales_header_id").where(F.col("sales_header_id").isNotNull()).distinct()
+    empty = headers.join(named, "sales_header_id", "left_anti").select(
+        *headers.columns,
+        *[F.lit(None).cast(lines.schema[c].dataType).alias(c)
+          for c in lines.columns if c != "sales_header_id"])
+    return matched.unionByName(empty)
 
 
 def line_measures(lines: DataFrame, corrected: bool = False) -> DataFrame:
