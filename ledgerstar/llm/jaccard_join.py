@@ -33,6 +33,10 @@ from ledgerstar.llm.text import mix, shingles, text_blocks, words
 REGION_SHINGLES = 1_000_000
 #: Pivots that a larger region is dealt to.
 PIVOTS = 8
+#: Pivots that a task measures in one pass over a region.
+PIVOTS_AT_ONCE = 32
+#: Cells of the table of points by common shingles that a task may hold; larger regions use the sorted pairs.
+TABLE_CELLS = 25_000_000
 #: Rows of document numbers that may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -164,33 +168,67 @@ class _Points:
         self.begin = np.cumsum(self.size) - self.size
         self.flat = np.concatenate(sets)
 
-    def take(self, rows: np.ndarray) -> None:
-        self.flat = np.concatenate([self.sets[i] for i in rows])
-        self.begin = np.cumsum(self.size[rows]) - self.size[rows]
-
     def common(self, other: np.ndarray) -> np.ndarray:
         """Shingles that each point shares with ``other``."""
         at = np.minimum(np.searchsorted(other, self.flat), len(other) - 1)
         return np.add.reduceat((other[at] == self.flat).astype(np.int64), self.begin)
 
 
+def _shared_with(pivots: np.ndarray, place: np.ndarray, owner: np.ndarray, shingle_count: int, point_count: int) -> np.ndarray:
+    """Shingles that each point (row) shares with each pivot (column), from (shingle, point) pairs sorted by point."""
+    number = np.full(point_count, -1)
+    number[pivots] = np.arange(len(pivots))
+    has = np.zeros((shingle_count, len(pivots)), np.uint8)
+    of_pivot = number[owner] >= 0
+    has[place[of_pivot], number[owner[of_pivot]]] = 1
+    common = np.zeros((point_count, len(pivots)), np.int64)
+    begin = np.flatnonzero(np.diff(owner, prepend=-1))
+    if len(begin):
+        common[owner[begin]] = np.add.reduceat(has[place], begin, axis=0, dtype=np.int32)
+    return common
+
+
 def link_region(points: _Points, percent: int) -> list[tuple[int, int]]:
-    """Links that hold together exactly the points that all links would hold together."""
+    """Links that hold together exactly the points that all links would hold together.
+
+    Some pivots at a time are measured against all points that are left, with one pass over the shingles
+    that more than one point has. The pivots then leave, and so does each point all of whose possible
+    partners are linked to the same pivot as itself. Points that hold together already need no more
+    links, so pivots come from the smallest groups first and the search ends when one group is left.
+    """
     reach = 1 - percent / 100
-    links, rows = [], np.argsort(-points.size, kind="stable")
-    while len(rows) > 1:
-        points.take(rows)
-        pivot, middle = rows[len(rows) // 2], len(rows) // 2
-        common = points.common(points.sets[pivot])
-        union = points.size[rows] + points.size[pivot] - common
+    shared, place, count = np.unique(points.flat, return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(points.size)), points.size)
+    several = count[place] > 1
+    place, owner = place[several], owner[several]
+    table = None
+    kept = np.flatnonzero(count > 1)
+    if len(points.size) * len(kept) <= TABLE_CELLS:
+        table = np.zeros((len(points.size), len(kept)), np.float32)
+        table[owner, np.searchsorted(kept, place)] = 1
+    links, left, group = [], np.ones(len(points.size), bool), np.arange(len(points.size))
+    while len(np.unique(group[left])) > 1:
+        rows = np.flatnonzero(left)
+        rarest = np.argsort(np.bincount(group)[group[rows]], kind="stable")
+        pivots = np.sort(rows[rarest[:: max(1, len(rows) // PIVOTS_AT_ONCE) if not links else 1][:PIVOTS_AT_ONCE]])
+        if table is None:
+            own = left[owner]
+            place, owner = place[own], owner[own]
+            common = _shared_with(pivots, place, owner, len(shared), len(left))
+        else:
+            common = np.rint(table @ table[pivots].T).astype(np.int64)
+        common = common[rows]
+        union = points.size[rows, None] + points.size[pivots] - common
         near = 100 * common >= percent * union
         distance = 1 - common / union
-        links += [(pivot, other) for other in rows[near] if other != pivot]
-        if near.all():
-            break
-        keep = ~near | (distance + reach >= distance[~near].min() - 1e-9)
-        keep[middle] = False
-        rows = rows[keep]
+        for k, pivot in enumerate(pivots):
+            groups, first = np.unique(group[rows[near[:, k]]], return_index=True)
+            if len(groups) > 1:
+                links += [(pivot, other) for other in rows[near[:, k]][first] if group[other] != group[pivot]]
+                group[np.isin(group, groups)] = groups[0]
+        edge = np.where(near, np.inf, distance).min(axis=0)
+        left[rows[(near & (distance + reach < edge - 1e-9)).any(axis=1)]] = False
+        left[pivots] = False
     return links
 
 
@@ -222,6 +260,7 @@ def _deal_to_pivots(table: DataFrame, weights: DataFrame, percent: int) -> DataF
     )
     pivots = table.join(picks, ["region", "set_id"]).join(weights, "region")
     pivots = pivots.select("region", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "set_id", "shingles")
+    pivots = save(pivots, "pivots")
     members = table.join(weights, "region").select(
         "region", F.pmod(F.xxhash64("set_id"), parts).cast("int").alias("part"), "set_id", "shingles"
     )

@@ -50,16 +50,15 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.0
     by_site = lines.groupBy("site").agg(F.collect_set("line").alias("_lines")).withColumnRenamed("site", "_site")
     few = lines.count() <= BROADCAST_LINES
     joined = docs.join(F.broadcast(by_site) if few else by_site, docs[site].eqNullSafe(by_site["_site"]), "left")
-    kept = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains("_lines", F.xxhash64(F.trim(line))))
+    kept = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(by_site["_lines"], F.xxhash64(F.trim(line))))
     shorter = F.array_join(kept, "\n")
-    text = F.when(F.col("_lines").isNull() | (F.trim(shorter) == ""), docs["text"]).otherwise(shorter)
-    cleaned = joined.withColumn("_text", text)
+    text = F.when(by_site["_lines"].isNull() | (F.trim(shorter) == ""), docs["text"]).otherwise(shorter)
     out = []
     for name, kind in docs.dtypes:
         if name == "text":
-            out.append(F.col("_text").alias("text"))
+            out.append(text.alias("text"))
         elif name == "n_chars":
-            out.append(F.length("_text").cast(kind).alias("n_chars"))
+            out.append(F.length(text).cast(kind).alias("n_chars"))
         else:
             out.append(docs[name])
-    return cleaned.select(*out)
+    return joined.select(*out)

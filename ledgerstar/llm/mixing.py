@@ -120,4 +120,4 @@ def mixed_documents(docs: DataFrame, share: float = 1.5, repeats: int = 2) -> Da
     names = [name for name in docs.columns if name != "mix_words"]
     few = plan.count() <= BROADCAST_ROWS
     joined = docs.join(F.broadcast(plan) if few else plan, docs["doc_id"].eqNullSafe(plan["_id"]))
-    return joined.orderBy(F.col("_finish").asc_nulls_last(), "_id").select(*[docs[n] for n in names], F.col("_taken").alias("mix_words"))
+    return joined.orderBy(plan["_finish"].asc_nulls_last(), plan["_id"]).select(*[docs[n] for n in names], plan["_taken"].alias("mix_words"))
