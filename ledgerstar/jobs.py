@@ -9,7 +9,10 @@ DataFrame; nothing is collected. Saved tables go under the session's shared
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import analytics, insights, reports, staging
 from .plans.facts import spread_exact
@@ -20,6 +23,12 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, source_dir)
 
 
+def _published(report: DataFrame, view: str) -> DataFrame:
+    """``report``, also readable as the session view ``view``."""
+    report.createOrReplaceTempView(view)
+    return report
+
+
 def _table(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return warehouse(spark, source_dir).table(name)
@@ -111,6 +120,14 @@ def publish_views(spark, source_dir):
     return _publish_views(warehouse(spark, source_dir))
 
 
+def publish_report_views(spark, source_dir):
+    """Register the four sales reports as named views and return the rows read through each."""
+    names = reports.publish_report_views(warehouse(spark, source_dir))
+    return reduce(DataFrame.union, [
+        spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("row_count"))
+        for name in names])
+
+
 def warehouse_full_refresh(spark, source_dir):
     """Rebuild every staging and star table in order; row count per star table."""
     return warehouse(spark, source_dir).refresh()
@@ -125,22 +142,22 @@ def warehouse_refresh_resume(spark, source_dir):
 
 def daily_sales_vs_target(spark, source_dir, stores=reports.DEFAULT_STORES):
     """Daily sales of the listed store numbers per channel beside the store's daily target."""
-    return reports.daily_sales_vs_target(warehouse(spark, source_dir), stores)
+    return _published(reports.daily_sales_vs_target(warehouse(spark, source_dir), stores), "daily_sales_target_v")
 
 
 def yearly_store_contribution(spark, source_dir, product_types=reports.DEFAULT_TYPES):
     """Each store and product type's yearly amount and quantity and its share of the year."""
-    return reports.yearly_store_contribution(warehouse(spark, source_dir), product_types)
+    return _published(reports.yearly_store_contribution(warehouse(spark, source_dir), product_types), "yearly_contribution_per_store_v")
 
 
 def weekday_sales_trends(spark, source_dir, stores=reports.DEFAULT_STORES):
     """Total and mean amount and quantity per store, product type, weekday and quarter."""
-    return reports.weekday_sales_trends(warehouse(spark, source_dir), stores)
+    return _published(reports.weekday_sales_trends(warehouse(spark, source_dir), stores), "day_week_trends_per_store_v")
 
 
 def quantity_vs_target(spark, source_dir, product_types=reports.DEFAULT_TYPES):
     """Yearly actual and target quantity per product type, with a Total row per year."""
-    return reports.quantity_vs_target(warehouse(spark, source_dir), product_types)
+    return _published(reports.quantity_vs_target(warehouse(spark, source_dir), product_types), "qty_target_w_m_casual_v")
 
 
 def store_targets(spark, source_dir, names=("Store Number 5", "Store Number 8")):

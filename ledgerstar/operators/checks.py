@@ -36,17 +36,17 @@ def split_required(df: DataFrame, required: list[str], reason_columns: list[str]
 def require_not_null(df: DataFrame, required: list[str], what: str = "row") -> DataFrame:
     """Fail the job on the first row with a null required column.
 
-    The check is part of the projection that produces the rows, so it costs no
-    extra scan.
+    Each required column carries its own check, so a write of the column can't
+    skip it, and the check costs no extra scan.
     """
-    return df.withColumn(
-        "_checked",
-        F.when(
-            any_null(required),
-            F.raise_error(F.concat(F.lit(f"{what} has a null required column: "),
-                                   reject_reason(required))),
-        ),
-    ).drop("_checked")
+    kinds = dict(df.dtypes)
+    return df.withColumns({
+        c: F.coalesce(
+            F.col(c),
+            F.raise_error(F.lit(f"{what} has a null required column: {c}")).cast(kinds[c]),
+        )
+        for c in required
+    })
 
 
 def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
@@ -57,16 +57,21 @@ def duplicate_keys(df: DataFrame, table: str, key: list[str]) -> DataFrame:
     table form one row with ``key_value`` null.
     """
     null_key = any_null(key)
-    rendered = F.when(~null_key, F.concat_ws("|", *[F.col(c).cast("string") for c in key]))
+    parts = [f"_k{i}" for i in range(len(key))]
+    # Only the key and a hash of the row are shuffled. The hash skips nulls, so it
+    # also takes in which columns are null.
+    version = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
     counted = (
-        df.select(rendered.alias("key_value"), null_key.alias("_null"),
-                  F.struct(*df.columns).alias("_row"))
-        .groupBy("key_value", "_null")
-        .agg(F.count(F.lit(1)).alias("row_count"),
-             F.count_distinct("_row").alias("distinct_versions"))
+        df.select(*[F.when(~null_key, F.col(c)).alias(p) for c, p in zip(key, parts)],
+                  null_key.alias("_null"), version.alias("_version"))
+        .groupBy(*parts, "_null", "_version")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy(*parts, "_null")
+        .agg(F.sum("_rows").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
     )
+    rendered = F.when(~F.col("_null"), F.concat_ws("|", *[F.col(p).cast("string") for p in parts]))
     return counted.where(F.col("_null") | (F.col("row_count") > 1)).select(
-        F.lit(table).alias("table_name"), "key_value", "row_count", "distinct_versions"
+        F.lit(table).alias("table_name"), rendered.alias("key_value"), "row_count", "distinct_versions"
     )
 
 
@@ -75,8 +80,9 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column:
     """Distinct non-null child values with no parent row, and their child row counts."""
     parents = parent.select(F.col(parent_column).alias("_pk")).where(F.col("_pk").isNotNull())
     values = child.select(F.col(column).alias("_fk")).where(F.col("_fk").isNotNull())
-    orphans = values.join(parents, values["_fk"] == parents["_pk"], "left_anti")
-    return orphans.groupBy("_fk").agg(F.count(F.lit(1)).alias("row_count")).select(
+    counted = values.groupBy("_fk").agg(F.count(F.lit(1)).alias("row_count"))
+    orphans = counted.join(parents, counted["_fk"] == parents["_pk"], "left_anti")
+    return orphans.select(
         F.lit(child_name).alias("child"),
         F.lit(parent_name).alias("parent"),
         F.col("_fk").cast("string").alias("orphan_value"),

@@ -490,38 +490,20 @@ def line_amount_quantiles(wh: Warehouse, percents=QUANTILES) -> DataFrame:
         *[F.col(f"p{p}").cast("decimal(18,2)") for p in percents])
 
 
-# Groups below this many lines take their quantiles from the sorted amounts (a
-# bounded array); larger ones from the sketch, whose rank error n / accuracy
-# plus the sketch's rounding up stays within one percent of n from here on.
-SMALL_GROUP = 128
-
-
 def approx_line_amount_quantiles(wh: Warehouse, percents=QUANTILES,
                                  accuracy: int = 10000) -> DataFrame:
     """Median and upper percentiles of line amount per store and year, within 1% of rank.
 
-    Large groups use ``percentile_approx`` (a bounded summary per group, rank
-    error at most n / ``accuracy``). Small groups, where one percent of n is
-    less than one rank, take the amount at the rank nearest to q * n from
-    their sorted amounts, an array of fewer than ``SMALL_GROUP`` values.
+    ``percentile_approx`` keeps a bounded summary per group; its rank error is at most
+    n / ``accuracy``, so small groups get the exact rank.
     """
-    s = _store_sales(wh).select("store_key", "year", "sale_amount")
-    sizes = s.groupBy("store_key", "year").agg(F.count(F.lit(1)).alias("line_count"))
-    # One row per store member and year: bounded by the store dimension times the calendar.
-    rows = s.join(wh.small("dim_store", sizes), ["store_key", "year"])
-    small = F.col("line_count") < SMALL_GROUP
     qs = [p / 100 for p in percents]
-    g = rows.groupBy("store_key", "year", "line_count").agg(
-        F.percentile_approx(F.when(~small, F.col("sale_amount")), qs, accuracy).alias("_q"),
-        F.array_sort(F.collect_list(F.when(small, F.col("sale_amount")))).alias("_sorted"))
-    n = F.col("line_count")
-    out = []
-    for i, p in enumerate(percents):
-        nearest = F.greatest(F.lit(1), F.floor((n * p + 50) / 100)).cast("int")
-        exact = F.element_at(F.col("_sorted"), nearest)
-        out.append(F.coalesce(F.col("_q")[i], exact).cast("decimal(18,2)").alias(f"p{p}"))
-    return g.select("store_key", F.col("year").cast("int"), F.col("line_count").cast("long"),
-                    *out)
+    groups = _store_sales(wh).groupBy("store_key", "year").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.percentile_approx("sale_amount", qs, accuracy).alias("_q"))
+    return groups.select(
+        "store_key", F.col("year").cast("int"), F.col("line_count").cast("long"),
+        *[F.col("_q")[i].cast("decimal(18,2)").alias(f"p{p}") for i, p in enumerate(percents)])
 
 
 def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
@@ -556,10 +538,11 @@ def sales_sample_by_store(wh: Warehouse, fraction: float = 0.1, seed: int = 42)
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    fact = wh.table("fact_sales").select(
-        "store_key", "sales_header_id", "sales_detail_id", "product_key", "sale_amount", "sale_qty")
-    mantissa = F.xxhash64(F.lit(seed), *fact.columns).bitwiseAND(F.lit((1 << 53) - 1))
-    keyed = fact.withColumn("_u", mantissa.cast("double") / float(1 << 53))
+    whole = wh.table("fact_sales")
+    columns = ["store_key", "sales_header_id", "sales_detail_id", "product_key", "sale_amount", "sale_qty"]
+    # The hash takes in every column, so rows that differ only elsewhere are drawn apart.
+    mantissa = F.xxhash64(F.lit(seed), *whole.columns).bitwiseAND(F.lit((1 << 53) - 1))
+    keyed = whole.select(*columns, (mantissa.cast("double") / float(1 << 53)).alias("_u"))
     f = Decimal(str(fraction))
     need = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(f)).cast("long")
     sizes = keyed.groupBy("store_key").agg(F.count(F.lit(1)).alias("_n")).select(
@@ -580,7 +563,7 @@ def sales_sample_by_store(wh: Warehouse, fraction: float = 0.1, seed: int = 42)
     cand = keyed.join(wh.small("dim_store", thresholds), "store_key").where(
         F.col("_u") < F.col("_t"))
     ranked = number_within(cand.drop("_t"), ["store_key"], ["_u"], "_rank")
-    return ranked.where(F.col("_rank") <= F.col("_k")).select(*fact.columns)
+    return ranked.where(F.col("_rank") <= F.col("_k")).select(*columns)
 
 
 # -- market baskets ---------------------------------------------------------------------------

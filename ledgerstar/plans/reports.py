@@ -193,3 +193,19 @@ def channel_listing(wh: Warehouse) -> DataFrame:
     ch, cc = wh.extract("channel"), wh.extract("channel_category")
     return ch.join(cc.select("channel_category_id", "channel_category"), "channel_category_id") \
         .select("channel_id", "channel_category_id", "channel", "channel_category")
+
+
+#: Names under which the reports are published, with the report at its default parameters.
+REPORT_VIEWS = {
+    "daily_sales_target_v": daily_sales_vs_target,
+    "yearly_contribution_per_store_v": yearly_store_contribution,
+    "day_week_trends_per_store_v": weekday_sales_trends,
+    "qty_target_w_m_casual_v": quantity_vs_target,
+}
+
+
+def publish_report_views(wh: Warehouse) -> list[str]:
+    """Register the four sales reports as named session views; a refresh registers them anew."""
+    for name, report in REPORT_VIEWS.items():
+        report(wh).createOrReplaceTempView(name)
+    return list(REPORT_VIEWS)

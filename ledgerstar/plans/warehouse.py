@@ -325,8 +325,16 @@ class Warehouse:
             self._tables.clear()
             self._rows.clear()
         write_text(self.spark, marker, f"{run}:finished")
+        # Views read the version that was current when they were registered.
+        publish_views(self)
+        self._publish_reports()
         return self.row_counts()
 
+    def _publish_reports(self) -> None:
+        from .reports import publish_report_views
+
+        publish_report_views(self)
+
     def row_counts(self, names=STAR_TABLES) -> DataFrame:
         """One row per star table with its row count."""
         rows = [(n, self.rows(n)) for n in names]

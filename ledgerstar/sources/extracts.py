@@ -10,7 +10,7 @@ read (ANSI casts), and a file with the wrong number of columns is refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,12 +29,27 @@ def bind_by_position(df: DataFrame, schema: T.StructType, name: str = "extract")
         )
     return df.select(
         *[
-            F.col(f"`{src}`").cast(field.dataType).alias(field.name)
-            for src, field in zip(df.columns, schema.fields)
+            _fitting(F.col(f"`{src}`"), kind, field, name).alias(field.name)
+            for (src, kind), field in zip(df.dtypes, schema.fields)
         ]
     )
 
 
+def _fitting(column: Column, kind: str, field: T.StructField, name: str) -> Column:
+    """``column`` as the declared type; a value that the type would change fails the read."""
+    cast = column.cast(field.dataType)
+    if kind == field.dataType.simpleString():
+        return cast
+    if kind == "string":
+        if not isinstance(field.dataType, T.DecimalType):
+            return cast  # text that is no such value fails in the cast itself
+        back, column = cast.cast("decimal(38,12)"), column.cast("decimal(38,12)")
+    else:
+        back = cast.cast(kind)
+    refused = F.raise_error(F.lit(f"{name}: a value of {field.name} does not fit {field.dataType.simpleString()}"))
+    return F.when(back != column, refused.cast(field.dataType)).otherwise(cast)
+
+
 def read_parquet_extract(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
     """Read one Parquet extract and bind it to ``schema`` by position."""
     return bind_by_position(spark.read.parquet(path), schema, name)

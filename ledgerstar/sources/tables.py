@@ -63,8 +63,11 @@ class TableStore:
     def rows(self, name: str) -> int | None:
         """Row count of the committed ``name``, as recorded when it was written."""
         path = self.committed_path(name)
-        text = read_text(self.spark, f"{path}/_ROWS") if path else None
-        return int(text) if text else None
+        if not path:
+            return None
+        text = read_text(self.spark, f"{path}/_ROWS")
+        # A stop between the commit and the note leaves a whole table without a count.
+        return int(text) if text else self.spark.read.parquet(path).count()
 
     def committed_paths(self, prefix: str) -> list[str]:
         """Committed folders of every table whose name starts with ``prefix``, in name order."""

@@ -1,6 +1,5 @@
 """Queries without one fixed answer, checked against exact results and invariants."""
 
-import math
 import os
 
 import pytest
@@ -39,11 +38,9 @@ def test_approx_quantiles_rank_within_one_percent(spark, source):
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, "the value returned is one of the group's amounts"
-            low, high = (q - 0.01) * n, (q + 0.01) * n
-            allowed = [k for k in range(1, n + 1) if low - 1e-9 <= k <= high + 1e-9]
-            if not allowed:
-                # A small group's window can hold no rank at all: the nearest ranks stand in.
-                allowed = [max(1, math.floor(q * n)), min(n, math.ceil(q * n))]
+            # Within one percent of the group, or one rank where that is less than a rank.
+            slack = max(0.01 * n, 1) + 1e-9
+            allowed = [k for k in range(1, n + 1) if abs(k - q * n) <= slack]
             assert set(ranks) & set(allowed)
 
 

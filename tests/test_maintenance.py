@@ -68,3 +68,11 @@ def test_partial_table_is_invisible(spark, tmp_path):
     (partial / "part-0.parquet").write_bytes(b"not a finished file")
     assert store.read("numbers").count() == 3
     assert store.rows("numbers") == 3
+
+
+def test_views_are_published_by_a_refresh(spark, sample_dir):
+    wh = Warehouse(spark, sample_dir)
+    wh.refresh()
+    for name in ("dim_store_v", "fact_sales_v", "daily_sales_target_v", "yearly_contribution_per_store_v",
+                 "day_week_trends_per_store_v", "qty_target_w_m_casual_v"):
+        assert spark.table(name).count() > 0

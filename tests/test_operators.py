@@ -1,12 +1,21 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-
-from ledgerstar.operators.checks import duplicate_keys, null_counts, orphan_keys, split_required
+from pyspark.sql import types as T
+
+from ledgerstar.operators.checks import (
+    duplicate_keys,
+    null_counts,
+    orphan_keys,
+    require_not_null,
+    split_required,
+)
 from ledgerstar.operators.keys import number_within, surrogate_key, with_unknown_member
 from ledgerstar.operators.versions import latest_version
+from ledgerstar.sources.extracts import bind_by_position
 
 T0 = dt.datetime(2014, 1, 1, 9, 0)
 
@@ -28,22 +37,20 @@ def test_latest_version_prefers_modified_then_created(spark):
     assert latest_version(df, "id").columns == df.columns
 
 
-def test_surrogate_key_matches_row_number_on_both_paths(spark):
+def test_surrogate_key_matches_row_number(spark):
     values = [f"k{(i * 7919) % 1000:04d}" for i in range(1000)] + ["K", "é", "a b"]
     df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
     want = {r.k: r.n for r in df.select(
         "k", F.row_number().over(Window.orderBy("k")).alias("n")).collect()}
-    for small in (10**6, 0):
-        got = {r.k: r.key for r in surrogate_key(df, ["k"], "key", small_rows=small).collect()}
-        assert got == want
+    got = {r.k: r.key for r in surrogate_key(df, ["k"], "key").collect()}
+    assert got == want
 
 
 def test_number_within_spreads_a_hot_group(spark):
     # One group holds most rows; the numbering must still be 1..n within every group.
     rows = [(0 if i % 10 else i % 7 + 1, (i * 104729) % 100003) for i in range(5000)]
     df = spark.createDataFrame(rows, "g long, u long")
-    out = number_within(df, ["g"], ["u"], "rn", partitions=16, with_group_size="n",
-                        small_rows=0).collect()
+    out = number_within(df, ["g"], ["u"], "rn", partitions=16, with_group_size="n").collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r.g, []).append((r.u, r.rn, r.n))
@@ -82,3 +89,23 @@ def test_null_counts_reports_zero_counts(spark):
     df = spark.createDataFrame([(1, None), (2, "b")], "a long, b string")
     got = {r.column_name: (r.null_count, r.row_count) for r in null_counts(df, "t", ["a", "b"]).collect()}
     assert got == {"a": (0, 2), "b": (1, 2)}
+
+
+def test_required_columns_stop_a_write(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, s string")
+    with pytest.raises(Exception, match="null required column: s"):
+        require_not_null(df, ["s"]).write.parquet(str(tmp_path / "out"))
+    assert require_not_null(df, ["id"]).dtypes == df.dtypes
+
+
+def test_composite_keys_with_the_separator_stay_apart(spark):
+    df = spark.createDataFrame([("a|b", "c"), ("a", "b|c"), ("x", "y"), ("x", "y"), ("x", None)], "k string, l string")
+    got = {tuple(r) for r in duplicate_keys(df, "t", ["k", "l"]).collect()}
+    assert got == {("t", "x|y", 2, 1), ("t", None, 1, 1)}
+
+
+def test_values_that_do_not_fit_are_refused(spark):
+    whole = spark.createDataFrame([(12.0,), (None,)], "x double")
+    assert [r.n for r in bind_by_position(whole, T.StructType().add("n", "long")).collect()] == [12, None]
+    with pytest.raises(Exception, match="does not fit bigint"):
+        bind_by_position(spark.createDataFrame([(12.7,)], "x double"), T.StructType().add("n", "long")).collect()
