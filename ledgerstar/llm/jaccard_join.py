@@ -121,7 +121,9 @@ def candidate_regions(sets: DataFrame, percent: int) -> DataFrame:
     keys = sets.where("size(keys) > 0").select("set_id", "n_shingles", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     shared = shared.where("low != high").select("key", "low")
-    needed = F.floor(F.floor(F.col("n_shingles") * (100 - percent) / percent) / 4) + 1
+    # As many as the smallest set that may be linked gives out beyond those that can differ.
+    smallest = F.floor(F.col("n_shingles") * percent / 100)
+    needed = F.floor(F.floor(smallest * (100 - percent) / percent) / 4) + 1
     found = (
         keys.join(shared, "key")
         .groupBy("set_id", "n_shingles")

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.decontamination import find_leaks, remove_leaks, tiled_words
@@ -35,7 +36,7 @@ def test_mix_of_odd_rows(spark):
 
 def test_tiles_cover_moved_parts():
     # The text has passage words 5-9 first and then 0-4: two tiles of five.
-    assert tiled_words(text_at=__import__("numpy").array([0, 5]), passage_at=__import__("numpy").array([5, 0]), run=5) == 10
+    assert tiled_words(text_at=np.array([0, 5]), passage_at=np.array([5, 0]), run=5) == 10
 
 
 def test_leaks_whole_moved_and_partial(spark):
