@@ -17,9 +17,10 @@ def latest_version(
     collapse into one. Remaining ties are broken by the other columns so
     the choice never depends on how the input is split.
 
-    Runs as one hash aggregation with map-side partial aggregation (``max``
-    of a struct), so only one candidate per key and input partition crosses
-    the shuffle, and no per-key sort is needed.
+    Runs as one aggregation with a map-side part (``max`` of a struct), so only
+    one candidate per key and input partition crosses the shuffle. Spark sorts
+    by key on both sides of that shuffle, since a struct can't be held in its
+    hash aggregation.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     rest = [c for c in df.columns if c not in keys]

@@ -26,18 +26,27 @@ REJECT_COLUMNS = ["sales_header_id", "sales_detail_id", "product_id", "sales_qua
                   "sales_amount", "reason"]
 
 
-def current_lines(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame:
-    """Latest version of each header joined to the latest version of its lines.
+def current_headers(sales_header: DataFrame) -> DataFrame:
+    """Latest version of each sales header."""
+    return latest_version(sales_header, "sales_header_id").drop(*AUDIT)
+
+
+def current_details(sales_detail: DataFrame) -> DataFrame:
+    """Latest version of each sales line."""
+    return latest_version(sales_detail, "sales_detail_id").drop(*AUDIT)
+
+
+def join_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Headers joined to their lines, both already reduced to current versions.
 
     A header without lines keeps one row with null line columns; lines whose
     header is missing are dropped. The result is a left join of headers to
     lines, written as an inner join plus the headers no line names: adaptive
     execution can split a hot header id on either side of an inner join, and
     the anti join reads only the distinct header ids of the lines, so even a
-    sale holding a large share of all lines is spread over many tasks.
+    sale holding a large share of all lines is spread over many tasks. Both
+    inputs are read twice, so large ones should be saved tables.
     """
-    headers = latest_version(sales_header, "sales_header_id").drop(*AUDIT)
-    lines = latest_version(sales_detail, "sales_detail_id").drop(*AUDIT)
     matched = headers.join(lines, "sales_header_id", "inner")
     named = lines.select("sales_header_id").where(F.col("sales_header_id").isNotNull()).distinct()
     empty = headers.join(named, "sales_header_id", "left_anti").select(
@@ -47,6 +56,11 @@ def current_lines(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame
     return matched.unionByName(empty)
 
 
+def current_lines(sales_header: DataFrame, sales_detail: DataFrame) -> DataFrame:
+    """Current headers joined to their current lines (see :func:`join_lines`)."""
+    return join_lines(current_headers(sales_header), current_details(sales_detail))
+
+
 def line_measures(lines: DataFrame, corrected: bool = False) -> DataFrame:
     """Add the sale measures to lines that carry the product's prices.
 
@@ -93,8 +107,8 @@ def sales_rows(sales_header: DataFrame, sales_detail: DataFrame, dims: dict[str,
     is the reseller's, else the store's, else -1; ``customer_location=True``
     tries the customer's location before -1.
     """
-    return resolve_lines(current_lines(sales_header, sales_detail), dims, years, corrected,
-                         sizes, customer_location)
+    return resolve_lines(current_lines(sales_header, sales_detail), dims, years, corrected, sizes,
+                         customer_location)
 
 
 def resolve_lines(rows: DataFrame, dims: dict[str, DataFrame],
@@ -109,34 +123,54 @@ def resolve_lines(rows: DataFrame, dims: dict[str, DataFrame],
     ``sales_amount``), one row per line, or one row with null line columns
     for a sale without lines. See :func:`sales_rows` for the rules.
     """
-    sizes = sizes or {}
+    rows = resolve_headers(rows, dims, years, sizes, customer_location)
+    return resolve_products(rows, dims, corrected, sizes, customer_location)
+
+
+def _member_lookup(rows: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int | None] | None,
+                   dim: str, fact_key: str, key: str, columns: dict[str, str]) -> DataFrame:
+    return lookup(rows, members(dims[dim], key), fact_key, fact_key, columns,
+                  known_rows=(sizes or {}).get(dim))
+
 
-    def member_lookup(rows, dim, fact_key, key, columns):
-        return lookup(rows, members(dims[dim], key), fact_key, fact_key, columns,
-                      known_rows=sizes.get(dim))
+def resolve_headers(rows: DataFrame, dims: dict[str, DataFrame], years: dict[int, int] = SALE_YEARS,
+                    sizes: dict[str, int | None] | None = None,
+                    customer_location: bool = False) -> DataFrame:
+    """Add the customer, channel, reseller, store and date keys, which only need header columns.
 
-    rows = member_lookup(rows, "dim_product", "product_id", "product_key",
-                         _product_prices(dims["dim_product"]))
+    Run on headers before they meet their lines, each sale is looked up once
+    instead of once a line. A header with several matching members gives
+    several rows, as its lines would.
+    """
     customer_cols = {"customer_key": "_customer_key"}
     if customer_location:
         customer_cols["location_key"] = "_c_loc"
-    rows = member_lookup(rows, "dim_customer", "customer_id", "customer_key", customer_cols)
-    rows = member_lookup(rows, "dim_channel", "channel_id", "channel_key",
-                         {"channel_key": "channel_key"})
-    rows = member_lookup(rows, "dim_reseller", "reseller_id", "reseller_key",
-                         {"reseller_key": "_reseller_key", "location_key": "_r_loc"})
-    rows = member_lookup(rows, "dim_store", "store_id", "store_key",
-                         {"store_key": "_store_key", "location_key": "_s_loc"})
+    for dim, fact_key, key, columns in (
+        ("dim_customer", "customer_id", "customer_key", customer_cols),
+        ("dim_channel", "channel_id", "channel_key", {"channel_key": "channel_key"}),
+        ("dim_reseller", "reseller_id", "reseller_key",
+         {"reseller_key": "_reseller_key", "location_key": "_r_loc"}),
+        ("dim_store", "store_id", "store_key", {"store_key": "_store_key", "location_key": "_s_loc"}),
+    ):
+        rows = _member_lookup(rows, dims, sizes, dim, fact_key, key, columns)
     cal = F.broadcast(dims["dim_date"].select(
         F.col("date_key"), F.col("year").alias("_y"), F.month("date").alias("_m"),
         F.dayofmonth("date").alias("_d")))
     rows = rows.withColumn("_sale_year", sale_year("date", years))
-    rows = rows.join(
+    return rows.join(
         cal,
         (rows["_sale_year"] == cal["_y"]) & (F.month(rows["date"]) == cal["_m"])
         & (F.dayofmonth(rows["date"]) == cal["_d"]),
         "left",
-    )
+    ).drop("_sale_year", "_y", "_m", "_d")
+
+
+def resolve_products(rows: DataFrame, dims: dict[str, DataFrame], corrected: bool = False,
+                     sizes: dict[str, int | None] | None = None,
+                     customer_location: bool = False) -> DataFrame:
+    """Fact rows (before the required-column check) from lines joined to resolved headers."""
+    rows = _member_lookup(rows, dims, sizes, "dim_product", "product_id", "product_key",
+                          _product_prices(dims["dim_product"]))
     rows = line_measures(rows, corrected)
     return rows.select(
         F.coalesce("_product_key", F.lit(-1)).cast("long").alias("product_key"),
@@ -235,6 +269,7 @@ def spread_exact(product_target: DataFrame) -> DataFrame:
         (F.datediff(last, first) + 1).alias("_n"),
         F.posexplode(F.sequence(first, last)).alias("_i", "date"),
     )
-    q, n = F.col("target_sales_qty"), F.col("_n").cast("long")
-    share = F.floor(q / n) + F.when(F.col("_i") < F.pmod(q, n), 1).otherwise(0)
+    # Whole-number division: doubles would spread very large quantities wrongly.
+    share = F.expr("(target_sales_qty - pmod(target_sales_qty, _n)) div _n"
+                   " + IF(_i < pmod(target_sales_qty, _n), 1, 0)")
     return days.select("product_id", "date", share.cast("long").alias("target_qty"))

@@ -239,20 +239,29 @@ class Warehouse:
                 df.unpersist()
 
     def _build_fact_sales(self, header: DataFrame, detail: DataFrame) -> None:
-        rows = facts.sales_rows(header, detail, self.dims(), self.sale_years, self.corrected,
-                                self.sizes(), self.customer_location)
-        # Both outputs are filters of the same rows: compute them once. A
-        # lost cached block is recomputed from lineage, so this survives
-        # executor loss.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            accepted, rejected = facts.split_sales(rows)
-            self._write(rejected, "fact_sales_rejects")
-            # Sorted by day within each task (no shuffle): Parquet row-group
-            # statistics then let date-restricted reads skip row groups.
-            self._write(accepted.sortWithinPartitions("date_key"), "fact_sales")
-        finally:
-            rows.unpersist()
+        """Write the sales fact and its rejects.
+
+        Headers and lines are reduced to current versions once each and saved,
+        since the join reads both twice. The joined rows are saved too, as the
+        fact and its rejects are both filters of them. Saved tables outlive a
+        lost executor, which cached rows don't.
+        """
+        dims, sizes = self.dims(), self.sizes()
+        headers = facts.resolve_headers(facts.current_headers(header), dims, self.sale_years, sizes,
+                                        self.customer_location)
+        rows = facts.join_lines(self._saved(headers, "sales_header_current"),
+                                self._saved(facts.current_details(detail), "sales_detail_current"))
+        rows = self._saved(facts.resolve_products(rows, dims, self.corrected, sizes,
+                                                  self.customer_location), "sales_rows_unchecked")
+        accepted, rejected = facts.split_sales(rows)
+        self._write(rejected, "fact_sales_rejects")
+        # Sorted by day within each task (no shuffle): Parquet row-group
+        # statistics then let date-restricted reads skip row groups.
+        self._write(accepted.sortWithinPartitions("date_key"), "fact_sales")
+
+    def _saved(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as table ``name`` and read back."""
+        return self.spark.read.parquet(self.store.write(df, name, run=self._run))
 
     # -- incremental merge -----------------------------------------------
     def merge_sales(self, new_header: DataFrame, new_detail: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from ledgerstar.plans import analytics
+from ledgerstar.plans import analytics, facts
 from ledgerstar.plans.incremental import merge_customers
 from ledgerstar.plans.warehouse import Warehouse
 from ledgerstar.sources.schemas import SCHEMAS
@@ -76,3 +76,20 @@ def test_views_are_published_by_a_refresh(spark, sample_dir):
     for name in ("dim_store_v", "fact_sales_v", "daily_sales_target_v", "yearly_contribution_per_store_v",
                  "day_week_trends_per_store_v", "qty_target_w_m_casual_v"):
         assert spark.table(name).count() > 0
+
+
+def test_saved_fact_equals_the_one_plan_build(spark, sample_dir):
+    wh = Warehouse(spark, sample_dir)
+    accepted, rejected = facts.split_sales(facts.sales_rows(
+        wh.extract("sales_header"), wh.extract("sales_detail"), wh.dims()))
+    for name, want in (("fact_sales", accepted), ("fact_sales_rejects", rejected)):
+        saved = wh.table(name)
+        assert saved.count() > 0
+        assert saved.exceptAll(want).count() == want.exceptAll(saved).count() == 0
+
+
+def test_exact_spread_of_very_large_quantities(spark):
+    whole = 2**62 + 3
+    targets = spark.createDataFrame([(1, 2013, whole)], "product_id long, year int, target_sales_qty long")
+    days = [r.target_qty for r in facts.spread_exact(targets).collect()]
+    assert len(days) == 365 and sum(days) == whole and max(days) - min(days) <= 1
