@@ -219,6 +219,8 @@ def link_region(points: _Points, percent: int) -> list[tuple[int, int]]:
             common = _shared_with(pivots, place, owner, len(shared), len(left))
         else:
             common = np.rint(table @ table[pivots].T).astype(np.int64)
+        # Shingles that only the pivot has aren't counted above, yet it shares them with itself.
+        common[pivots, np.arange(len(pivots))] = points.size[pivots]
         common = common[rows]
         union = points.size[rows, None] + points.size[pivots] - common
         near = 100 * common >= percent * union

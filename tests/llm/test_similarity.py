@@ -60,6 +60,20 @@ def test_groups_equal_brute_force(spark, monkeypatch, limit, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(dict(enumerate(texts)), size, percent)
 
 
+@pytest.mark.parametrize("cells", [25_000_000, 0])
+def test_sets_with_text_of_their_own_keep_their_links(monkeypatch, cells):
+    """More sets than one pass has pivots; in each pair one set has appended shingles that no other set has."""
+    monkeypatch.setattr(jaccard_join, "TABLE_CELLS", cells)
+    rng, sets = np.random.default_rng(2), []
+    for _ in range(60):
+        whole = rng.integers(0, 1 << 60, 100).astype(np.uint64)
+        sets += [np.sort(whole), np.sort(whole[:92])]
+    sets = [sets[i] for i in rng.permutation(len(sets))]
+    links = jaccard_join.link_region(jaccard_join._Points(pa.chunked_array([[s.tobytes() for s in sets]], pa.binary())), 90)
+    pairs = {(a, b) for a in range(len(sets)) for b in range(a) if len(np.intersect1d(sets[a], sets[b])) >= 90}
+    assert len(pairs) == 60 and {(max(link), min(link)) for link in links} == pairs
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(odd_rows(), CLASHING)
     got = [(r.doc_id, r.component_id) for r in similar_documents(docs).collect()]
