@@ -12,17 +12,17 @@ BROADCAST_LINES = 200_000
 
 
 def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02, least_pages: int = 8) -> DataFrame:
-    """Lines that more than ``ratio`` of a site's pages contain, and at least ``least_pages``.
+    """Lines that more than ``ratio`` of a site's pages contain.
 
     Returns ``site``, ``line`` (a hash of the trimmed line), ``pages`` and ``site_pages``.
-    Copies of a page aren't evidence of boilerplate, so pages whose longest line is the same
-    count as one page, both for a line and for the site. Each line counts once a page; empty
-    lines don't count. Rows with a null site form one site; null texts have no lines.
+    Copies of a page aren't evidence of boilerplate, so pages with the same lines count as one
+    page, both for a line and for the site. ``least_pages`` only guards small sites against lines
+    that repeat by chance. Each line counts once a page; empty lines don't count. Rows with a null
+    site form one site; null texts have no lines.
     """
     lines = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), F.trim), lambda line: line != ""))
-    longest = F.array_max(F.transform(F.col("lines"), lambda line: F.struct(F.length(line), F.xxhash64(line))))
     pages = docs.select(F.col(site).alias("site"), lines.alias("lines")).where("size(lines) > 0")
-    pages = pages.select("site", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), longest["col2"].alias("page"))
+    pages = pages.select("site", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), F.xxhash64("lines").alias("page"))
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
     counts = (
         pages.select("site", "page", F.explode("lines").alias("line"))

@@ -75,3 +75,11 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert out.where(F.col("n_chars") != F.length("text")).count() == 0
     assert remove_boilerplate(spark.createDataFrame(odd_rows(), CLASHING)).count() == len(odd_rows())
     assert remove_boilerplate(docs.where("false")).count() == 0
+
+
+def test_long_notice_on_short_pages_goes(spark):
+    """The notice is the longest line of every page that has it."""
+    rng = random.Random(11)
+    notice, texts = sentence(rng, 80), [sentence(rng, 12) for _ in range(60)]
+    docs = spark.createDataFrame(rows_of([f"{text}\n{notice}" for text in texts]), CLASHING)
+    assert {r.doc_id: r.text for r in remove_boilerplate(docs).collect()} == dict(enumerate(texts))
