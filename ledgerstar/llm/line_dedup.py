@@ -11,7 +11,7 @@ from ledgerstar.llm.storage import save
 BROADCAST_LINES = 200_000
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02, least_pages: int = 8) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02, least_pages: int = 3) -> DataFrame:
     """Lines that more than ``ratio`` of a site's pages contain.
 
     Returns ``site``, ``line`` (a hash of the trimmed line), ``pages`` and ``site_pages``.
@@ -39,7 +39,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02
     )
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.02, least_pages: int = 8) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.02, least_pages: int = 3) -> DataFrame:
     """``docs`` without the boilerplate lines of their site.
 
     Every row stays and keeps its columns; only ``text`` changes. A text that has nothing but

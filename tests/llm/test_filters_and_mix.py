@@ -83,3 +83,10 @@ def test_long_notice_on_short_pages_goes(spark):
     notice, texts = sentence(rng, 80), [sentence(rng, 12) for _ in range(60)]
     docs = spark.createDataFrame(rows_of([f"{text}\n{notice}" for text in texts]), CLASHING)
     assert {r.doc_id: r.text for r in remove_boilerplate(docs).collect()} == dict(enumerate(texts))
+
+
+def test_footer_of_a_small_site_goes(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, 20) for _ in range(7)]
+    docs = spark.createDataFrame(rows_of([f"{text}\nAbout this site" for text in texts]), CLASHING)
+    assert {r.doc_id: r.text for r in remove_boilerplate(docs).collect()} == dict(enumerate(texts))
