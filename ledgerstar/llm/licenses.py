@@ -1,7 +1,7 @@
 """License and rights statements in documents, by ordered signature rules.
 
 A text is reduced to its words. Rules are regular expressions over these words, each with a keyword,
-a priority and a label; only rules whose keyword the text has are tried on it. A detection that lies
+a priority and a label; only rules whose keyword begins a word of the text are tried on it. A detection that lies
 within one of a higher priority is suppressed, so the general rule for a family stays silent where a
 rule for the exact version has matched.
 
@@ -20,7 +20,7 @@ _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose places are counted one by one, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: License families: label, keyword, and how the name is written in words.
+#: License families: label, keyword, and how the name is written in words. Each way to write it has a word that begins with the keyword.
 FAMILIES = (
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: v(?:ersion)? ?3(?: 0)?)?"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e v(?:ersion)? ?2 1"),
@@ -28,7 +28,13 @@ FAMILIES = (
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
     ("gpl-2.0", "gnu", r"gnu (?:general public licen[sc]e|gpl) v(?:ersion)? ?2(?: 0)?"),
     ("gpl-3.0", "gnu", r"gnu (?:general public licen[sc]e|gpl) v(?:ersion)? ?3(?: 0)?"),
-    ("gpl", "gpl", r"(?:gnu )?gplv?[23]?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?: ?(?:v(?:ersion)? ?)?3(?: 0)?)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:v(?:ersion)? ?)?2 1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?(?:v(?:ersion)? ?)?3(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: ?(?:v(?:ersion)? ?)?2(?: 0)?)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?(?:v(?:ersion)? ?)?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?(?:v(?:ersion)? ?)?3(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gfdl", "documentation", r"gnu free documentation licen[sc]e"),
     ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e v(?:ersion)? ?2(?: 0)?|apache 2 0"),
     ("apache", "apache", r"apache(?: software)? licen[sc]e"),
@@ -62,6 +68,18 @@ FAMILIES = (
     ("cc-by", "creative", r"creative commons attribution"),
     ("public-domain", "domain", r"public domain"),
 )
+#: Short identifiers, written as in FAMILIES. By themselves they may mean something else, so they only count in a statement.
+IDENTIFIERS = (
+    ("gfdl", "gfdl", r"gfdl(?: 1 [123])?"),
+    ("isc", "isc", r"isc"),
+    ("mpl-2.0", "mpl", r"mpl ?(?:v(?:ersion)? ?)?2(?: 0)?"),
+    ("mpl", "mpl", r"mpl(?: 1 [01])?"),
+    ("epl-2.0", "epl", r"epl ?(?:v(?:ersion)? ?)?2(?: 0)?"),
+    ("epl", "epl", r"epl(?: 1 0)?"),
+    ("artistic", "artistic", r"artistic [12] 0"),
+    ("zlib", "zlib", r"zlib"),
+    ("boost", "bsl", r"bsl 1 0"),
+)
 #: Ways in which a text says that a family applies to it, strongest first; {} is the name.
 STATEMENTS = (
     r"spdx licen[sc]e identifier (?:{})",
@@ -88,11 +106,11 @@ ORDINARY = frozenset({"mit", "bsd", "isc", "apache", "public-domain"})
 def signature_rules() -> list[tuple[int, str, str, str]]:
     """All rules as (priority, label, keyword, expression): each statement for each family, bare names and general ones."""
     rules = list(GENERAL)
-    for place, (label, keyword, name) in enumerate(FAMILIES):
+    for place, (label, keyword, name) in enumerate(FAMILIES + IDENTIFIERS):
         exact = 100 - place
         for strength, statement in enumerate(STATEMENTS):
             rules.append((1000 * (len(STATEMENTS) - strength) + exact, label, keyword, statement.format(name)))
-        if label not in ORDINARY:
+        if label not in ORDINARY and place < len(FAMILIES):
             rules.append((100 + exact, label, keyword, f"(?:{name})"))
     return rules
 
@@ -154,8 +172,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     count = F.when(F.col("words") == "  ", 0).otherwise(_word_number(F.col("words")))
     rules = signature_rules()
     keywords = sorted({keyword for *_, keyword, _ in rules})
-    gate = F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k, F.lit(" "))))
-    present = F.when(F.col("words").rlike(f" (?:{'|'.join(keywords)}) "), gate)
+    gate = F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains(F.col("words"), F.concat(F.lit(" "), k)))
+    present = F.when(F.col("words").rlike(f" (?:{'|'.join(keywords)})"), gate)
     starts = []
     for phrase in PHRASES:
         pieces = F.split("words", f"(?<= ){phrase}(?= )")

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from ledgerstar.llm.html_extraction import extract_main_text, fit_extractor
-from ledgerstar.llm.licenses import PHRASES, scan_licenses
+from ledgerstar.llm.licenses import FAMILIES, IDENTIFIERS, PHRASES, scan_licenses
 from tests.llm.corpora import CLASHING, lower, odd_rows, rows_of
 
 #: Made-up pages: one that declares its parts by tag, and others that the trees never saw.
@@ -49,3 +49,32 @@ def test_phrases_equal_brute_force_and_rules_add_labels(spark):
         assert got[i].phrase_labels == ",".join(sorted({label for _, label in at})) and 0 <= got[i].score <= 1
     assert [got[i].labels for i in range(9)] == ["cc-by,gpl,reserved", "gpl,gpl-3.0", "cc-by,cc-by-sa", "", "mit", "", "", "", ""]
     assert scan_licenses(spark.createDataFrame(odd_rows(), CLASHING)).count() == len(odd_rows())
+
+
+#: License names as texts write them, with the label that each must get in a statement.
+NAMES = {
+    "AGPL-3.0": "agpl-3.0", "GNU Affero General Public License v3": "agpl-3.0", "LGPL-2.1": "lgpl-2.1", "LGPLv3": "lgpl-3.0", "LGPL": "lgpl",
+    "GNU Lesser General Public License v2.1": "lgpl-2.1", "GNU Lesser General Public License version 3": "lgpl-3.0",
+    "GNU Lesser General Public License": "lgpl", "GNU General Public License v2": "gpl-2.0", "GNU General Public License v3": "gpl-3.0",
+    "GPLv2": "gpl-2.0", "GPL2": "gpl-2.0", "GPL-2.0-only": "gpl-2.0", "GPLv3": "gpl-3.0", "GNU GPLv3": "gpl-3.0", "GPL3": "gpl-3.0", "GPL": "gpl",
+    "GNU Free Documentation License": "gfdl", "GFDL-1.3": "gfdl", "Apache-2.0": "apache-2.0", "Apache License": "apache", "MIT": "mit",
+    "BSD-2-Clause": "bsd-2-clause", "BSD-3-Clause": "bsd-3-clause", "BSD License": "bsd", "ISC License": "isc", "ISC": "isc",
+    "Mozilla Public License 2.0": "mpl", "Mozilla Public License v2.0": "mpl-2.0", "MPL-2.0": "mpl-2.0", "MPL-1.1": "mpl",
+    "Eclipse Public License v2.0": "epl-2.0", "Eclipse Public License": "epl", "EPL-2.0": "epl-2.0", "EPL-1.0": "epl", "CDDL-1.0": "cddl",
+    "Artistic License 2.0": "artistic", "Artistic-2.0": "artistic", "zlib License": "zlib", "Zlib": "zlib", "Boost Software License": "boost",
+    "BSL-1.0": "boost", "Unlicense": "unlicense", "WTFPL": "wtfpl", "CC0-1.0": "cc0", "CC-BY-NC-ND-4.0": "cc-by-nc-nd",
+    "CC-BY-NC-SA-4.0": "cc-by-nc-sa", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-ND-4.0": "cc-by-nd", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-4.0": "cc-by",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+    "Creative Commons Attribution-NonCommercial": "cc-by-nc", "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+    "Creative Commons Attribution-ShareAlike": "cc-by-sa", "Creative Commons Attribution": "cc-by", "public domain": "public-domain",
+}
+
+
+def test_every_license_name_passes_the_keywords(spark):
+    plain = {name: " ".join(re.findall(r"[a-z0-9]+", name.lower())) for name in NAMES}
+    for label, _, expression in FAMILIES + IDENTIFIERS:
+        assert any(NAMES[name] == label and re.match(expression, words) for name, words in plain.items()), expression
+    texts = [f"{start} {name}" for name in NAMES for start in ("SPDX-License-Identifier:", "Licensed under the")]
+    got = {r.doc_id: r.labels.split(",") for r in scan_licenses(spark.createDataFrame(rows_of([*texts, "EPL table, MPL unit"]), CLASHING)).collect()}
+    wrong = {text: got[i] for i, text in enumerate(texts) if list(NAMES.values())[i // 2] not in got[i]}
+    assert not wrong and got[len(texts)] == [""]
