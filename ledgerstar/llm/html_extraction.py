@@ -29,6 +29,8 @@ FIT_PAGES = 1_500
 
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object textarea select option canvas".split())
+#: Those that take all that follows as theirs if they have no end tag.
+ENDLESS = frozenset("script style title textarea iframe".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand within a line of text.
@@ -77,11 +79,13 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page and its text blocks as (node, text), in page order.
 
     Unclosed and misplaced tags are mended as browsers do in simple cases: a paragraph ends where the next
-    block begins, and an end tag without a start is ignored.
+    block begins, and an end tag without a start is ignored. Of a hidden element without an end tag only the
+    tag is skipped, unless it is one whose text runs to the end of the page.
     """
     nodes, blocks, buffer = [Node("#page", frozenset(), -1, 0, 0)], [], []
     stack: list[tuple[str, int]] = [("#page", 0)]
     links = linked = 0
+    unended: set[str] = set()
 
     def flush() -> None:
         nonlocal linked
@@ -122,8 +126,15 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     pass
             continue
         if tag in HIDDEN:
+            if tag in unended or tag in ("svg", "math") and match[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else (len(page) if tag != "head" else at)
+            if end:
+                at = end.end()
+            elif tag in ENDLESS:
+                at = len(page)
+            else:
+                unended.add(tag)
             continue
         flush()
         if tag in VOID:

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from ledgerstar.llm.html_extraction import extract_main_text, fit_extractor
+from ledgerstar.llm.html_extraction import extract_main_text, fit_extractor, main_text
 from ledgerstar.llm.licenses import FAMILIES, IDENTIFIERS, PHRASES, scan_licenses
 from tests.llm.corpora import CLASHING, lower, odd_rows, rows_of
 
@@ -35,6 +35,13 @@ def test_main_text(spark, trees):
     assert extract_main_text(pages.where("false"), None).count() == 0
 
 
+def test_text_after_unended_hidden_elements_stays():
+    for hidden in ("<svg width='1'/>", "<math />", "<object data=x>", "<canvas>", "<noscript>", "<svg><text>no</text></svg>", "<canvas><canvas>"):
+        assert main_text(f"<p>Before</p>{hidden}<p>After</p>", None) == "Before\nAfter"
+    assert main_text("<p>Before</p><svg/><p>Between</p><svg>no</svg><p>After</p>", None) == "Before\nBetween\nAfter"
+    assert main_text("<p>Before</p><script>var x = 1;<p>no</p>", None) == "Before"
+
+
 def test_phrases_equal_brute_force_and_rules_add_labels(spark):
     texts = [
         "CC BY cc-by x General Public License; all rights reserved cc by", "released under the GNU General Public License version 3.",
