@@ -1,12 +1,13 @@
 """Main text of web pages by gradient-boosted trees over DOM nodes.
 
 Each page becomes a tree of block elements. Features of a node are its text and link density, its depth
-and place among its siblings, and what its tag, class, id and role say. Boosted trees give each node the
-log-odds of being main content. Decoding then chooses the best consistent set of nodes: a node can only be
+and place among its siblings. Boosted trees give each node the log-odds of being main content, and what its
+tag, class, id and role declare is added to them. Decoding then chooses the best consistent set of nodes: a node can only be
 kept if its ancestors are, so a menu inside an article goes and nothing inside a dropped sidebar stays.
 
 The trees learn from pages that mark their parts by tag and name: what these pages declare as content or as
-furniture teaches the weight of density, position and names for nodes that declare nothing.
+furniture teaches the weight of density and position for nodes that declare nothing. The declarations
+themselves are no features, since the trees would then look at nothing else.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from ledgerstar.llm.storage import save
 #: Most pages that the trees are learned from.
 FIT_PAGES = 1_500
 
+#: Log-odds that a declaration as content adds to those of the trees.
+DECLARED_ODDS = 2.0
+
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object textarea select option canvas".split())
 #: Those that take all that follows as theirs if they have no end tag.
@@ -177,13 +181,13 @@ def declared_parts(nodes: list[Node]) -> np.ndarray:
 
 
 def node_features(nodes: list[Node]) -> np.ndarray:
-    """One row of numbers for each node."""
+    """One row of numbers for each node, without what tags and names declare."""
     total = max(nodes[0].text, 1)
     rows = []
-    for node, part in zip(nodes, declared_parts(nodes)):
+    for node in nodes:
         above = nodes[max(node.parent, 0)]
         rows.append((
-            part, node.text / total, np.log1p(node.text), node.linked / max(node.text, 1), node.marks / max(node.text, 1),
+            node.text / total, np.log1p(node.text), node.linked / max(node.text, 1), node.marks / max(node.text, 1),
             node.own / max(node.text, 1), node.text / max(node.blocks, 1), node.depth, node.place / max(above.children, 1),
             above.children, node.children, node.text / max(above.text, 1), above.linked / max(above.text, 1),
             node.tag == "p", node.tag in ("li", "td", "dt", "dd"),
@@ -260,7 +264,7 @@ def fit_extractor(pages: DataFrame, most: int = FIT_PAGES) -> BoostedTrees | Non
 
     def describe(batches):
         for batch in batches:
-            features, labels = [np.zeros((0, 15))], [np.zeros(0, int)]
+            features, labels = [np.zeros((0, 14))], [np.zeros(0, int)]
             for page in batch.column(0).to_pylist():
                 nodes, _ = parse_page(page)
                 features.append(node_features(nodes))
@@ -277,16 +281,21 @@ def fit_extractor(pages: DataFrame, most: int = FIT_PAGES) -> BoostedTrees | Non
     return BoostedTrees.of(learner.fit(table.select(array_to_vector("features").alias("features"), "label")))
 
 
+def content_odds(nodes: list[Node], trees: BoostedTrees | None) -> np.ndarray:
+    """Log-odds of each node: declared furniture is against, declared content in favour, and the trees judge the rest."""
+    declared = declared_content(nodes)
+    if trees is None:
+        return np.where(declared == 0, -1.0, 1.0)
+    odds = trees.log_odds(node_features(nodes))
+    return np.where(declared == 0, np.minimum(odds, -1.0), odds + DECLARED_ODDS * (declared == 1))
+
+
 def main_text(page: str | None, trees: BoostedTrees | None) -> str:
     """Text blocks of the main content, one to a line; empty if there are none."""
     if not page:
         return ""
     nodes, blocks = parse_page(page)
-    if trees is None:
-        odds = np.where(declared_content(nodes) == 0, -1.0, 1.0)
-    else:
-        odds = trees.log_odds(node_features(nodes))
-    keep = kept_nodes(nodes, odds)
+    keep = kept_nodes(nodes, content_odds(nodes, trees))
     return "\n".join(text for node, text in blocks if keep[node])
 
 

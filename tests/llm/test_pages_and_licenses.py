@@ -1,10 +1,11 @@
+import random
 import re
 
 import pytest
 
 from ledgerstar.llm.html_extraction import extract_main_text, fit_extractor, main_text
 from ledgerstar.llm.licenses import FAMILIES, IDENTIFIERS, PHRASES, scan_licenses
-from tests.llm.corpora import CLASHING, lower, odd_rows, rows_of
+from tests.llm.corpora import CLASHING, lower, odd_rows, rows_of, sentence
 
 #: Made-up pages: one that declares its parts by tag, and others that the trees never saw.
 TAGGED = (
@@ -35,6 +36,24 @@ def test_main_text(spark, trees):
     assert extract_main_text(pages.where("false"), None).count() == 0
 
 
+def test_furniture_without_telling_names_goes(spark):
+    """The trees learn from declared parts what menus look like, and know them in plain elements; all pages are made up."""
+    rng = random.Random(13)
+
+    def page(menu: str, content: str) -> tuple[str, str]:
+        links = "".join(f"<li><a href='/'>{sentence(rng, rng.randint(1, 3))}</a></li>" for _ in range(rng.randint(3, 9)))
+        parts = [f"{sentence(rng, rng.randint(15, 60))}." for _ in range(rng.randint(2, 6))]
+        blocks = [f"<{menu}><ul>{links}</ul></{menu.split()[0]}>", f"<{content}>{''.join(f'<p>{p}</p>' for p in parts)}</{content.split()[0]}>"]
+        return "".join(rng.sample(blocks, 2)), "\n".join(parts)
+
+    rows = [(i, "u", page("nav", "article")[0]) for i in range(200)]
+    trees = fit_extractor(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    for names in (("div class=x1", "div class=x2"), ("div", "section")):
+        for _ in range(20):
+            html, text = page(*names)
+            assert main_text(html, trees) == text
+
+
 def test_text_after_unended_hidden_elements_stays():
     for hidden in ("<svg width='1'/>", "<math />", "<object data=x>", "<canvas>", "<noscript>", "<svg><text>no</text></svg>", "<canvas><canvas>"):
         assert main_text(f"<p>Before</p>{hidden}<p>After</p>", None) == "Before\nAfter"
