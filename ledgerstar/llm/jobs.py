@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.llm.centroids import cluster_vectors, inertia
 from ledgerstar.llm.class_lm import score_texts
 from ledgerstar.llm.decontamination import find_leaks
 from ledgerstar.llm.html_extraction import extract_main_text, fit_extractor
+from ledgerstar.llm.importance_resampling import resample
 from ledgerstar.llm.jaccard_join import similar_documents
 from ledgerstar.llm.language_id import fit_languages, identify_languages
 from ledgerstar.llm.licenses import scan_licenses
 from ledgerstar.llm.line_dedup import remove_boilerplate
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.nearest_neighbours import nearest_neighbours
+from ledgerstar.llm.storage import save
 from ledgerstar.llm.toxicity import fit_toxicity, labelled_documents, score_toxicity
 
 
@@ -95,3 +98,20 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents with at least 20 words, drawn by how much their word pairs resemble the benchmark's."""
+    drawn = resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=25, least_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 8 centroids for every embedding of 64 components, with a checksum of the centroid."""
+    assigned, centroids = cluster_vectors(read(spark, folder, "embeddings"), clusters=8, rounds=10, seed=3)
+    assigned = save(assigned, "clusters")
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    found = inertia(assigned).join(centroids.select("cluster", digest), "cluster")
+    return assigned.join(F.broadcast(found), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
