@@ -21,6 +21,7 @@ from ledgerstar.llm.licenses import scan_licenses
 from ledgerstar.llm.line_dedup import remove_boilerplate
 from ledgerstar.llm.mixing import mix_sources
 from ledgerstar.llm.nearest_neighbours import nearest_neighbours
+from ledgerstar.llm.repeated_text import remove_repeats
 from ledgerstar.llm.storage import save
 from ledgerstar.llm.toxicity import fit_toxicity, labelled_documents, score_toxicity
 
@@ -115,3 +116,13 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return assigned.join(F.broadcast(found), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once, as a checksum."""
+    cut = remove_repeats(read(spark, folder, "documents"), length=200)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
