@@ -6,8 +6,9 @@ text is parsed into phrases whose borders depend on nothing but the text around
 alike, wherever they stand. The dictionary holds each distinct phrase once, however often the corpus repeats it.
 
 A window can only occur twice if its trigger does. Where all phrases of a trigger are equal, the dictionary tells
-at once that the whole phrase is repeated. Only where phrases with the same trigger differ are their windows
-compared one by one, and once for each entry of the dictionary rather than for each place in the corpus.
+at once that the whole phrase is repeated. Only where phrases with the same trigger differ are they cut into parts
+of a few windows, with what these windows share as the parts' trigger, and the parts that still differ into single
+windows. That happens once for each entry of the dictionary rather than for each place in the corpus.
 
 A suffix array would bring equal windows next to each other by sorting; here a hash brings them together, since
 their order among different windows isn't needed. So no group has to be sorted or held in one place.
@@ -16,7 +17,7 @@ their order among different windows isn't needed. So no group has to be sorted o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,17 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.storage import save
 from ledgerstar.llm.text import mix, text_blocks
-from ledgerstar.operators.lookups import bounded_broadcast
+from ledgerstar.operators.lookups import bounded_broadcast, is_small
 
 #: Windows that are hashed at a time.
 PIECE = 1 << 17
+#: Windows in a part of a phrase, for each time that phrases are cut.
+PARTS = (8, 1)
+#: Stretches of text that may be sent to every task.
+BROADCAST_SPANS = 1_000_000
+
+PLACES = "a long, b long, begin long, windows long, lead long, times long, trigger long, phrase long"
+SPANS = "array<struct<begin: long, end: long>>"
 
 _FACTOR = 0x9E3779B97F4A7C15
 _CODES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -68,7 +76,7 @@ def last_smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def phrases(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Phrases of joined texts: number of the text, first window, count of windows, hash of the trigger and of the phrase.
+    """Phrases of joined texts: text, first window, count of windows, where the trigger follows, hashes of trigger and phrase.
 
     Text ``i`` lies from ``bounds[i]`` to before ``bounds[i + 1]``; a text shorter than ``length`` has no phrase.
     """
@@ -87,53 +95,68 @@ def phrases(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple
         count = np.diff(first, append=len(start))
         low, chosen = start[first], trigger[first]
         phrase = mix(rolling.of(low, low + count + length - 1) + (chosen - low).astype(np.uint64))
-        yield text[first], low + begin - bounds[text[first]], count, anchors[chosen], phrase
+        yield text[first], low + begin - bounds[text[first]], count, chosen - low, anchors[chosen], phrase
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def _places(batch: pa.RecordBatch, rows: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Places in the texts that stand in ``rows`` of ``batch``, with the columns of ``PLACES``."""
+    own = batch.select(["a", "b"]).take(pa.array(rows))
+    names = [part.split()[0] for part in PLACES.split(", ")]
+    return pa.RecordBatch.from_arrays([*own.columns, *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns)], names)
+
+
 def _parse(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The phrases of whole texts."""
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                for text, begin, windows, trigger, phrase in phrases(block.data, block.bounds, length):
-                    own = batch.select(["a", "b"]).take(pa.array(text + block.first))
-                    yield pa.RecordBatch.from_arrays(
-                        [*own.columns, pa.array(begin), pa.array(windows), _signed(trigger), _signed(phrase)],
-                        ["a", "b", "begin", "windows", "trigger", "phrase"],
-                    )
+                for text, begin, windows, lead, trigger, phrase in phrases(block.data, block.bounds, length):
+                    yield _places(batch, text + block.first, begin, windows, lead, np.ones_like(begin), trigger, phrase)
 
     return parse
 
 
-def _windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Hashes of all windows of the asked phrases of each text."""
+def parts(begin: np.ndarray, windows: np.ndarray, lead: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Cut phrases into parts: the phrase's number, where the part's full row of windows begins, its first and last window.
+
+    Parts have up to ``size`` windows and begin at multiples of ``size`` from the phrase's trigger. Equal windows of
+    phrases with the same trigger so lie in parts whose full rows of windows begin at the same place before them.
+    """
+    lowest, highest = -lead // size, (windows - 1 - lead) // size
+    count = highest - lowest + 1
+    owner = np.repeat(np.arange(len(begin)), count)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + lowest[owner]
+    row = (begin + lead)[owner] + place * size
+    return owner, row, np.maximum(row, begin[owner]), np.minimum(row + size, (begin + windows)[owner]) - 1
+
+
+def _cut_phrases(length: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Parts of up to ``size`` windows of the asked phrases of each text."""
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                data = np.frombuffer(batch.column("text")[row].as_py().encode(), np.uint8)
-                asked = batch.column("asked")[row].values
-                begin, windows, times = (asked.field(name).to_numpy() for name in ("begin", "windows", "times"))
+            for number in range(len(batch)):
+                data = np.frombuffer(batch.column("text")[number].as_py().encode(), np.uint8)
+                asked = batch.column("asked")[number].values
+                begin, windows, lead, times = (asked.field(name).to_numpy() for name in ("begin", "windows", "lead", "times"))
                 order = np.argsort(begin)
                 for some in np.array_split(order, len(data) // PIECE + 1):
                     if not len(some):
                         continue
-                    low = int(begin[some].min())
-                    high = int((begin[some] + windows[some]).max())
-                    rolling = RollingHash(data[low : high + length - 1])
-                    offset = np.arange(windows[some].sum()) - np.repeat(np.cumsum(windows[some]) - windows[some], windows[some])
-                    at = np.repeat(begin[some], windows[some]) + offset
-                    found = rolling.of(at - low, at - low + length)
-                    own = batch.select(["a", "b"]).take(pa.array(np.full(len(at), row)))
-                    yield pa.RecordBatch.from_arrays(
-                        [*own.columns, pa.array(at), _signed(found), pa.array(np.repeat(times[some], windows[some]))],
-                        ["a", "b", "begin", "window", "times"],
-                    )
+                    low, high = int(begin[some].min()), int((begin[some] + windows[some]).max()) + length - 1
+                    rolling = RollingHash(data[low:high])
+                    owner, row, first, last = parts(begin[some] - low, windows[some], lead[some], size)
+                    shared = rolling.of(row + size - 1, row + length)
+                    phrase = mix(rolling.of(first, last + length) + (first - row).astype(np.uint64))
+                    ahead = (begin + lead)[some][owner] - low - first
+                    yield _places(batch, np.full(len(owner), number), first + low, last - first + 1, ahead, times[some][owner], shared, phrase)
 
-    return hashes
+    return cut
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -143,34 +166,41 @@ def _named(docs: DataFrame) -> DataFrame:
     )
 
 
+def _settle(found: DataFrame, last: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Places of phrases that are repeated as a whole, and the dictionary of those whose windows must be compared.
+
+    An entry of the dictionary stands for all places of its phrase: ``times`` counts them and the other columns name one.
+    """
+    places = save(found, "places")
+    triggers = places.groupBy("trigger").agg(F.sum("times").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
+    triggers = save(triggers.where("n > 1").select("trigger", (F.col("low") != F.col("high")).alias("differ")), "triggers")
+    repeated = places.join(bounded_broadcast(triggers), "trigger")
+    if last:
+        return repeated, None
+    repeated = save(repeated, "repeated")
+    differing = repeated.where("differ")
+    one = F.min(F.struct("a", "b", "begin", "windows", "lead")).alias("at")
+    dictionary = save(differing.groupBy("phrase").agg(F.sum("times").alias("times"), one), "dictionary")
+    common = bounded_broadcast(dictionary.where("times > 1").select("phrase"))
+    return repeated.where("NOT differ").unionByName(differing.join(common, "phrase")), dictionary
+
+
 def repeated_spans(named: DataFrame, length: int) -> DataFrame:
     """``a``, ``b`` and ``spans`` of each text with repeats: begin and end of stretches that repeated strings cover."""
-    parsed = named.select("a", "b", "text").mapInArrow(
-        _parse(length), "a long, b long, begin long, windows long, trigger long, phrase long"
-    )
-    parsed = save(parsed, "phrases")
-    triggers = parsed.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
-    triggers = save(triggers.where("n > 1").select("trigger", (F.col("low") != F.col("high")).alias("differ")), "triggers")
-    places = parsed.join(bounded_broadcast(triggers), "trigger")
-
-    differing = places.where("differ")
-    one = F.min(F.struct("a", "b", "begin", "windows")).alias("at")
-    dictionary = save(differing.groupBy("phrase").agg(F.count("*").alias("times"), one), "dictionary")
-    asked = dictionary.select("at.*", "times").groupBy("a", "b").agg(F.collect_list(F.struct("begin", "windows", "times")).alias("asked"))
-    texts = named.join(save(asked, "asked"), ["a", "b"]).select("a", "b", "text", "asked")
-    windows = save(texts.mapInArrow(_windows(length), "a long, b long, begin long, window long, times long"), "windows")
-    repeated = save(windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window"), "repeated")
-
-    # A phrase that occurs more than once is repeated as a whole; of the others, single windows may be.
-    phrase = F.struct("begin", (F.col("begin") + F.col("windows") + length - 1).alias("end")).alias("span")
-    window = F.struct("begin", (F.col("begin") + length).alias("end")).alias("span")
-    common = dictionary.where("times > 1").select("phrase")
-    spans = (
-        places.where("NOT differ").select("a", "b", phrase)
-        .union(differing.join(bounded_broadcast(common), "phrase").select("a", "b", phrase))
-        .union(windows.where("times = 1").join(bounded_broadcast(repeated), "window").select("a", "b", window))
-    )
-    return spans.groupBy("a", "b").agg(F.collect_list("span").alias("spans"))
+    texts, spans = named.select("a", "b", "text"), []
+    found, dictionary = _settle(texts.mapInArrow(_parse(length), PLACES), last=False)
+    for size in (*PARTS, None):
+        spans.append(found.select("a", "b", "begin", (F.col("begin") + F.col("windows") + length - 1).alias("end")))
+        if size is None:
+            break
+        phrase = F.struct("begin", "windows", "lead", "times")
+        asked = dictionary.select("at.*", "times").groupBy("a", "b").agg(F.collect_list(phrase).alias("asked"))
+        asked = F.broadcast(asked) if is_small(dictionary, BROADCAST_SPANS) else asked
+        cut = texts.join(asked, ["a", "b"]).select("a", "b", "text", "asked").mapInArrow(_cut_phrases(length, size), PLACES)
+        found, dictionary = _settle(cut, last=size == 1)
+        found = found.where("times = 1")  # the other places are known from the phrase that was cut
+    united = reduce(DataFrame.union, spans).groupBy("a", "b").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return united.mapInArrow(_join_spans, f"a long, b long, spans {SPANS}")
 
 
 def joined_spans(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,18 +211,24 @@ def joined_spans(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.nda
     return begin[opens], reach[np.append(opens[1:], len(begin)) - 1]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        joined = []
+        for spans in batch.column("spans"):
+            begin, end = joined_spans(*(spans.values.field(name).to_numpy() for name in ("begin", "end")))
+            joined.append([{"begin": b, "end": e} for b, e in zip(begin.tolist(), end.tolist())])
+        kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).columns, pa.array(joined, kind)], ["a", "b", "spans"])
+
+
+def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        removed, kept = [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
-            data, cuts = text.as_py().encode(), []
-            if spans.is_valid:
-                cuts = list(zip(*(part.tolist() for part in joined_spans(*(spans.values.field(n).to_numpy() for n in ("begin", "end"))))))
-            edges = [0, *(edge for cut in cuts for edge in cut), len(data)]
-            removed.append([{"begin": begin, "end": end} for begin, end in cuts])
+        kept = []
+        for text, spans in zip(batch.column("text"), batch.column("removed")):
+            data = text.as_py().encode()
+            edges = [0, *(edge for span in spans.as_py() for edge in (span["begin"], span["end"])), len(data)]
             kept.append(b"".join(data[begin:end] for begin, end in zip(edges[::2], edges[1::2])))
-        spans = pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), spans, pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
+        yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "removed"]).columns, pa.array(kept, pa.binary())], ["doc_id", "removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -206,7 +242,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     named = _named(docs)
     spans = save(repeated_spans(named, length), "spans")
-    found = named.join(spans, ["a", "b"], "left").select("doc_id", "text", "spans")
-    removed = "array<struct<begin: long, end: long>>"
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_SPANS
+    found = named.join(F.broadcast(spans) if few else spans, ["a", "b"], "left")
+    removed = F.coalesce("spans", F.array().cast(SPANS)).alias("removed")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(_cut, f"doc_id {kind}, removed {removed}, kept binary")
+    return found.select("doc_id", "text", removed).mapInArrow(_keep_rest, f"doc_id {kind}, removed {SPANS}, kept binary")
