@@ -104,7 +104,9 @@ def mix_sources(
     for turn in range(repeats):
         begin = F.col("start") + turn * F.col("source_size")
         taken = taken + F.greatest(F.lit(0), F.least(F.col("size"), cut - begin))
-    whole = F.when(F.col("start") + F.col("size") <= cut, (F.col("start") + F.col("size")) / F.col("target"))
+    # A source without words has no target; its documents are complete from the start.
+    finish = F.coalesce(F.try_divide(F.col("start") + F.col("size"), F.col("target")), F.lit(0.0))
+    whole = F.when(F.col("start") + F.col("size") <= cut, finish)
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), whole.alias("finish"))
 
 

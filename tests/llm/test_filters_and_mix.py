@@ -27,6 +27,13 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert targets["a"] == 2 * sum(size[r[0]] for r in rows if r[3] == "a")
 
 
+def test_source_without_words_joins_the_mix(spark):
+    docs = spark.createDataFrame(rows_of(["", None], "blank") + [(9, "some words here", "en", "full", 0, 0, 0.0, 0, 0)], CLASHING)
+    mix = {row.doc_id: (row.taken, row.target, row.finish) for row in mix_sources(docs).collect()}
+    assert mix[0] == mix[1] == (0, 0.0, 0.0) and mix[9][0] == 4
+    assert mixed_documents(docs).count() == 3
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame(odd_rows(), CLASHING)
     assert mix_sources(docs).count() == docs.count()
