@@ -2,7 +2,7 @@
 
 Each page becomes a tree of block elements. Features of a node are its text and link density, its depth
 and place among its siblings. Boosted trees give each node the log-odds of being main content, and what its
-tag, class, id and role declare is added to them. Decoding then chooses the best consistent set of nodes: a node can only be
+tag, class, id and role declare overrides them. Decoding then chooses the best consistent set of nodes: a node can only be
 kept if its ancestors are, so a menu inside an article goes and nothing inside a dropped sidebar stays.
 
 The trees learn from pages that mark their parts by tag and name: what these pages declare as content or as
@@ -28,9 +28,6 @@ from ledgerstar.llm.storage import save
 #: Most pages that the trees are learned from.
 FIT_PAGES = 1_500
 
-#: Log-odds that a declaration as content adds to those of the trees.
-DECLARED_ODDS = 2.0
-
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object textarea select option canvas".split())
 #: Those that take all that follows as theirs if they have no end tag.
@@ -54,8 +51,9 @@ FURNITURE = frozenset(
 #: The same for main content.
 CONTENT = frozenset("article main content story post entry prose".split())
 
+# No part of a tag is tried twice: a tag whose quotes don't pair up ends at the first ">".
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?][^>]*>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?][^>]*+>", re.DOTALL
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\b(hidden)\b", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
@@ -105,15 +103,17 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         buffer.clear()
         linked = 0
 
-    at = 0
+    at, last = 0, page.rfind(">") + 1
     while at < len(page):
-        match = _TAG.search(page, at)
+        match = _TAG.search(page, at, last)
         text = page[at : match.start()] if match else page[at:]
         buffer.append(text)
         linked += len(text) if links else 0
         if not match:
             break
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            break
         tag = (match[2] or "").lower()
         if not tag:
             continue
@@ -260,7 +260,7 @@ def fit_extractor(pages: DataFrame, most: int = FIT_PAGES) -> BoostedTrees | Non
     """Learn the trees from about ``most`` of the pages, chosen by a hash of their html; None without any."""
     rows = pages.where("html IS NOT NULL AND html != ''").select("html")
     share = most / max(rows.count(), 1)
-    drawn = rows.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(1_000_000 * min(share, 1.0)))
+    drawn = rows.where(F.pmod(F.xxhash64("html"), F.lit(1 << 40)) < int((1 << 40) * min(share, 1.0)))
 
     def describe(batches):
         for batch in batches:
@@ -282,12 +282,12 @@ def fit_extractor(pages: DataFrame, most: int = FIT_PAGES) -> BoostedTrees | Non
 
 
 def content_odds(nodes: list[Node], trees: BoostedTrees | None) -> np.ndarray:
-    """Log-odds of each node: declared furniture is against, declared content in favour, and the trees judge the rest."""
+    """Log-odds of each node: never in favour of declared furniture nor against declared content; the trees judge the rest."""
     declared = declared_content(nodes)
     if trees is None:
         return np.where(declared == 0, -1.0, 1.0)
     odds = trees.log_odds(node_features(nodes))
-    return np.where(declared == 0, np.minimum(odds, -1.0), odds + DECLARED_ODDS * (declared == 1))
+    return np.where(declared == 0, np.minimum(odds, -1.0), np.where(declared == 1, np.maximum(odds, 1.0), odds))
 
 
 def main_text(page: str | None, trees: BoostedTrees | None) -> str:

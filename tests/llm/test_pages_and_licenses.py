@@ -1,9 +1,11 @@
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
-from ledgerstar.llm.html_extraction import extract_main_text, fit_extractor, main_text
+from ledgerstar.llm.html_extraction import extract_main_text, fit_extractor, main_text, parse_page
 from ledgerstar.llm.licenses import FAMILIES, IDENTIFIERS, PHRASES, scan_licenses
 from tests.llm.corpora import CLASHING, lower, odd_rows, rows_of, sentence
 
@@ -104,3 +106,21 @@ def test_every_license_name_passes_the_keywords(spark):
     got = {r.doc_id: r.labels.split(",") for r in scan_licenses(spark.createDataFrame(rows_of([*texts, "EPL table, MPL unit"]), CLASHING)).collect()}
     wrong = {text: got[i] for i, text in enumerate(texts) if list(NAMES.values())[i // 2] not in got[i]}
     assert not wrong and got[len(texts)] == [""]
+
+
+def test_broken_tags_take_no_time():
+    quotes = " ".join("'x'" if i % 3 else '"y' for i in range(10_000))
+    began = time.perf_counter()
+    for page in (f"<p>Text</p><b {quotes}", "<p>Text</p>" + "<b " * 100_000, f"<p>Text</p><b {quotes}>" * 3, '<i ">' * 50_000):
+        parse_page(page)
+    assert time.perf_counter() - began < 5
+    assert [text for _, text in parse_page("<p>Seen</p><!-- a > b <p>Unseen")[1]] == ["Seen"]
+
+
+def test_declared_content_stays_whole():
+    class Against:
+        def log_odds(self, features):
+            return np.full(len(features), -9.0)
+
+    page = "<nav>Menu</nav><article><h1>Title</h1><ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul><p>Ok.</p></article>"
+    assert main_text(page, Against()) == "Title\nOne\nTwo\nOk."
