@@ -174,7 +174,7 @@ def _settle(found: DataFrame, last: bool) -> tuple[DataFrame, DataFrame | None]:
     places = save(found, "places")
     triggers = places.groupBy("trigger").agg(F.sum("times").alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
     triggers = save(triggers.where("n > 1").select("trigger", (F.col("low") != F.col("high")).alias("differ")), "triggers")
-    repeated = places.join(bounded_broadcast(triggers), "trigger")
+    repeated = places.join(triggers.hint("merge"), "trigger")  # triggers grow with the corpus
     if last:
         return repeated, None
     repeated = save(repeated, "repeated")
