@@ -36,7 +36,7 @@ PIVOTS = 8
 #: Pivots that a task measures in one pass over a region.
 PIVOTS_AT_ONCE = 32
 #: Cells of the table of points by common shingles that a task may hold; larger regions use the sorted pairs.
-TABLE_CELLS = 25_000_000
+TABLE_CELLS = 5_000_000
 #: Rows of document numbers that may be broadcast.
 BROADCAST_ROWS = 1_000_000
 

@@ -101,11 +101,20 @@ def text_segments(column: pa.Array, model: ToxicityModel):
 def _token_counts(labelled: DataFrame) -> DataFrame:
     """Toxic and clean documents with each stem and word, and the next shorter stem."""
 
+    def summed(parts):
+        joined = np.concatenate(parts, axis=1)
+        keys, at, where = np.unique(joined[0], return_index=True, return_inverse=True)
+        sums = [np.bincount(where, joined[row].astype(float), len(keys)).astype(np.int64) for row in (2, 3)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), pa.array(joined[1][at].view(np.int64)), *map(pa.array, sums)],
+            ["token", "stem", "toxic", "clean"],
+        )
+
     def count(batches):
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            parts = [np.zeros((4, 0), np.uint64)]
             for block in text_blocks(batch.column(0)):
+                parts = [np.zeros((4, 0), np.uint64)]
                 hashes, first = word_beginnings(block, STEMS)
                 above = np.concatenate([np.zeros((1, hashes.shape[1]), np.uint64), hashes[:-1]])
                 for i in range(block.count):
@@ -113,13 +122,7 @@ def _token_counts(labelled: DataFrame) -> DataFrame:
                     keys, at = np.unique(hashes[:, own].ravel(), return_index=True)
                     flag = np.full(len(keys), toxic[block.first + i], np.uint64)
                     parts.append(np.stack([keys, above[:, own].ravel()[at], flag, 1 - flag]))
-            joined = np.concatenate(parts, axis=1)
-            keys, at, where = np.unique(joined[0], return_index=True, return_inverse=True)
-            sums = [np.bincount(where, joined[row].astype(float), len(keys)).astype(np.int64) for row in (2, 3)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(joined[1][at].view(np.int64)), *map(pa.array, sums)],
-                ["token", "stem", "toxic", "clean"],
-            )
+                yield summed(parts)
 
     counts = labelled.select("text", "toxic").mapInArrow(count, "token long, stem long, toxic long, clean long")
     return counts.groupBy("token", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
