@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .plans import analytics, insights, reports, staging
 from .plans.facts import spread_exact
+from .plans.strict import strict_load
 from .plans.warehouse import Warehouse, publish_views as _publish_views
 
 
@@ -138,6 +139,12 @@ def warehouse_refresh_resume(spark, source_dir):
     return warehouse(spark, source_dir).refresh(resume=True)
 
 
+def strict_warehouse_load(spark, source_dir):
+    """Load each star table whole or, when a row lacks a required column, not at all; one row per table."""
+    wh = warehouse(spark, source_dir)
+    return strict_load(wh, f"{wh.root}/strict")[0]
+
+
 # -- published reports ---------------------------------------------------------------------
 
 def daily_sales_vs_target(spark, source_dir, stores=reports.DEFAULT_STORES):

@@ -37,13 +37,17 @@ def members(dim: DataFrame, key: str) -> DataFrame:
     return dim.where(F.col(key) > 0)
 
 
-def dim_channel(channel: DataFrame, channel_category: DataFrame, cache: list | None = None):
-    """Channels with their category; a channel whose category is missing is left out."""
-    joined = channel.join(channel_category.select("channel_category_id", "channel_category"),
-                          "channel_category_id", "inner").select(
+def channel_members(channel: DataFrame, channel_category: DataFrame) -> DataFrame:
+    """Channels with their category, without keys; a channel whose category is missing is left out."""
+    return channel.join(channel_category.select("channel_category_id", "channel_category"),
+                        "channel_category_id", "inner").select(
         "channel_id", "channel_category_id", F.col("channel").alias("channel_name"),
         "channel_category")
-    joined = _checked(joined, cache)
+
+
+def dim_channel(channel: DataFrame, channel_category: DataFrame, cache: list | None = None):
+    """Channels with their category; a channel whose category is missing is left out."""
+    joined = _checked(channel_members(channel, channel_category), cache)
     ok, rejects = split_required(joined, joined.columns)
     keyed = surrogate_key(ok, ["channel_id"], "channel_key")
     cols = ["channel_key", "channel_id", "channel_category_id", "channel_name", "channel_category"]
@@ -87,32 +91,39 @@ def _by_street(rows: DataFrame, dim_loc: DataFrame) -> DataFrame:
     return rows.join(loc, rows["address"] == loc["_street"], "inner").drop("_street")
 
 
+STORE_REQUIRED = ["store_id", "store_number", "store_manager"]
+STORE_ATTRIBUTES = ["location_key", "store_id", "store_name", "store_number", "store_manager"]
+
+
+def store_members(store: DataFrame, dim_loc: DataFrame) -> DataFrame:
+    """Stores with their location (matched by street alone) and a generated name, without keys."""
+    name = F.concat(F.lit("Store Number "), F.col("store_number").cast("string"))
+    return _by_street(store, dim_loc).withColumn("store_name", name).select(*STORE_ATTRIBUTES)
+
+
 def dim_store(store: DataFrame, dim_loc: DataFrame, cache: list | None = None):
     """Stores with their location (matched by street alone) and a generated name."""
-    ok, rejects = split_required(_checked(store, cache),
-                                 ["store_id", "store_number", "store_manager"])
-    matched = _by_street(ok, dim_loc).select(
-        "location_key", "store_id",
-        F.concat(F.lit("Store Number "), F.col("store_number").cast("string")).alias("store_name"),
-        "store_number", "store_manager")
-    keyed = surrogate_key(matched, ["store_id", "location_key"], "store_key")
-    cols = ["store_key", "location_key", "store_id", "store_name", "store_number", "store_manager"]
-    return with_unknown_member(keyed.select(*cols)), rejects
+    ok, rejects = split_required(_checked(store, cache), STORE_REQUIRED)
+    keyed = surrogate_key(store_members(ok, dim_loc), ["store_id", "location_key"], "store_key")
+    return with_unknown_member(keyed.select("store_key", *STORE_ATTRIBUTES)), rejects
 
 
+CUSTOMER_REQUIRED = ["customer_id", "first_name", "last_name", "gender"]
 CUSTOMER_ATTRIBUTES = ["location_key", "customer_id", "full_name", "first_name", "last_name",
                        "gender"]
 
 
+def located_customers(current: DataFrame, dim_loc: DataFrame) -> DataFrame:
+    """Current customers with their location (matched by street alone) and full name, without keys."""
+    name = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
+    return _by_street(current, dim_loc).withColumn("full_name", name).select(*CUSTOMER_ATTRIBUTES)
+
+
 def customer_members(shopper: DataFrame, dim_loc: DataFrame, cache: list | None = None):
     """Customer members without keys, and the shopper rows rejected for missing columns."""
     current = _checked(latest_version(shopper, "customer_id"), cache)
-    ok, rejects = split_required(current, ["customer_id", "first_name", "last_name", "gender"])
-    matched = _by_street(ok, dim_loc).select(
-        "location_key", "customer_id",
-        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
-        "first_name", "last_name", "gender")
-    return matched, rejects
+    ok, rejects = split_required(current, CUSTOMER_REQUIRED)
+    return located_customers(ok, dim_loc), rejects
 
 
 def dim_customer(shopper: DataFrame, dim_loc: DataFrame, cache: list | None = None):
@@ -122,17 +133,21 @@ def dim_customer(shopper: DataFrame, dim_loc: DataFrame, cache: list | None = No
     return with_unknown_member(keyed.select("customer_key", *CUSTOMER_ATTRIBUTES)), rejects
 
 
+RESELLER_REQUIRED = ["reseller_id", "reseller_name", "contact_name", "phone", "email"]
+RESELLER_ATTRIBUTES = ["location_key", *RESELLER_REQUIRED]
+
+
+def reseller_members(reseller: DataFrame, dim_loc: DataFrame) -> DataFrame:
+    """Resellers with their location (matched by street alone) and contact details, without keys."""
+    return _by_street(reseller, dim_loc).select(*RESELLER_ATTRIBUTES)
+
+
 def dim_reseller(reseller: DataFrame, dim_loc: DataFrame, cache: list | None = None):
     """Resellers with their location and contact details."""
     renamed = _checked(reseller.withColumnRenamed("contact", "contact_name"), cache)
-    ok, rejects = split_required(
-        renamed, ["reseller_id", "reseller_name", "contact_name", "phone", "email"])
-    matched = _by_street(ok, dim_loc).select(
-        "location_key", "reseller_id", "reseller_name", "contact_name", "phone", "email")
-    keyed = surrogate_key(matched, ["reseller_id", "location_key"], "reseller_key")
-    cols = ["reseller_key", "location_key", "reseller_id", "reseller_name", "contact_name",
-            "phone", "email"]
-    return with_unknown_member(keyed.select(*cols)), rejects
+    ok, rejects = split_required(renamed, RESELLER_REQUIRED)
+    keyed = surrogate_key(reseller_members(ok, dim_loc), ["reseller_id", "location_key"], "reseller_key")
+    return with_unknown_member(keyed.select("reseller_key", *RESELLER_ATTRIBUTES)), rejects
 
 
 PRODUCT_COLUMNS = [
@@ -142,14 +157,13 @@ PRODUCT_COLUMNS = [
 ]
 
 
-def dim_product(product: DataFrame, product_type: DataFrame, product_category: DataFrame,
-                corrected: bool = False, cache: list | None = None):
-    """Products with their type and category, unit profits and margin.
+def product_members(product: DataFrame, product_type: DataFrame, product_category: DataFrame,
+                    corrected: bool = False) -> DataFrame:
+    """Every product with its type and category, unit profits and margin, null where unknown; without keys.
 
     As the source system defines it, the wholesale unit profit is the unit
     cost; ``corrected=True`` uses wholesale price minus cost instead. Margin
-    is a fraction of the retail price. A product without a type or category,
-    without prices or cost, or with a price of 0 is rejected.
+    is a fraction of the retail price, null for a price of 0.
     """
     types = product_type.select("product_type_id", F.col("product_category_id").alias("_cat"),
                                 "product_type")
@@ -157,7 +171,7 @@ def dim_product(product: DataFrame, product_type: DataFrame, product_category: D
     joined = (product.join(types, "product_type_id", "left")
               .join(cats, F.col("_cat") == F.col("_cid"), "left"))
     price, cost, wholesale = F.col("price"), F.col("cost"), F.col("wholesale_price")
-    shaped = joined.select(
+    return joined.select(
         "product_id", "product_type_id", F.col("_cid").alias("product_category_id"),
         F.col("product").alias("product_name"), "product_type", "product_category",
         price.alias("retail_price"), wholesale.alias("wholesale_price"), cost.alias("cost"),
@@ -167,7 +181,16 @@ def dim_product(product: DataFrame, product_type: DataFrame, product_category: D
         F.try_divide((price - cost).cast("double"), F.nullif(price, F.lit(0)).cast("double"))
         .alias("margin"),
     )
-    shaped = _checked(shaped, cache)
+
+
+def dim_product(product: DataFrame, product_type: DataFrame, product_category: DataFrame,
+                corrected: bool = False, cache: list | None = None):
+    """Products with their type and category, unit profits and margin.
+
+    A product without a type or category, without prices or cost, or with a
+    price of 0 is rejected.
+    """
+    shaped = _checked(product_members(product, product_type, product_category, corrected), cache)
     ok, rejects = split_required(shaped, [c for c in shaped.columns])
     keyed = surrogate_key(ok, ["product_id"], "product_key")
     return with_unknown_member(keyed.select(*PRODUCT_COLUMNS)), rejects

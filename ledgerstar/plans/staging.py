@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.checks import duplicate_keys, null_counts, orphan_keys
 from ..operators.keys import distinct_keys
 from ..operators.lookups import bounded_broadcast
 from ..operators.versions import latest_version
+from ..runtime import checkpoint_dir
+from ..sources.extracts import read_csv_extracts
 from ..sources.schemas import EXTRACTS, NATURAL_KEYS
+from ..sources.tables import TableStore
 from .dimensions import members
 from .facts import AUDIT, current_lines, line_measures
 from .warehouse import Warehouse
@@ -54,6 +58,41 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """One row per column, in one scan: rows of the table, nulls and summed text length (null for other types)."""
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    sums = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns],
+        *[F.coalesce(F.sum(F.length(c)), F.lit(0)).cast("long").alias(f"text_{c}") for c in texts],
+    )
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"null_{c}").alias("null_count"),
+                 (F.col(f"text_{c}") if c in texts else F.lit(None).cast("long")).alias("text_length"))
+        for c in df.columns
+    ]
+    return sums.select("row_count", F.inline(F.array(*columns))).select(
+        F.lit(table).alias("table_name"), "column_name", "row_count", "null_count", "text_length")
+
+
+def load_csv_extracts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the twelve extracts from comma-separated files into staging tables and profile what was staged.
+
+    ``folder`` has one file, or folder of files, ``<table>.csv`` for each extract.
+    Each staging table under ``root`` is replaced by a new version once all its
+    files have been read; a field that doesn't fit its declared type stops the
+    load and leaves the older version. Returns one row per table and column
+    (see :func:`column_profile`).
+    """
+    store = TableStore(spark, root or f"{checkpoint_dir(spark)}/ledgerstar-staging")
+    files = {name: f"{folder.rstrip('/')}/{name}.csv" for name in EXTRACTS}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        loads = [pool.submit(store.write, df, name) for name, df in read_csv_extracts(spark, files).items()]
+        for load in loads:
+            load.result()
+    return _union([column_profile(store.read(name), name) for name in EXTRACTS])
+
+
 def validate_staging(wh: Warehouse) -> DataFrame:
     """Null counts of every required column and the row count of its extract (report only)."""
     return _union([null_counts(wh.extract(t), t, list(cols))

@@ -55,19 +55,33 @@ def read_parquet_extract(spark: SparkSession, path: str, schema: T.StructType, n
     return bind_by_position(spark.read.parquet(path), schema, name)
 
 
+#: Stands for an empty field while a file is parsed, so that a quoted empty text stays a text.
+_EMPTY_FIELD = "\x00"
+
+
 def csv_source(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read comma-separated files with one header row and optional double quotes.
 
     A doubled quote inside a quoted field stands for one quote, so the escape
     character is the quote itself (the default backslash escape would corrupt
-    such values and would swallow literal backslashes). Empty fields become
-    NULL; malformed rows fail the read.
+    such values and would swallow literal backslashes). A quoted field may hold
+    line breaks. An empty field is NULL, a quoted empty one is an empty text;
+    blanks are kept. Malformed rows, and fields that don't fit their declared
+    type, fail the read.
+
+    Since only the quotes tell whether a line break ends a row, each file is read
+    by one task: large extracts should be delivered as folders of many files.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .option("encoding", "UTF-8")

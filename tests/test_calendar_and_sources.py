@@ -72,3 +72,31 @@ def test_csv_extracts_load_into_a_warehouse_folder(spark, tmp_path):
     write_parquet_extracts(loaded, str(tmp_path / "out"))
     back = spark.read.parquet(str(tmp_path / "out" / "channel_category.parquet")).collect()
     assert [(r.channel_category_id, r.channel_category) for r in back] == [(1, "Direct")]
+
+
+def test_csv_load_keeps_texts_and_refuses_misfits(spark, tmp_path):
+    from ledgerstar.plans.staging import load_csv_extracts
+    from ledgerstar.sources.schemas import EXTRACTS
+    from ledgerstar.sources.tables import TableStore
+
+    # Made-up files: a header row for every extract, and channel categories with awkward texts.
+    for name in EXTRACTS:
+        (tmp_path / f"{name}.csv").write_text(",".join(f.name for f in SCHEMAS[name].fields) + "\n")
+    awkward = ["two\nlines", "return\r\nfeed", " blanks ", "", None, 'say "hi"', "a,b", "back\\slash", "é"]
+    quoted = ["" if t is None else '"' + t.replace('"', '""') + '"' for t in awkward]
+    lines = [f"{i},{text},0013-05-04 10:00:00.000123,x,,\n" for i, text in enumerate(quoted)]
+    path = tmp_path / "channel_category.csv"
+    path.write_bytes(("any,header,will,do,here,too\n" + "".join(lines)).encode())
+    profile = {(r.table_name, r.column_name): r for r in load_csv_extracts(spark, str(tmp_path), str(tmp_path / "t")).collect()}
+    store = TableStore(spark, str(tmp_path / "t"))
+    rows = store.read("channel_category").orderBy("channel_category_id").collect()
+    assert [r.channel_category for r in rows] == awkward
+    assert {r.created_date for r in rows} == {dt.datetime(13, 5, 4, 10, 0, 0, 123)}
+    found = profile["channel_category", "channel_category"]
+    assert (found.row_count, found.null_count, found.text_length) == (9, 1, sum(len(t or "") for t in awkward))
+    assert profile["channel", "channel"].text_length == 0 and profile["channel", "channel_id"].text_length is None
+
+    path.write_text("a,b,c,d,e,f\nnot a number,x,,,,\n")
+    with pytest.raises(Exception, match="not a number"):
+        load_csv_extracts(spark, str(tmp_path), str(tmp_path / "t"))
+    assert store.read("channel_category").count() == 9

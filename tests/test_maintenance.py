@@ -6,6 +6,7 @@ import pytest
 
 from ledgerstar.plans import analytics, facts
 from ledgerstar.plans.incremental import merge_customers
+from ledgerstar.plans.strict import strict_load
 from ledgerstar.plans.warehouse import Warehouse
 from ledgerstar.sources.schemas import SCHEMAS
 from ledgerstar.sources.tables import TableStore
@@ -93,3 +94,20 @@ def test_exact_spread_of_very_large_quantities(spark):
     targets = spark.createDataFrame([(1, 2013, whole)], "product_id long, year int, target_sales_qty long")
     days = [r.target_qty for r in facts.spread_exact(targets).collect()]
     assert len(days) == 365 and sum(days) == whole and max(days) - min(days) <= 1
+
+
+def test_one_incomplete_row_refuses_its_table(spark, tmp_path):
+    tables = extracts()
+    scarf = list(tables["product"][1])
+    scarf[7] = None  # no price: the product, and the sales of it, are incomplete
+    tables["product"] = [tables["product"][0], tuple(scarf)]
+    wh = Warehouse(spark, write_extracts(spark, str(tmp_path / "src"), tables), root=str(tmp_path / "wh"), years=(2013,))
+    outcome, failing = strict_load(wh, str(tmp_path / "strict"))
+    rows = {r.table_name: (r.candidate_count, r.null_count, r.loaded) for r in outcome.collect()}
+    assert rows["dim_product"] == (2, 1, False) and rows["dim_channel"] == (2, 0, True)
+    assert rows["fact_sales"] == (6, 3, False)  # two scarf sales and a sale without lines
+    named = {(r.table_name, r.column_name): r.null_count for r in failing.collect()}
+    assert named["dim_product", "retail_price"] == 1 and named["fact_sales", "sale_total_profit"] == 3
+    store = TableStore(spark, str(tmp_path / "strict"))
+    assert not store.exists("dim_product") and not store.exists("fact_sales")
+    assert store.read("dim_channel").count() == 3
