@@ -26,6 +26,11 @@ REJECT_COLUMNS = ["sales_header_id", "sales_detail_id", "product_id", "sales_qua
                   "sales_amount", "reason"]
 
 
+def sale_month(date_key: str):
+    """Month of a date key as a whole number (201405); 0 for sales without a day."""
+    return F.coalesce(F.floor(F.col(date_key) / 100), F.lit(0)).cast("int")
+
+
 def current_headers(sales_header: DataFrame) -> DataFrame:
     """Latest version of each sales header."""
     return latest_version(sales_header, "sales_header_id").drop(*AUDIT)

@@ -10,13 +10,18 @@ over all rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import SALE_YEARS
+from ..operators.checks import content_fingerprint, split_required
 from ..operators.keys import surrogate_key
 from ..operators.lookups import bounded_broadcast
-from . import facts
+from ..runtime import fingerprint
+from ..sources.schemas import SCHEMAS
+from . import dimensions, facts
 
 
 def touched_sales(all_detail: DataFrame, new_header: DataFrame, new_detail: DataFrame) -> DataFrame:
@@ -40,16 +45,6 @@ def rebuild_sales(all_header: DataFrame, all_detail: DataFrame, touched: DataFra
                                               customer_location))
 
 
-def merge_fact_sales(fact: DataFrame, rejects: DataFrame, touched: DataFrame,
-                     rebuilt_fact: DataFrame, rebuilt_rejects: DataFrame):
-    """Replace the rows of the touched sales in ``fact`` and ``rejects`` with rebuilt ones."""
-    ids = bounded_broadcast(touched)
-    keep_fact = fact.join(ids, "sales_header_id", "left_anti").select(*facts.FACT_SALES_COLUMNS)
-    keep_rejects = rejects.join(ids, "sales_header_id", "left_anti").select(*facts.REJECT_COLUMNS)
-    return (keep_fact.unionByName(rebuilt_fact.select(*facts.FACT_SALES_COLUMNS)),
-            keep_rejects.unionByName(rebuilt_rejects.select(*facts.REJECT_COLUMNS)))
-
-
 def merge_dimension(old: DataFrame, members: DataFrame, key: str,
                     attributes: list[str]) -> DataFrame:
     """Upsert ``members`` (rows without keys) into the dimension ``old``.
@@ -80,32 +75,126 @@ def merge_dimension(old: DataFrame, members: DataFrame, key: str,
     return kept.unionByName(numbered).unionByName(unknown)
 
 
+PARTIES = {
+    # dimension: its key, its source id (also that of the sales headers) and its attributes
+    "dim_customer": ("customer_key", "customer_id", dimensions.CUSTOMER_ATTRIBUTES),
+    "dim_store": ("store_key", "store_id", dimensions.STORE_ATTRIBUTES),
+    "dim_reseller": ("reseller_key", "reseller_id", dimensions.RESELLER_ATTRIBUTES),
+}
+
+
+def merge_parties(wh, run: str) -> DataFrame:
+    """Bring the dimensions of locations, customers, stores and resellers up to all rows received.
+
+    Addresses and members that stay as they were keep their keys; new and changed
+    ones get keys above the previous largest. Returns the parties whose members
+    changed (``party``: the source id column, ``id``), which earlier sales must follow.
+    Everything is saved under ``run`` before the first dimension is replaced, so
+    a stopped merge goes on where it was.
+    """
+    store = wh.store
+    if not store.exists("changed_parties", run):
+        shopper, shops, resellers = wh.received("shopper"), wh.extract("store"), wh.extract("reseller")
+        found, rejects = dimensions.location_members(shops, shopper, resellers)
+        wh.save(rejects, "next_dim_location_rejects", run)
+        wh.save(merge_dimension(wh.table("dim_location"), found, "location_key", dimensions.ADDRESS), "next_dim_location", run)
+        places = wh.table("next_dim_location")
+        customers, rejects = dimensions.customer_members(shopper, places)
+        wh.save(rejects, "next_dim_customer_rejects", run)
+        resellers = resellers.withColumnRenamed("contact", "contact_name")
+        rows = {
+            "dim_customer": customers,
+            "dim_store": dimensions.store_members(split_required(shops, dimensions.STORE_REQUIRED)[0], places),
+            "dim_reseller": dimensions.reseller_members(split_required(resellers, dimensions.RESELLER_REQUIRED)[0], places),
+        }
+        changed = []
+        for dim, (key, source_id, attributes) in PARTIES.items():
+            old = wh.table(dim)
+            wh.save(merge_dimension(old, rows[dim], key, attributes), f"next_{dim}", run)
+            old, new = (df.select(source_id, key, "location_key") for df in (old, wh.table(f"next_{dim}")))
+            differing = old.exceptAll(new).union(new.exceptAll(old))
+            changed.append(differing.select(F.lit(source_id).alias("party"), F.col(source_id).cast("string").alias("id")))
+        wh.save(reduce(DataFrame.union, changed).distinct(), "changed_parties", run)
+    for table in ("dim_location_rejects", "dim_customer_rejects", "dim_location", *PARTIES):
+        if not store.exists(table, run):
+            wh.save(wh.table(f"next_{table}"), table, run)
+    return wh.table("changed_parties")
+
+
+def sales_of(headers: DataFrame, changed: DataFrame) -> DataFrame:
+    """Ids of the sales that name a changed party in any version of their header."""
+    found = []
+    for _, source_id, _ in PARTIES.values():
+        ids = changed.where(F.col("party") == source_id).select(F.col("id").alias("_id"))
+        named = headers.select("sales_header_id", F.col(source_id).cast("string").alias("_id"))
+        found.append(named.join(bounded_broadcast(ids), "_id", "left_semi").select("sales_header_id"))
+    return reduce(DataFrame.union, found)
+
+
+def load_delivery(wh, delivery: dict[str, DataFrame]) -> DataFrame:
+    """Bring one delivery of customers and sales into a standing warehouse and return the sales fact.
+
+    ``delivery`` has the new and changed rows of ``shopper``, ``sales_header`` and
+    ``sales_detail``; any of them may be missing. Customers and their locations are
+    updated first. Then the sales that the delivery names, and earlier sales of
+    customers who were unknown or have changed, are rebuilt from every version of
+    their rows. Only months with such sales are written again. The result equals a
+    build from all rows. A delivery is known by its content: loading it again
+    changes nothing, and a load that stopped goes on where it was.
+    """
+    run = fingerprint(*(content_fingerprint(delivery[name]) for name in sorted(delivery)))
+    if wh.store.exists("fact_sales", run):
+        return wh.table("fact_sales")
+    for table in ("fact_sales", *PARTIES):
+        wh.table(table)  # the standing warehouse, before it knows the delivery
+    new = {}
+    for name, schema in ((n, SCHEMAS[n]) for n in ("shopper", "sales_header", "sales_detail")):
+        new[name] = delivery.get(name, wh.spark.createDataFrame([], schema)).select(*schema.names)
+        if name in delivery and not wh.store.exists(f"{name}_delivered", run):
+            wh.save(new[name], f"{name}_delivered", run)
+
+    headers, lines = wh.received("sales_header"), wh.received("sales_detail")
+    touched = touched_sales(lines, new["sales_header"], new["sales_detail"])
+    if "shopper" in delivery:
+        touched = touched.union(sales_of(headers, merge_parties(wh, run))).distinct()
+    wh.save(touched, "touched_sales", run)
+    touched = bounded_broadcast(wh.table("touched_sales"))
+    rebuilt = rebuild_sales(headers, lines, touched, wh.dims(), wh.sale_years, wh.corrected, wh.sizes(), wh.customer_location)
+    for table, rows in zip(("rebuilt_sales", "rebuilt_rejects"), rebuilt):
+        wh.save(rows, table, run)
+
+    month = facts.sale_month("date_key")
+    before, after = wh.table("fact_sales"), wh.table("rebuilt_sales")
+    months = None
+    if wh.store.partitions("fact_sales") is not None:
+        replaced = before.join(touched, "sales_header_id", "left_semi").select(month.alias("m"))
+        months = {row.m for row in replaced.union(after.select(month)).distinct().collect()}  # one row a month
+        before = wh.store.read("fact_sales", months)
+    if not wh.store.exists("fact_sales_rejects", run):
+        kept = wh.table("fact_sales_rejects").join(touched, "sales_header_id", "left_anti")
+        wh.save(kept.unionByName(wh.table("rebuilt_rejects")), "fact_sales_rejects", run)
+    kept = before.join(touched, "sales_header_id", "left_anti").select(*facts.FACT_SALES_COLUMNS)
+    with wh.run(run):
+        wh.write_months(kept.unionByName(after), months)
+    return wh.table("fact_sales")
+
+
 def merge_customers(wh, shopper: DataFrame) -> DataFrame:
-    """Upsert the customers of ``shopper`` (all rows received so far) into ``dim_customer``.
+    """Upsert the delivered ``shopper`` rows into ``dim_customer`` and return it.
 
-    New addresses first join ``dim_location`` with new keys (existing
-    addresses keep theirs, so other dimensions stay valid); then customers
-    whose columns are unchanged keep their keys, and new or changed ones get
-    keys above the previous largest. Both dimensions are saved as new
-    versions; a merge of the same rows again changes nothing.
+    Customers whose columns are unchanged keep their keys. Earlier sales follow
+    the changed ones. A merge of the same rows again changes nothing.
     """
-    from ..operators.checks import content_fingerprint
-    from ..runtime import fingerprint
-    from .dimensions import ADDRESS, CUSTOMER_ATTRIBUTES, customer_members, location_members
-
-    batch = fingerprint(content_fingerprint(shopper))
-    if wh.store.exists("dim_customer", run=batch):
-        return wh.table("dim_customer")
-    loc_rows, loc_rejects = location_members(wh.extract("store"), shopper, wh.extract("reseller"))
-    merged_loc = merge_dimension(wh.table("dim_location"), loc_rows, "location_key", ADDRESS)
-    merged_loc = merged_loc.persist()
-    rows, rejects = customer_members(shopper, merged_loc)
-    merged = merge_dimension(wh.table("dim_customer"), rows, "customer_key", CUSTOMER_ATTRIBUTES)
-    try:
-        wh.save(loc_rejects, "dim_location_rejects", run=batch)
-        wh.save(merged_loc.select("location_key", *ADDRESS), "dim_location", run=batch)
-        wh.save(rejects, "dim_customer_rejects", run=batch)
-        wh.save(merged.select("customer_key", *CUSTOMER_ATTRIBUTES), "dim_customer", run=batch)
-    finally:
-        merged_loc.unpersist()
+    load_delivery(wh, {"shopper": shopper})
     return wh.table("dim_customer")
+
+
+def with_source_ids(wh) -> DataFrame:
+    """The sales fact with each key replaced by its member's source id, which no load changes."""
+    fact = wh.table("fact_sales")
+    for dim, key, source_id in (("dim_product", "product_key", "product_id"), ("dim_store", "store_key", "store_id"),
+                                ("dim_reseller", "reseller_key", "reseller_id"), ("dim_customer", "customer_key", "customer_id"),
+                                ("dim_channel", "channel_key", "channel_id")):
+        fact = fact.join(wh.small(dim, wh.table(dim).select(key, source_id)), key, "left")
+    return fact.select("sales_header_id", "sales_detail_id", "product_id", "store_id", "reseller_id", "customer_id", "channel_id",
+                       "date_key", "sale_amount", "sale_qty", "sale_total_profit")

@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,23 +83,26 @@ class Warehouse:
     ``corrected`` uses wholesale price minus cost as the wholesale unit profit
     and cost times quantity as the extended cost; ``customer_location`` lets a
     customer's location stand in when a sale has neither reseller nor store.
+    ``monthly`` stores the sales fact by month from the start, so that deliveries
+    rewrite only the months that they touch (without it, the first one rewrites all).
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
                  years: tuple[int, ...] = calendar.DEFAULT_YEARS,
                  sale_years: dict[int, int] = SALE_YEARS, corrected: bool = False,
-                 customer_location: bool = False, parallelism: int = 4):
+                 customer_location: bool = False, parallelism: int = 4, monthly: bool = False):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.years = tuple(years)
         self.sale_years = dict(sale_years)
         self.corrected = corrected
         self.customer_location = customer_location
+        self.monthly = monthly
         self.parallelism = max(1, parallelism)
         base = (root or f"{checkpoint_dir(spark)}/ledgerstar-warehouse").rstrip("/")
         stamps = [file_stamp(spark, extract_path(self.source_dir, n)) for n in EXTRACTS]
         build = fingerprint(stamps, self.years, sorted(self.sale_years.items()), corrected,
-                            customer_location, __version__, _code_stamp())
+                            customer_location, monthly, __version__, _code_stamp())
         self.root = f"{base}/{build}"
         self.store = TableStore(spark, self.root)
         self._tables: dict[str, DataFrame] = {}
@@ -111,12 +114,10 @@ class Warehouse:
         """An extract under its declared schema, as delivered (every row kept)."""
         return read_extract(self.spark, self.source_dir, name)
 
-    def sales_source(self, name: str) -> DataFrame:
-        """All sales rows received so far: merged rows when merges happened, else the extract."""
-        merged = f"{name}_received"
-        if self.store.exists(merged):
-            return self.table(merged)
-        return self.extract(name)
+    def received(self, name: str) -> DataFrame:
+        """All rows of an extract received so far: those of the extract and of later deliveries."""
+        delivered = self.store.read_all(f"{name}_delivered", SCHEMAS[name])
+        return self.extract(name).unionByName(delivered)
 
     # -- saved tables ---------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -170,15 +171,21 @@ class Warehouse:
         return bounded_broadcast(self.table(name) if df is None else df,
                                  known_rows=self.rows(name))
 
-    def save(self, df: DataFrame, name: str, run: str | None = None) -> None:
-        """Write ``df`` as the new version of table ``name`` (tagged with ``run``)."""
+    @contextmanager
+    def run(self, name: str | None):
+        """Tag the tables written inside with the run ``name``."""
         before = self._run
-        self._run = run or before
+        self._run = name or before
         try:
-            self._write(df, name)
+            yield
         finally:
             self._run = before
 
+    def save(self, df: DataFrame, name: str, run: str | None = None) -> None:
+        """Write ``df`` as the new version of table ``name`` (tagged with ``run``)."""
+        with self.run(run):
+            self._write(df, name)
+
     def _write(self, df: DataFrame, name: str) -> None:
         self.store.write(df, name, run=self._run)
         self._tables.pop(name, None)
@@ -206,19 +213,18 @@ class Warehouse:
         if step == "dim_channel":
             dim, rej = dimensions.dim_channel(x("channel"), x("channel_category"), cache)
         elif step == "dim_location":
-            dim, rej = dimensions.dim_location(x("store"), x("shopper"), x("reseller"), cache)
+            dim, rej = dimensions.dim_location(x("store"), self.received("shopper"), x("reseller"), cache)
         elif step == "dim_store":
             dim, rej = dimensions.dim_store(x("store"), self.table("dim_location"), cache)
         elif step == "dim_customer":
-            dim, rej = dimensions.dim_customer(x("shopper"), self.table("dim_location"), cache)
+            dim, rej = dimensions.dim_customer(self.received("shopper"), self.table("dim_location"), cache)
         elif step == "dim_reseller":
             dim, rej = dimensions.dim_reseller(x("reseller"), self.table("dim_location"), cache)
         elif step == "dim_product":
             dim, rej = dimensions.dim_product(x("product"), x("product_type"),
                                               x("product_category"), self.corrected, cache)
         elif step == "fact_sales":
-            self._build_fact_sales(self.sales_source("sales_header"),
-                                   self.sales_source("sales_detail"))
+            self._build_fact_sales(self.received("sales_header"), self.received("sales_detail"))
             return
         elif step == "fact_sales_target":
             self._write(facts.fact_sales_target(x("sales_target"), self.dims(), sizes=self.sizes())
@@ -255,6 +261,9 @@ class Warehouse:
                                                   self.customer_location), "sales_rows_unchecked")
         accepted, rejected = facts.split_sales(rows)
         self._write(rejected, "fact_sales_rejects")
+        if self.monthly:
+            self.write_months(accepted)
+            return
         # Sorted by day within each task (no shuffle): Parquet row-group
         # statistics then let date-restricted reads skip row groups.
         self._write(accepted.sortWithinPartitions("date_key"), "fact_sales")
@@ -263,47 +272,31 @@ class Warehouse:
         """``df`` written as table ``name`` and read back."""
         return self.spark.read.parquet(self.store.write(df, name, run=self._run))
 
-    # -- incremental merge -----------------------------------------------
+    def write_months(self, fact: DataFrame, months: set[int] | None = None) -> None:
+        """Write the sales fact by month; with ``months``, ``fact`` replaces only these.
+
+        Rows are dealt to tasks by range of day and sale, so each task writes few
+        months, and a busy month is written by many tasks.
+        """
+        rows = fact.withColumn("sale_month", facts.sale_month("date_key"))
+        rows = rows.repartitionByRange("date_key", "sales_header_id").sortWithinPartitions("date_key")
+        self.store.replace_partitions(rows, "fact_sales", "sale_month", months, run=self._run)
+        self._tables.pop("fact_sales", None)
+        self._rows.pop("fact_sales", None)
+
+    # -- incremental loads -------------------------------------------------
     def merge_sales(self, new_header: DataFrame, new_detail: DataFrame) -> DataFrame:
-        """Merge newly received header and line rows into ``fact_sales`` and its rejects.
+        """Merge newly received header and line rows into ``fact_sales`` and its rejects."""
+        return self.load_delivery({"sales_header": new_header, "sales_detail": new_detail})
+
+    def load_delivery(self, delivery: dict[str, DataFrame]) -> DataFrame:
+        """Bring new ``shopper``, ``sales_header`` and ``sales_detail`` rows into the warehouse.
 
-        Only the sales the new rows touch are rebuilt (see
-        :mod:`ledgerstar.plans.incremental`). The received rows are kept
-        with the earlier ones, so later merges and rebuilds see them. A merge
-        is named by a fingerprint of its rows; rerunning it changes nothing.
+        See :func:`ledgerstar.plans.incremental.load_delivery`. Returns the sales fact.
         """
-        from . import incremental
-        from ..operators.checks import content_fingerprint
-
-        batch = fingerprint(content_fingerprint(new_header), content_fingerprint(new_detail))
-        if self.store.exists("fact_sales", run=batch):
-            return self.table("fact_sales")
-        received = {}
-        for name, new in (("sales_header", new_header), ("sales_detail", new_detail)):
-            done = self.store.committed_path(f"{name}_received", run=batch)
-            # A merge that stopped after saving the received rows resumes from them.
-            received[name] = (self.spark.read.parquet(done) if done
-                              else self.sales_source(name).unionByName(new))
-        all_header, all_detail = received["sales_header"], received["sales_detail"]
-        touched = incremental.touched_sales(all_detail, new_header, new_detail).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        fact, rejects = self.table("fact_sales"), self.table("fact_sales_rejects")
-        new_fact, new_rejects = incremental.rebuild_sales(
-            all_header, all_detail, touched, self.dims(), self.sale_years, self.corrected,
-            self.sizes(), self.customer_location)
-        merged_fact, merged_rejects = incremental.merge_fact_sales(
-            fact, rejects, touched, new_fact, new_rejects)
-        self._run = batch
-        try:
-            for name, rows in (("sales_header", all_header), ("sales_detail", all_detail)):
-                if not self.store.exists(f"{name}_received", run=batch):
-                    self._write(rows, f"{name}_received")
-            self._write(merged_rejects, "fact_sales_rejects")
-            self._write(merged_fact, "fact_sales")
-        finally:
-            self._run = None
-            touched.unpersist()
-        return self.table("fact_sales")
+        from .incremental import load_delivery
+
+        return load_delivery(self, delivery)
 
     # -- full refresh ----------------------------------------------------
     def refresh(self, resume: bool = False, stop_after: str | None = None) -> DataFrame:

@@ -1,17 +1,19 @@
 """Incremental merge, customer upsert, sampling and table visibility on the hand-worked case."""
 
+import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 
 from ledgerstar.plans import analytics, facts
-from ledgerstar.plans.incremental import merge_customers
+from ledgerstar.plans.incremental import merge_customers, with_source_ids
 from ledgerstar.plans.strict import strict_load
 from ledgerstar.plans.warehouse import Warehouse
 from ledgerstar.sources.schemas import SCHEMAS
 from ledgerstar.sources.tables import TableStore
 
-from .handworked import LATER, extracts, later_rows, write_extracts
+from .handworked import A, LATER, extracts, later_rows, write_extracts
 
 
 def test_merge_equals_full_rebuild(spark, tmp_path):
@@ -111,3 +113,42 @@ def test_one_incomplete_row_refuses_its_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "strict"))
     assert not store.exists("dim_product") and not store.exists("fact_sales")
     assert store.read("dim_channel").count() == 3
+
+
+def test_delivery_equals_full_build(spark, tmp_path):
+    """Earlier sales follow a customer who moved and one who was unknown; untouched months stay where they are."""
+    tables = extracts()
+    # A sale in February of a customer who is delivered later, and one in March that nothing touches.
+    tables["sales_header"] += [(8, dt.date(13, 2, 5), 2, None, "C2", None, *A), (9, dt.date(13, 3, 5), 1, 1, None, None, *A)]
+    tables["sales_detail"] += [(81, 8, 1, 1, Decimal("10.00"), *A), (91, 9, 1, 2, Decimal("20.00"), *A)]
+    wh = Warehouse(spark, write_extracts(spark, str(tmp_path / "first"), tables), root=str(tmp_path / "wh"), years=(2013,), monthly=True)
+    keys = {r.customer_id: r.customer_key for r in wh.table("dim_customer").collect()}
+    wh.table("fact_sales")
+    march = month_folders(wh)[201303]
+    headers, lines = later_rows()
+    moved = ("C1", 1, "Dee", "Buyer", "F", "dee@example.test", "7 Hill Lane", "Ogdenville", "IL", "USA", 62000, "558",
+             A[0], A[1], LATER, "corp\\crm")
+    known = ("C2", 1, "Eve", "Newer", "F", None, "9 Oak Road", "Springfield", "IL", "USA", 62701, None, LATER, "corp\\crm", None, None)
+    rows = {"shopper": [moved, known], "sales_header": headers, "sales_detail": lines}
+    delivery = {name: spark.createDataFrame(new, SCHEMAS[name]) for name, new in rows.items()}
+    wh.load_delivery(delivery)
+    loaded = sorted(map(tuple, with_source_ids(wh).collect()), key=str)
+
+    everything = {name: tables[name] + rows.get(name, []) for name in tables}
+    full = Warehouse(spark, write_extracts(spark, str(tmp_path / "all"), everything), root=str(tmp_path / "wh-all"), years=(2013,))
+    assert loaded == sorted(map(tuple, with_source_ids(full).collect()), key=str)
+    assert {r[5] for r in loaded} == {"C1", "C2", "Unknown"}
+    assert month_folders(wh)[201303] == march and month_folders(wh)[201302] != march
+    assert sorted(map(tuple, wh.table("fact_sales_rejects").collect())) == sorted(map(tuple, full.table("fact_sales_rejects").collect()))
+    after = {r.customer_id: r.customer_key for r in wh.table("dim_customer").collect()}
+    assert after["C1"] > keys["C1"] and after["C2"] > keys["C1"]
+
+    version = wh.store.committed_path("fact_sales")
+    wh.load_delivery(delivery)
+    assert wh.store.committed_path("fact_sales") == version
+    wh.refresh()  # a refresh keeps what was delivered
+    assert loaded == sorted(map(tuple, with_source_ids(wh).collect()), key=str)
+
+
+def month_folders(wh):
+    return wh.store.partitions("fact_sales")
