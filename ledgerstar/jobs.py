@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, insights, reports, staging
+from .plans import analytics, history, insights, reports, staging
 from .plans.facts import spread_exact
 from .plans.strict import strict_load
 from .plans.warehouse import Warehouse, publish_views as _publish_views
@@ -235,6 +235,10 @@ daily_sales_forecast = _report(insights.daily_sales_forecast)
 customer_segments = _report(insights.customer_segments)
 store_bonus_recommendation = _report(insights.store_bonus_recommendation)
 next_year_target_suggestion = _report(insights.next_year_target_suggestion)
+sales_change_drivers = _report(insights.sales_change_drivers)
+customer_history = _report(history.customer_history)
+customer_sales_by_home_city = _report(history.customer_sales_by_home_city)
+sales_load_reconciliation = _report(staging.sales_load_reconciliation)
 
 
 def product_pair_affinity(spark, source_dir, min_support: int = 5):

@@ -16,7 +16,7 @@ from ..functions.measures import TOTAL, percent
 from ..operators.lookups import bounded_broadcast
 from .analytics import _customer_sales, _dated, _dated_targets, _store_sales
 from .dimensions import members
-from .warehouse import Warehouse
+from .warehouse import Warehouse, daily_sales_frame
 
 
 def _month_index(d):
@@ -205,3 +205,27 @@ def next_year_target_suggestion(wh: Warehouse, growth: float = 0.05) -> DataFram
         percent(F.col("actual"), F.col("target")).alias("attainment_pct"),
         F.round(annual, 2).alias("annualised_actual"),
         F.round(suggested).cast("long").alias("suggested_target"))
+
+
+def sales_change_drivers(wh: Warehouse, year: int = 2014, months: tuple[int, int] = (1, 10)) -> DataFrame:
+    """Each product type's change in sales against the year before, split into volume, price and assortment.
+
+    Both years count the same ``months`` (first and last). Products sold in both
+    years changed by quantity at the old mean price (volume); all others came or went
+    (assortment). The price effect is the rest, so the effects add up to the cent.
+    """
+    sales = daily_sales_frame(wh).where(F.col("year").isin(year - 1, year) & F.col("month").between(*months))
+    sums = {f"{name}{i}": F.sum(F.when(F.col("year") == year - 1 + i, F.col(column)).otherwise(0)).alias(f"{name}{i}")
+            for name, column in (("a", "sale_amount"), ("q", "sale_qty")) for i in (0, 1)}
+    products = sales.groupBy("product_type", "product_id").agg(*sums.values())
+    both = (F.col("q0") > 0) & (F.col("q1") > 0)
+    # Narrow decimals leave the quotient nine decimal places.
+    grown = (F.col("q1") - F.col("q0")).cast("decimal(12,0)") * F.col("a0").cast("decimal(18,2)")
+    volume = F.round(F.sum(F.when(both, grown / F.col("q0").cast("decimal(12,0)")).otherwise(0)), 2)
+    effects = products.groupBy("product_type").agg(
+        F.sum("a0").alias("prior_amount"), F.sum("a1").alias("amount"), volume.alias("volume_effect"),
+        F.sum(F.when(both, 0).otherwise(F.col("a1") - F.col("a0"))).alias("assortment_effect"))
+    price = F.col("amount") - F.col("prior_amount") - F.col("volume_effect") - F.col("assortment_effect")
+    named = effects.withColumn("price_effect", price)
+    return named.select("product_type", *[F.col(c).cast("decimal(28,2)").alias(c) for c in (
+        "prior_amount", "amount", "volume_effect", "price_effect", "assortment_effect")])

@@ -223,3 +223,35 @@ def reject_summary(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("row_count")).select(
         F.lit(t).alias("table_name"), "reason", "row_count") for t in REJECT_TABLES]
     return _union(parts)
+
+
+def sales_load_reconciliation(wh: Warehouse) -> DataFrame:
+    """What became of every delivered sales line, per delivering system.
+
+    A line is ``repeated`` (a further copy of a line), else without a header
+    (``no_header``), else ``rejected`` or ``loaded``; ``warehouse_rows`` counts the
+    rows that it has in the reject table or the fact. The copy that goes on is the
+    latest version; repeated ones are what is delivered beyond these, so no copies
+    of a line are ever gathered.
+    """
+    delivered = wh.received("sales_detail").select("created_by", "sales_amount")
+    lines = latest_version(wh.received("sales_detail"), "sales_detail_id").select(
+        "sales_detail_id", "sales_header_id", "created_by", "sales_amount")
+    headers = wh.received("sales_header").select("sales_header_id").distinct().withColumn("_known", F.lit(True))
+    counted = reduce(DataFrame.union, [
+        wh.table(table).groupBy("sales_detail_id").agg(F.count("*").alias("_rows")).withColumn("_outcome", F.lit(outcome))
+        for table, outcome in (("fact_sales", "loaded"), ("fact_sales_rejects", "rejected"))
+    ])
+    traced = lines.join(headers, "sales_header_id", "left").join(counted, "sales_detail_id", "left")
+    outcome = F.when(F.col("_known").isNull(), "no_header").otherwise(F.coalesce("_outcome", F.lit("loaded")))
+    amount = F.sum(F.coalesce("sales_amount", F.lit(0))).alias("amount")
+    found = traced.groupBy("created_by", outcome.alias("outcome")).agg(
+        F.count("*").alias("line_count"), amount, F.sum(F.coalesce("_rows", F.lit(0))).alias("warehouse_rows"))
+    found = found.select("created_by", "outcome", "line_count", "amount", "warehouse_rows")
+    # Delivered lines less those that went on leaves the repeated ones.
+    everything = delivered.groupBy("created_by").agg(F.count("*").alias("n"), amount)
+    went_on = found.select("created_by", (-F.col("line_count")).alias("n"), (-F.col("amount")).alias("amount"))
+    repeated = everything.union(went_on).groupBy("created_by").agg(F.sum("n").alias("line_count"), F.sum("amount").alias("amount"))
+    repeated = repeated.where("line_count > 0").select(
+        "created_by", F.lit("repeated").alias("outcome"), "line_count", "amount", F.lit(0).cast("long").alias("warehouse_rows"))
+    return found.union(repeated).withColumn("amount", F.col("amount").cast("decimal(28,2)"))
