@@ -24,9 +24,10 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, source_dir)
 
 
-def _published(report: DataFrame, view: str) -> DataFrame:
-    """``report``, also readable as the session view ``view``."""
-    report.createOrReplaceTempView(view)
+def _published(report: DataFrame, view: str, default: bool) -> DataFrame:
+    """``report``, also readable as the session view ``view`` if it has its default parameters."""
+    if default:
+        report.createOrReplaceTempView(view)
     return report
 
 
@@ -149,22 +150,26 @@ def strict_warehouse_load(spark, source_dir):
 
 def daily_sales_vs_target(spark, source_dir, stores=reports.DEFAULT_STORES):
     """Daily sales of the listed store numbers per channel beside the store's daily target."""
-    return _published(reports.daily_sales_vs_target(warehouse(spark, source_dir), stores), "daily_sales_target_v")
+    return _published(reports.daily_sales_vs_target(warehouse(spark, source_dir), stores), "daily_sales_target_v",
+                      stores == reports.DEFAULT_STORES)
 
 
 def yearly_store_contribution(spark, source_dir, product_types=reports.DEFAULT_TYPES):
     """Each store and product type's yearly amount and quantity and its share of the year."""
-    return _published(reports.yearly_store_contribution(warehouse(spark, source_dir), product_types), "yearly_contribution_per_store_v")
+    return _published(reports.yearly_store_contribution(warehouse(spark, source_dir), product_types), "yearly_contribution_per_store_v",
+                      product_types == reports.DEFAULT_TYPES)
 
 
 def weekday_sales_trends(spark, source_dir, stores=reports.DEFAULT_STORES):
     """Total and mean amount and quantity per store, product type, weekday and quarter."""
-    return _published(reports.weekday_sales_trends(warehouse(spark, source_dir), stores), "day_week_trends_per_store_v")
+    return _published(reports.weekday_sales_trends(warehouse(spark, source_dir), stores), "day_week_trends_per_store_v",
+                      stores == reports.DEFAULT_STORES)
 
 
 def quantity_vs_target(spark, source_dir, product_types=reports.DEFAULT_TYPES):
     """Yearly actual and target quantity per product type, with a Total row per year."""
-    return _published(reports.quantity_vs_target(warehouse(spark, source_dir), product_types), "qty_target_w_m_casual_v")
+    return _published(reports.quantity_vs_target(warehouse(spark, source_dir), product_types), "qty_target_w_m_casual_v",
+                      product_types == reports.DEFAULT_TYPES)
 
 
 def store_targets(spark, source_dir, names=("Store Number 5", "Store Number 8")):

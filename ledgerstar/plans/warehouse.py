@@ -62,13 +62,14 @@ REFRESH_ORDER = tuple(step for level in REFRESH_LEVELS for step in level)
 
 
 def _code_stamp() -> str:
-    """Fingerprint of the library's source, so saved tables never outlive the code that built them."""
+    """Fingerprint of the source that builds the star, so saved tables never outlive the code that built them."""
     import hashlib
     from pathlib import Path
 
     root = Path(__file__).resolve().parents[1]
     digest = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+    parts = ("functions", "operators", "plans", "sources")
+    for path in sorted(path for part in parts for path in (root / part).rglob("*.py")):
         digest.update(path.relative_to(root).as_posix().encode())
         digest.update(path.read_bytes())
     return digest.hexdigest()[:16]

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerstar import jobs
 from ledgerstar.plans import analytics, facts
 from ledgerstar.plans.incremental import merge_customers, with_source_ids
 from ledgerstar.plans.strict import strict_load
@@ -152,3 +153,9 @@ def test_delivery_equals_full_build(spark, tmp_path):
 
 def month_folders(wh):
     return wh.store.partitions("fact_sales")
+
+
+def test_other_parameters_leave_the_published_view(spark, sample_dir):
+    published = jobs.daily_sales_vs_target(spark, sample_dir).count()
+    assert jobs.daily_sales_vs_target(spark, sample_dir, stores=(-5,)).count() == 0 < published
+    assert spark.table("daily_sales_target_v").count() == published
