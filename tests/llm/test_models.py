@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.class_lm import score_texts
+from ledgerstar.llm.class_lm import exchange_classes, score_texts
 from ledgerstar.llm.language_id import fit_languages, identify_languages
 from ledgerstar.llm.nearest_neighbours import nearest_neighbours
 from ledgerstar.llm.toxicity import fit_toxicity, maximal_segments, remove_toxic, score_toxicity
@@ -100,3 +100,30 @@ def test_base_scores_and_better_model(spark):
         assert abs(got[i].base_score - want) < 1e-6
     assert all(got[i].score > got[i].base_score + 5 for i in range(60, 80))
     assert score_texts(docs, F.lit(False)).count() == len(texts)
+
+
+def test_exchange_ends_where_no_move_helps():
+    rng = np.random.default_rng(4)
+    pairs = rng.poisson(3, (13, 13)) + 20.0 * (np.arange(13)[:, None] % 2 != np.arange(13) % 2)
+
+    def likelihood(group):
+        table = np.zeros((4, 4))
+        np.add.at(table, (group[:, None], group[None, :]), pairs)
+        return sum(np.sum(sign * t * np.log(np.maximum(t, 1))) for sign, t in ((1, table), (-1, table.sum(0)), (-1, table.sum(1))))
+
+    group = exchange_classes(pairs, clustered=12, classes=3, rounds=50)
+    assert group[12] == 3
+    for word, other in itertools.product(range(12), range(3)):
+        moved = group.copy()
+        moved[word] = other
+        assert likelihood(moved) <= likelihood(group) + 1e-6
+
+
+def test_infrequent_words_get_classes_too(spark):
+    rng = random.Random(3)
+    # 150 words of each of two kinds take turns: who knows the kinds has half the words to choose from.
+    texts = [" ".join(f"{'ab'[k % 2]}{int(150 * rng.random() ** 2)}" for k in range(200)) for _ in range(150)]
+    docs = spark.createDataFrame(rows_of(texts), CLASHING)
+    got = score_texts(docs, F.col("doc_id") < 120, classes=4, seeds=20, common=80).where("NOT training").collect()
+    base, model = (10 ** (-sum(r[c] for r in got) / sum(r.n_tokens for r in got)) for c in ("base_score", "score"))
+    assert len(got) == 30 and model < 0.75 * base
