@@ -141,13 +141,18 @@ def store_bonus_recommendation(wh: Warehouse, base_rate: float = 0.01,
                                excess_rate: float = 0.05) -> DataFrame:
     """Recommend a yearly bonus per store from sales against target.
 
-    A store that meets its yearly target earns ``base_rate`` of its target
+    A year's target counts up to the last day that has sales anywhere, so a year
+    that isn't over yet is held against the targets of the same days. A store
+    that meets this target earns ``base_rate`` of it
     plus ``excess_rate`` of the amount above it; a store that misses earns
     nothing. Stores are also ranked by attainment within the year.
     """
     actual = _store_sales(wh).groupBy("store_key", "year").agg(
         F.sum("sale_amount").cast(TOTAL).alias("actual_amount"))
-    target = (_dated_targets(wh).where(F.col("store_key") > -1).groupBy("store_key", "year")
+    # One row for each year of the calendar.
+    covered = F.broadcast(_dated(wh).groupBy("year").agg(F.max("date_key").alias("last_day")))
+    target = (_dated_targets(wh).where(F.col("store_key") > -1).join(covered, "year")
+              .where(F.col("date_key") <= F.col("last_day")).groupBy("store_key", "year")
               .agg(F.sum("sales_target_amount").cast("long").alias("target_amount")))
     j = actual.join(target, ["store_key", "year"], "inner")
     stores = wh.small("dim_store", members(wh.table("dim_store"), "store_key")

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar import jobs
+from ledgerstar.plans.insights import store_bonus_recommendation
 from ledgerstar.plans.warehouse import Warehouse
 
+from .handworked import extracts, write_extracts
+
 
 @pytest.fixture(scope="module")
 def source(data_dir):
@@ -83,3 +86,10 @@ def test_recommendations_are_consistent(spark, source):
     fc = jobs.daily_sales_forecast(spark, source)
     assert fc.where("forecast_amount < 0").count() == 0
     assert fc.groupBy("store_key").count().where("count <> 28").count() == 0
+
+
+def test_bonus_compares_the_same_days(spark, tmp_path):
+    wh = Warehouse(spark, write_extracts(spark, str(tmp_path / "in"), extracts()), root=str(tmp_path / "wh"), years=(2013,))
+    got = {r.store_number: (r.target_amount, r.target_met, str(r.bonus_amount)) for r in store_bonus_recommendation(wh).collect()}
+    # Sales end on the third day: 3 x 100 is missed with 240.00, 3 x 3 is met with 20.97 (1% of 9 and 5% of 11.97).
+    assert got == {5: (300, False, "0.00"), 8: (9, True, "0.69")}
