@@ -1,13 +1,16 @@
 """Language identification by prediction by partial matching.
 
-For each language a tree of byte contexts says how likely each byte is after the two before it.
-A byte that a context has not seen is coded by an escape and the next shorter context. The tree
-is frozen after training, so the code length of a text is exact and the same wherever it is
-computed. The language that codes a text in the fewest bits is the prediction.
+Each language has a tree of byte contexts of up to four bytes. A byte is coded in the longest
+context that the tree has; if it never followed that context in training, an escape is coded and
+the context loses its oldest byte, down to the empty context and at last to all 256 bytes alike.
+A context that n bytes of k kinds followed gives each byte its count in n + k parts and the escape
+k parts. The trees are frozen after training, so the code length of a text is exact and the same
+wherever it is computed. The language that codes a text in the fewest bits is the prediction.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,77 +22,110 @@ from ledgerstar.llm.text import TextBlock, text_blocks
 
 #: Most documents of one language that its tree is learned from.
 FIT_DOCUMENTS = 2_000
+#: Bytes of the longest context.
+ORDER = 4
+#: Bytes that are coded at a time.
+PIECE_BYTES = 1 << 17
 UNDETERMINED = "und"
 
+_LETTERS = np.array([chr(byte).isalpha() and byte < 128 for byte in range(256)])
 
-def _symbols() -> np.ndarray:
-    """Symbol of each byte: white space and controls, digits, punctuation, letters without case, UTF-8 bytes.
 
-    The lead and continuation bytes of UTF-8 share 51 symbols, which keeps the trees small.
+def _last(strings: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of packed strings."""
+    return strings & np.uint64((1 << 8 * size) - 1)
+
+
+def context_strings(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For every byte, piece by piece: its text, and the byte packed behind its longest context, with the length of both."""
+    for begin in range(0, len(block.data), PIECE_BYTES):
+        place = np.arange(begin, min(begin + PIECE_BYTES, len(block.data)))
+        text = np.searchsorted(block.bounds, place, "right") - 1
+        length = np.minimum(place - block.bounds[text], ORDER) + 1
+        lead = min(begin, ORDER)
+        data = np.concatenate([np.zeros(ORDER - lead, np.uint8), block.data[begin - lead : place[-1] + 1]]).astype(np.uint64)
+        packed = data[ORDER:].copy()
+        for back in range(1, ORDER + 1):
+            packed |= np.where(length > back, data[ORDER - back : len(data) - back], np.uint64(0)) << np.uint64(8 * back)
+        yield text, packed, length
+
+
+def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands, and whether it is there at all."""
+    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return at, sorted_values[at] == wanted
+
+
+@dataclass
+class TreeLevel:
+    """The contexts of one length in the trees of all languages; a column is a language.
+
+    ``strings`` are the contexts with a byte that followed them in some language and ``bits`` what that
+    byte costs, escapes included. ``escapes`` is what leaving each of ``contexts`` costs, 0 in a
+    language that doesn't have it.
     """
-    table = np.zeros(256, np.int32)
-    for byte in range(33, 256):
-        char = chr(byte)
-        if byte >= 0xC0:
-            table[byte] = 29 + 32 + (byte - 0xC0) % 19
-        elif byte >= 0x80:
-            table[byte] = 29 + byte % 32
-        elif char.isdigit():
-            table[byte] = 1
-        elif char.isalpha():
-            table[byte] = 3 + ord(char.lower()) - ord("a")
-        else:
-            table[byte] = 2
-    return table
-
-
-_SYMBOLS = _symbols()
-SIZE = 80
+
+    strings: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
 @dataclass
 class LanguageModel:
-    """Bits of each symbol after each pair of symbols, for each language."""
+    """The context trees of all languages, shortest contexts first."""
 
     names: list[str]
-    bits: np.ndarray
+    levels: list[TreeLevel]
 
     def code_lengths(self, block: TextBlock) -> np.ndarray:
-        """Bits of each text (column) under each language (row)."""
-        codes = trigrams(block)
-        sums = np.zeros((len(self.names), block.count))
-        full = np.flatnonzero(np.diff(block.bounds))
-        if len(full):
-            for row, bits in zip(sums, self.bits):
-                row[full] = np.add.reduceat(bits[codes], block.bounds[full], dtype=np.float64)
+        """Bits of each text (row) under each language (column)."""
+        sums = np.zeros((block.count, len(self.names)))
+        if not self.names:
+            return sums
+        for text, packed, length in context_strings(block):
+            # A text repeats most of its strings, so each different one is looked up once.
+            different, place = np.unique(packed | length.astype(np.uint64) << np.uint64(48), return_inverse=True)
+            packed, length = _last(different, ORDER + 1), different >> np.uint64(48)
+            bits, uncoded = np.zeros((len(packed), len(self.names)), np.float32), np.ones(len(packed), bool)
+            for size in range(len(self.levels), 0, -1):
+                level, rows = self.levels[size - 1], np.flatnonzero(uncoded & (length >= size))
+                strings = _last(packed[rows], size)
+                at, known = _find(level.strings, strings)
+                bits[rows[known]] += level.bits[at[known]]
+                uncoded[rows[known]] = False
+                rows, strings = rows[~known], strings[~known]
+                at, known = _find(level.contexts, strings >> np.uint64(8))
+                bits[rows[known]] += level.escapes[at[known]]
+            bits[uncoded] += 8
+            first = np.flatnonzero(np.diff(text, prepend=-1))
+            sums[text[first]] += np.add.reduceat(bits[place], first, axis=0, dtype=np.float64)
         return sums
 
 
-def trigrams(block: TextBlock) -> np.ndarray:
-    """For each byte the number of its symbol with the two symbols before it; texts begin after white space."""
-    symbols = _SYMBOLS[block.data]
-    codes = symbols.copy()
-    begin = block.bounds[:-1][np.diff(block.bounds) > 0]
-    for distance, factor in ((1, SIZE), (2, SIZE * SIZE)):
-        earlier = np.zeros_like(symbols)
-        earlier[distance:] = symbols[:-distance]
-        earlier[begin] = 0
-        if distance == 2:
-            second = begin + 1
-            earlier[second[second < len(symbols)]] = 0
-        codes += factor * earlier
-    return codes
-
-
-def _partial_matching(counts: np.ndarray) -> np.ndarray:
-    """Bits of every symbol in every context of two, from trigram counts of one language."""
-    cube = counts.reshape(SIZE, SIZE, SIZE).astype(np.float64)
-    chance = np.full(SIZE, 1 / SIZE)
-    for seen in (cube.sum(axis=(0, 1)), cube.sum(axis=0), cube):
-        total, kinds = seen.sum(axis=-1, keepdims=True), (seen > 0).sum(axis=-1, keepdims=True)
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        chance = seen / np.maximum(total + kinds, 1) + escape * chance
-    return -np.log2(chance).reshape(-1).astype(np.float32)
+def context_trees(languages: int, lang: np.ndarray, packed: np.ndarray, length: np.ndarray, n: np.ndarray) -> list[TreeLevel]:
+    """Trees from how often (``n``) each byte followed its longest context in each language (``lang``)."""
+    counts, strings, seen = [], np.zeros(0, np.uint64), np.zeros((0, languages))
+    for size in range(ORDER + 1, 0, -1):
+        # What followed a context also followed the same one without its oldest byte.
+        own = length == size
+        added = np.zeros((own.sum(), languages))
+        added[np.arange(len(added)), lang[own]] = n[own]
+        longer = seen
+        strings, group = np.unique(np.concatenate([packed[own], _last(strings, size)]), return_inverse=True)
+        seen = np.zeros((len(strings), languages))
+        np.add.at(seen, group, np.concatenate([added, longer]))
+        counts.append((strings, seen))
+    levels = []
+    for size, (strings, seen) in enumerate(reversed(counts), 1):
+        contexts, first, group = np.unique(strings >> np.uint64(8), return_index=True, return_inverse=True)
+        kinds = np.add.reduceat((seen > 0).astype(float), first, axis=0)
+        parts = np.add.reduceat(seen, first, axis=0) + kinds
+        escapes = np.log2(np.maximum(parts, 1) / np.maximum(kinds, 1))
+        shorter = levels[-1].bits[_find(levels[-1].strings, _last(strings, size - 1))[0]] if levels else 8.0
+        bits = np.where(seen > 0, np.log2(np.maximum(parts[group], 1) / np.maximum(seen, 1)), escapes[group] + shorter)
+        levels.append(TreeLevel(strings, bits.astype(np.float32), contexts, escapes.astype(np.float32)))
+    return levels
 
 
 def fit_languages(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> LanguageModel:
@@ -98,7 +134,7 @@ def fit_languages(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> LanguageMod
     ``labelled`` needs ``text`` and ``lang``; rows with a null are left out. A language with more than
     ``most`` documents is learned from about so many, chosen by a hash of their text.
     """
-    rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    rows = labelled.where("text != '' AND lang IS NOT NULL").select("text", "lang")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
     drawn = rows.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000.0) * most / F.col("size")
@@ -106,26 +142,25 @@ def fit_languages(labelled: DataFrame, most: int = FIT_DOCUMENTS) -> LanguageMod
 
     def count(batches):
         for batch in batches:
-            names, sums = np.array(batch.column(1).to_pylist(), object), {}
+            langs = np.array(batch.column(1).to_pylist(), object)
             for block in text_blocks(batch.column(0)):
-                codes, langs = trigrams(block), names[block.first : block.first + block.count]
-                of_byte = np.repeat(np.arange(block.count), np.diff(block.bounds))
-                for name in set(langs):
-                    own = codes[(langs == name)[of_byte]]
-                    sums[name] = sums.get(name, 0) + np.bincount(own, minlength=SIZE**3)
-            for name, total in sums.items():
-                seen = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name] * len(seen)), pa.array(seen), pa.array(total[seen])], ["lang", "code", "n"]
-                )
-
-    counts = drawn.select("text", "lang").mapInArrow(count, "lang string, code long, n long")
-    table = counts.groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
-    names = sorted(set(table.column("lang").to_pylist()))
-    lang = np.array([names.index(x) for x in table.column("lang").to_pylist()], int)
-    code, n = table.column("code").to_numpy(), table.column("n").to_numpy()
-    bits = [_partial_matching(np.bincount(code[lang == i], n[lang == i], SIZE**3)) for i in range(len(names))]
-    return LanguageModel(names, np.stack(bits) if bits else np.zeros((0, SIZE**3), np.float32))
+                for text, packed, length in context_strings(block):
+                    of_byte = langs[block.first : block.first + block.count][text]
+                    for name in set(langs[block.first + np.unique(text)]):
+                        own = of_byte == name
+                        strings, n = np.unique(packed[own] | length[own].astype(np.uint64) << np.uint64(48), return_counts=True)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([name] * len(n), pa.string()), pa.array(strings.view(np.int64)), pa.array(n)], ["lang", "string", "n"]
+                        )
+
+    counts = drawn.select("text", "lang").mapInArrow(count, "lang string, string long, n long")
+    table = counts.groupBy("lang", "string").agg(F.sum("n").alias("n")).toArrow()
+    if not table.num_rows:
+        return LanguageModel([], [])
+    names, lang = np.unique(table.column("lang").to_numpy(), return_inverse=True)
+    string = table.column("string").to_numpy().astype(np.uint64)
+    levels = context_trees(len(names), lang, _last(string, 6), string >> np.uint64(48), table.column("n").to_numpy())
+    return LanguageModel(names.tolist(), levels)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,7 +178,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, scores = [], []
             for block in text_blocks(batch.column(1)):
                 lengths = model.code_lengths(block)
-                simple = np.concatenate([[0], np.cumsum((_SYMBOLS[block.data] >= 3) & (block.data < 128))])
+                simple = np.concatenate([[0], np.cumsum(_LETTERS[block.data])])
                 letters = simple[block.bounds[1:]] - simple[block.bounds[:-1]]
                 for i in range(block.count):
                     if not letters[i]:
@@ -152,9 +187,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         names.append(UNDETERMINED)
                         scores.append(0.0)
                         continue
-                    best = int(np.argmin(lengths[:, i]))
+                    best = int(np.argmin(lengths[i]))
                     names.append(model.names[best])
-                    scores.append(float(1 / np.exp2(np.maximum(lengths[best, i] - lengths[:, i], -500)).sum()))
+                    scores.append(float(1 / np.exp2(np.maximum(lengths[i, best] - lengths[i], -500)).sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "confidence"]
             )

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.class_lm import exchange_classes, score_texts
 from ledgerstar.llm.language_id import fit_languages, identify_languages
 from ledgerstar.llm.nearest_neighbours import nearest_neighbours
+from ledgerstar.llm.text import text_blocks
 from ledgerstar.llm.toxicity import fit_toxicity, maximal_segments, remove_toxic, score_toxicity
 from tests.llm.corpora import CLASHING, odd_rows, rows_of, sentence, split_words
 
@@ -50,6 +52,39 @@ def test_languages_are_told_apart(spark):
     assert identify_languages(spark.createDataFrame(odd_rows(), CLASHING), model).count() == len(odd_rows())
 
 
+def coded_bits(followers: dict, text: bytes) -> float:
+    """Bits of a text, byte by byte: escape until a context is found that the byte has followed."""
+    bits = 0.0
+    for i, byte in enumerate(text):
+        for size in range(min(i, 4), -1, -1):
+            seen = followers.get(text[i - size : i], Counter())
+            parts = seen.total() + len(seen)
+            if seen[byte]:
+                bits -= math.log2(seen[byte] / parts)
+                break
+            bits -= math.log2(len(seen) / parts) if seen else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_a_coder_that_works_byte_by_byte(spark, monkeypatch):
+    monkeypatch.setattr("ledgerstar.llm.language_id.PIECE_BYTES", 37)  # texts are divided at any place
+    rng = random.Random(2)
+    known = [("aa", sentence(rng, 40)), ("aa", "ab"), ("bb", sentence(rng, 30) + " çé"), ("bb", ""), ("bb", "Z")] + [("cc", "xyxyxz" * 9)]
+    model = fit_languages(spark.createDataFrame(known, "lang string, text string"))
+    texts = [sentence(rng, 20), "", "a", "ça va?", "xyxyxyq", None, known[0][1], "\x00☃"]
+    got = np.concatenate([model.code_lengths(block) for block in text_blocks(pa.array(texts))])
+    assert model.names == ["aa", "bb", "cc"] and got.shape == (len(texts), 3)
+    for column, name in enumerate(model.names):
+        followers = {}
+        for text in (t.encode() for lang, t in known if lang == name):
+            for i, size in itertools.product(range(len(text)), range(5)):
+                if size <= i:
+                    followers.setdefault(text[i - size : i], Counter())[text[i]] += 1
+        assert np.allclose(got[:, column], [coded_bits(followers, (t or "").encode()) for t in texts], rtol=1e-5)
+
+
 def segments_by_definition(weights: list[float]) -> list[tuple[int, int]]:
     """The highest-scoring run (shortest on a tie), then the same to its left and right."""
     runs = [(sum(weights[a:b]), -(b - a), a, b) for a, b in itertools.combinations(range(len(weights) + 1), 2)]
