@@ -2,14 +2,16 @@
 
 Each source is a queue of its documents in shuffled order, followed by the same
 documents again, as often as they may repeat. A document's virtual finish time is the
-number of words that its source has sent by its end, divided by the source's target. The
-mix is the documents of all queues in order of virtual finish time, cut at the total
-budget: that is where the virtual time is 1, because by then each source has sent its target.
-A document on the cut counts with the words before it.
+number of words that its source has sent by its end, divided by the source's target. All
+queues are sorted together by virtual finish time, and the mix ends where the words add up
+to the total budget. A source reaches its target at time 1; the document that it is sending
+then is queued in parts, so that a long one doesn't keep the source far from its target.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from ledgerstar.llm.storage import save
 WEIGHTS = (5, 2, 1)
 #: Documents that one slot of a source's shuffled order holds on average.
 SLOT_ROWS = 4096
+#: Most parts of the document that a source is sending when it reaches its target.
+PARTS = 1000
 #: Documents whose place in the mix may be broadcast.
 BROADCAST_ROWS = 1_000_000
 
@@ -58,6 +62,51 @@ def source_targets(
     return common.withColumn("target", target).select(*sizes.columns, "target")
 
 
+def queue(placed: DataFrame, repeats: int) -> DataFrame:
+    """All that the sources may send: ``source``, ``words`` and virtual ``finish`` time.
+
+    ``placed`` has ``source``, ``size``, ``source_size``, ``target`` and ``start``, the words of the
+    source before the document.
+    """
+    turn = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("turn")
+    sent = placed.where("size > 0").select("source", "size", "source_size", "target", "start", turn).select(
+        "source", "size", "target", (F.col("start") + F.col("turn") * F.col("source_size")).alias("begin")
+    )
+    reaches = (F.col("begin") < F.col("target")) & (F.col("begin") + F.col("size") > F.col("target"))
+    parts = F.when(reaches, F.least("size", F.lit(PARTS))).otherwise(1).cast("long")
+    part = F.explode(F.sequence(F.lit(1).cast("long"), parts)).alias("part")
+    edge = [F.expr(f"size * (part - {back}) div parts") for back in (0, 1)]
+    return sent.withColumn("parts", parts).select("*", part).select(
+        "source", (edge[0] - edge[1]).alias("words"), ((F.col("begin") + edge[0]) / F.col("target")).alias("finish")
+    )
+
+
+def sent_by_source(queued: DataFrame, budget: int) -> DataFrame:
+    """Words that each source has sent when ``budget`` words have been sent in order of finish time.
+
+    One range sort orders everything. Each task adds up its own range; the sums of the ranges, one row
+    for each task, say how much was sent before it. Equal times go in order of the sources.
+    """
+
+    def add_up(batches):
+        total = 0
+        for batch in batches:
+            ends = pc.add(pc.cumulative_sum(batch.column(1)), total)
+            if len(ends):
+                total = ends[-1].as_py()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], ends], ["source", "words", "range", "sent"])
+
+    ordered = queued.repartitionByRange("finish", "source").sortWithinPartitions("finish", "source")
+    ordered = ordered.select("source", "words", F.spark_partition_id().cast("long").alias("range"))
+    ordered = save(ordered.mapInArrow(add_up, "source string, words long, range long, sent long"), "queue")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ordered.groupBy("range").agg(F.max("sent").alias("all"))
+    ranges = ranges.select("range", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("before"))
+    left = F.lit(budget) - F.col("before") - F.col("sent") + F.col("words")
+    taken = F.greatest(F.lit(0).cast("long"), F.least("words", left))
+    return ordered.join(F.broadcast(ranges), "range").groupBy("source").agg(F.sum(taken).alias("sent"))
+
+
 def mix_sources(
     docs: DataFrame,
     share: float = 1.5,
@@ -83,9 +132,10 @@ def mix_sources(
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     sources = save(source_targets(sources, share, repeats, weights), "sources")
 
+    few_sources = sources.count() <= 100_000
     slots = F.ceil(F.col("_rows") / SLOT_ROWS)
     slotted = sized.alias("d").join(
-        F.broadcast(sources).alias("s") if sources.count() <= 100_000 else sources.alias("s"),
+        F.broadcast(sources).alias("s") if few_sources else sources.alias("s"),
         F.col("d.source").eqNullSafe(F.col("s.source")),
     ).select("doc_id", "d.source", "size", "order", "source_size", "target",
              F.pmod(F.shiftright("order", 20), slots).alias("slot"))
@@ -99,14 +149,21 @@ def mix_sources(
         .join(starts.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.slot") == F.col("t.slot")))
         .select("doc_id", "d.source", "size", "source_size", "target", (F.col("slot_start") + F.col("ahead")).alias("start"))
     )
-    cut = F.floor(F.col("target") + 1e-6)
+    placed = save(placed, "placed")
+    budget = sources.agg(F.sum("target")).first()[0] or 0.0
+    sent = sent_by_source(queue(placed, repeats), int(budget + 1e-6))
+    sent = sources.alias("s").join(sent.alias("q"), F.col("s.source").eqNullSafe(F.col("q.source")), "left").select(
+        F.col("s.source").alias("_source"), F.coalesce("q.sent", F.lit(0)).alias("sent")
+    )
+    sent = save(sent, "sent")
+    placed = placed.join(F.broadcast(sent) if few_sources else sent, F.col("source").eqNullSafe(F.col("_source")))
     taken = F.lit(0)
     for turn in range(repeats):
         begin = F.col("start") + turn * F.col("source_size")
-        taken = taken + F.greatest(F.lit(0), F.least(F.col("size"), cut - begin))
+        taken = taken + F.greatest(F.lit(0), F.least(F.col("size"), F.col("sent") - begin))
     # A source without words has no target; its documents are complete from the start.
     finish = F.coalesce(F.try_divide(F.col("start") + F.col("size"), F.col("target")), F.lit(0.0))
-    whole = F.when(F.col("start") + F.col("size") <= cut, finish)
+    whole = F.when(F.col("start") + F.col("size") <= F.col("sent"), finish)
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), whole.alias("finish"))
 
 

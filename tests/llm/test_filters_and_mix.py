@@ -1,3 +1,4 @@
+import heapq
 import random
 
 import numpy as np
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.llm.decontamination import find_leaks, remove_leaks, tiled_words
 from ledgerstar.llm.line_dedup import remove_boilerplate
-from ledgerstar.llm.mixing import mix_sources, mixed_documents
+from ledgerstar.llm.mixing import mix_sources, mixed_documents, queue, sent_by_source
 from tests.llm.corpora import CLASHING, odd_rows, rows_of, sentence, split_words
 
 
@@ -27,6 +28,30 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert targets["a"] == 2 * sum(size[r[0]] for r in rows if r[3] == "a")
 
 
+def test_words_sent_equal_a_queue_served_one_by_one(spark):
+    rng = random.Random(8)
+    sizes = {"a": [rng.randint(1, 30) for _ in range(40)], "b": [700, 3, 900], None: [rng.randint(0, 9) for _ in range(25)], "z": [5]}
+    targets = {"a": 800.5, "b": 1000.25, None: 60.0, "z": 10.0}
+    placed = [(s, n, sum(of), targets[s], sum(of[:i])) for s, of in sizes.items() for i, n in enumerate(of)]
+    placed = spark.createDataFrame(placed, "source string, size long, source_size long, target double, start long")
+    got = {r.source: r.sent for r in sent_by_source(queue(placed, 2), 1870).collect()}
+
+    waiting, sent = [], dict.fromkeys(sizes, 0)
+    for source, of in sizes.items():
+        at = 0
+        for size in of * 2:
+            # The document that reaches the target goes word by word, the others whole.
+            for words in [1] * size if at < targets[source] < at + size else [size] * (size > 0):
+                at += words
+                heapq.heappush(waiting, (at / targets[source], source or "", source, words))
+    left = 1870
+    while left:
+        _, _, source, words = heapq.heappop(waiting)
+        sent[source] += min(words, left)
+        left -= min(words, left)
+    assert got == sent and all(abs(sent[s] - targets[s]) <= 1 for s in sizes)
+
+
 def test_source_without_words_joins_the_mix(spark):
     docs = spark.createDataFrame(rows_of(["", None], "blank") + [(9, "some words here", "en", "full", 0, 0, 0.0, 0, 0)], CLASHING)
     mix = {row.doc_id: (row.taken, row.target, row.finish) for row in mix_sources(docs).collect()}
