@@ -350,8 +350,11 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = 5, percent: int
     for each input row: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``,
     the smallest doc_id that links lead to. A text with fewer words than a shingle has its
     whole word sequence as its one shingle. A text without words, or a null text, has an
-    empty set and is its own component. Rows with equal texts are linked.
+    empty set and is its own component. Rows with equal texts are linked. ``percent`` is from 50
+    to 100: less alike sets need not share a slice, so links would be lost.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must be from 50 to 100, not {percent}")
     docs = docs.select("doc_id", "text")
     sets = save(document_sets(docs, words_per_shingle, percent), "sets")
     regions = candidate_regions(sets, percent)

@@ -71,6 +71,34 @@ def test_tiles_cover_moved_parts():
     assert tiled_words(text_at=np.array([0, 5]), passage_at=np.array([5, 0]), run=5) == 10
 
 
+def tiled_by_definition(text: str, passage: str, run: int) -> int:
+    """Mark the longest match of unmarked letters (the first in the passage, then in the text, on a tie) until none is left."""
+    in_text, in_passage = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for p in range(len(passage)):
+            for t in range(len(text)):
+                n = 0
+                while (p + n < len(passage) and t + n < len(text) and passage[p + n] == text[t + n]
+                       and p + n not in in_passage and t + n not in in_text):
+                    n += 1
+                best = max(best, (n, -p, -t))
+        if best[0] < run:
+            return len(in_passage)
+        in_passage |= {i - best[1] for i in range(best[0])}
+        in_text |= {i - best[2] for i in range(best[0])}
+
+
+def test_tiles_equal_their_definition():
+    rng = random.Random(13)
+    for _ in range(200):
+        run = rng.randint(2, 4)
+        text, passage = ("".join(rng.choices("abc", k=rng.randint(0, 24))) for _ in range(2))
+        at = [(t, p) for t in range(len(text) - run + 1) for p in range(len(passage) - run + 1) if text[t : t + run] == passage[p : p + run]]
+        text_at, passage_at = np.array(at, np.int64).reshape(-1, 2).T
+        assert tiled_words(text_at, passage_at, run) == tiled_by_definition(text, passage, run)
+
+
 def test_leaks_whole_moved_and_partial(spark):
     rng = random.Random(2)
     passage, other = sentence(rng, 40).split(), sentence(rng, 50).split()

@@ -81,3 +81,9 @@ def test_odd_rows(spark):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 1
     assert similar_documents(docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [49, 101])
+def test_similarity_that_would_lose_links_is_refused(spark, percent):
+    with pytest.raises(ValueError, match="from 50 to 100"):
+        similar_documents(spark.createDataFrame(odd_rows(), CLASHING), percent=percent)
