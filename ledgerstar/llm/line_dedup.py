@@ -20,7 +20,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02
     that repeat by chance. Each line counts once a page; empty lines don't count. Rows with a null
     site form one site; null texts have no lines.
     """
-    lines = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), F.trim), lambda line: line != ""))
+    lines = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), lambda line: F.trim(line)), lambda line: line != ""))
     pages = docs.select(F.col(site).alias("site"), lines.alias("lines")).where("size(lines) > 0")
     pages = pages.select("site", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"), F.xxhash64("lines").alias("page"))
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
@@ -52,7 +52,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.0
     joined = docs.join(F.broadcast(by_site) if few else by_site, docs[site].eqNullSafe(by_site["_site"]), "left")
     kept = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(by_site["_lines"], F.xxhash64(F.trim(line))))
     shorter = F.array_join(kept, "\n")
-    text = F.when(by_site["_lines"].isNull() | (F.trim(shorter) == ""), docs["text"]).otherwise(shorter)
+    text = F.when(by_site["_lines"].isNull() | (F.trim(shorter, F.lit(" \n")) == ""), docs["text"]).otherwise(shorter)
     out = []
     for name, kind in docs.dtypes:
         if name == "text":

@@ -137,6 +137,32 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert remove_boilerplate(docs.where("false")).count() == 0
 
 
+def test_lines_that_go_equal_a_plain_count(spark):
+    rng, pages = random.Random(14), []
+    for source, count in (("big", 90), ("small", 6), (None, 25)):
+        common = [sentence(rng, 3) for _ in range(12)]
+        for _ in range(count):
+            lines = [rng.choice(["", " "]) + line for k, line in enumerate(common) if rng.random() < 0.4 / (k + 1)]
+            lines += [sentence(rng, 6) for _ in range(rng.randint(0, 2))] + rng.choices(["", " "], k=rng.randint(0, 2))
+            rng.shuffle(lines)
+            pages.append((source, "\n".join(lines)))
+    pages += pages[:9]  # copies
+    different, having = {}, {}
+    for source, text in pages:
+        own = tuple(dict.fromkeys(line.strip(" ") for line in text.split("\n") if line.strip(" ")))
+        if own and own not in different.setdefault(source, set()):
+            different[source].add(own)
+            for line in own:
+                having[source, line] = having.get((source, line), 0) + 1
+    want = []
+    for source, text in pages:
+        kept = [x for x in text.split("\n") if not (n := having.get((source, x.strip(" ")), 0)) >= 3 or n <= 0.1 * len(different[source])]
+        want.append("\n".join(kept) if "".join(kept).strip(" ") else text)
+    docs = spark.createDataFrame([(i, text, "en", source, 0, 0, 0.0, 0, 0) for i, (source, text) in enumerate(pages)], CLASHING)
+    got = {r.doc_id: r.text for r in remove_boilerplate(docs, ratio=0.1).collect()}
+    assert got == dict(enumerate(want)) and 20 < sum(a != b for a, (_, b) in zip(want, pages)) < len(pages)
+
+
 def test_long_notice_on_short_pages_goes(spark):
     """The notice is the longest line of every page that has it."""
     rng = random.Random(11)
