@@ -4,10 +4,11 @@ The distance 1 - |A & B| / |A | B| is a metric, so the join works as a metric-sp
 join. Two steps come before it, and neither loses a link:
 
 * Documents with the same shingle set count as one point.
-* The hash range is cut into twice as many slices as shingles may differ between two
-  linked sets. Each difference spoils one slice, so linked sets agree on whole slices.
-  Points that share slices, directly or through others, form a region; there are no
-  links between regions.
+* Shingles have one common order. Linked sets differ by few shingles, so they share some of
+  those that come first in each. Sets that share enough of these, directly or through
+  others, form a region; there are no links between regions. The order is by hash. Passages
+  that many texts quote can still hold a large region together, so such a region is divided
+  once more with its rarest shingles first.
 
 Inside a region, pivots do the rest. Points within reach of a pivot are linked to it and
 so to each other. A point further away can only have partners whose distance to the pivot
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.graph import connected_components
@@ -59,45 +60,32 @@ def set_identity(hashes: np.ndarray) -> int:
         return int(_signed(mix(np.array([mix(hashes).sum() + np.uint64(len(hashes))], np.uint64)))[0])
 
 
-def may_differ(size: int, percent: int) -> int:
-    """Most shingles by which a set linked to one of ``size`` shingles can differ from it."""
-    return size * (100 - percent) // percent
+def may_lack(size: int, percent: int) -> int:
+    """Most shingles of a set of ``size`` that a set linked to it can lack."""
+    return size * (100 - percent) // 100
 
 
-def required_slices(size: int, percent: int) -> int:
-    """Slices that a set of ``size`` shingles shares with each linked set, of those it gives out."""
-    return may_differ(size, percent) // 4 + 1
+def required_keys(size: int, percent: int) -> int:
+    """Keys that a set of ``size`` shingles shares with each linked set that isn't smaller."""
+    return may_lack(size, percent) // 4 + 1
 
 
-def slice_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the slices that a set gives out, lowest first.
-
-    The number of slices depends on the magnitude of the set; a set that may be linked to
-    one of the lower magnitude gives out keys for that one too. Small sets use every
-    shingle as a slice. Any common order serves to leave out surplus slices.
-    """
+def first_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a set that come first, as many as a linked set can lack and those it has to share."""
     size = len(hashes)
-    spare = may_differ(size, percent)
-    if not spare:
+    if size * (100 - percent) < percent:  # too small for a link to any other set
         return np.zeros(0, np.uint64)
-    give = spare + required_slices(size, percent)
-    top = size.bit_length()
-    keys = []
-    for magnitude in {top, (size * percent // 100).bit_length()}:
-        if magnitude <= 6:
-            sums = mix(hashes + np.uint64(magnitude))
-        else:
-            slices = 2 * may_differ(1 << magnitude, percent)
-            place = ((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-            begin = np.flatnonzero(np.diff(place, prepend=np.uint64(slices)))
-            sums = np.add.reduceat(mix(hashes), begin)
-            sums = mix(sums + mix(place[begin] + np.uint64(magnitude << 40)))
-        keys.append(np.sort(sums)[:give])
-    return np.concatenate(keys)
+    return hashes[: may_lack(size, percent) + required_keys(size, percent)]
+
+
+def _required_of_any(percent: int) -> Column:
+    """``required_keys`` of the smallest set that a set of ``n_shingles`` may be linked to."""
+    smallest = F.floor(F.col("n_shingles") * percent / 100)
+    return F.floor(F.floor(smallest * (100 - percent) / 100) / 4) + 1
 
 
 def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): set size, set identity and slice keys."""
+    """For each row of ``docs`` (doc_id, text): set size, set identity and first shingles."""
 
     def scan(batches):
         for batch in batches:
@@ -105,7 +93,7 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for hashes in shingle_sets(batch.column(1), size):
                 counts.append(len(hashes))
                 ids.append(set_identity(hashes) if len(hashes) else None)
-                keys.append(_signed(slice_keys(hashes, percent)))
+                keys.append(_signed(first_keys(hashes, percent)))
             ends = np.cumsum([0, *map(len, keys)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
             yield pa.RecordBatch.from_arrays(
@@ -117,27 +105,61 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def candidate_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets that share enough slices with others to have a link: ``set_id`` and ``region``."""
+    """Sets that share enough keys with others to have a link: ``set_id`` and ``region``."""
     keys = sets.where("size(keys) > 0").select("set_id", "n_shingles", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    shared = shared.where("low != high").select("key", "low")
-    # As many as the smallest set that may be linked gives out beyond those that can differ.
-    smallest = F.floor(F.col("n_shingles") * percent / 100)
-    needed = F.floor(F.floor(smallest * (100 - percent) / percent) / 4) + 1
+    same = Window.partitionBy("key")
+    ends = [F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high")]
     found = (
-        keys.join(shared, "key")
+        keys.select("*", *ends)
+        .where("low != high")
         .groupBy("set_id", "n_shingles")
-        .agg(F.collect_set(F.struct("key", "low")).alias("slices"))
-        .where(F.size("slices") >= needed)
+        .agg(F.collect_set("key").alias("keys"))
+        .where(F.size("keys") >= _required_of_any(percent))
     )
-    found = save(found.select("set_id", "slices"), "slices")
-    # Slices that only one of the remaining sets has join nothing.
-    rest = found.select("set_id", F.explode("slices.key").alias("key"))
-    low = rest.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
-    links = rest.join(low.select("key", "low"), "key").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
+    return _held_together(save(found.select("set_id", F.lit(0).alias("region"), "keys"), "keys"))
+
+
+def _held_together(found: DataFrame) -> DataFrame:
+    """New regions of the sets of ``found`` (set_id, region, keys) that keys join within a region."""
+    # Keys that only one of the remaining sets has join nothing.
+    rest = found.select("set_id", "region", F.explode("keys").alias("key"))
+    low = rest.groupBy("region", "key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high")
+    links = rest.join(low, ["region", "key"]).select(F.col("set_id").alias("a"), F.col("low").alias("b"))
     return connected_components(links.distinct()).select(F.col("node").alias("set_id"), F.col("component").alias("region"))
 
 
+def divide_by_rare_shingles(table: DataFrame, percent: int) -> DataFrame:
+    """Divide regions by the shingles that the fewest of their sets have.
+
+    ``table`` has each set once: ``region``, ``set_id`` and ``shingles``. A passage that many texts
+    quote comes last in this order, so it joins only sets that consist of little else. Sets
+    that can have no link are left out.
+    """
+
+    def spread(batches):
+        for batch in batches:
+            sets = [np.frombuffer(value.as_buffer(), np.int64) for value in batch.column(2)]
+            ends = np.cumsum([0, *map(len, sets)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)])))
+            sizes = pa.array(np.diff(ends), pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], sizes, lists], ["region", "set_id", "n_shingles", "keys"])
+
+    each = table.select("region", "set_id", "shingles").mapInArrow(
+        spread, "region long, set_id long, n_shingles long, keys array<long>"
+    )
+    each = each.select("region", "set_id", "n_shingles", F.explode("keys").alias("key"))
+    owners = F.count("*").over(Window.partitionBy("region", "key"))
+    shared = each.withColumn("owners", owners).where("owners > 1").groupBy("region", "set_id", "n_shingles")
+    shared = shared.agg(F.sort_array(F.collect_list(F.struct("owners", "key"))).alias("shared"))
+    lack = F.floor(F.col("n_shingles") * (100 - percent) / 100)
+    # Shingles that no other set has come first of all.
+    first = lack + F.floor(lack / 4) + 1 - (F.col("n_shingles") - F.size("shared"))
+    keys = F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))["key"]
+    found = shared.select("region", "set_id", "n_shingles", keys.alias("keys"))
+    found = save(found.where(F.size("keys") >= _required_of_any(percent)).select("set_id", "region", "keys"), "rare")
+    return table.drop("region").join(_held_together(found), "set_id").select("region", "set_id", "shingles")
+
+
 def region_sets(docs: DataFrame, sets: DataFrame, regions: DataFrame, size: int) -> DataFrame:
     """The shingles of each set in a region, taken from one of its documents."""
     chosen = save(sets.join(regions, "set_id").groupBy("set_id", "region").agg(F.min("doc_id").alias("chosen")), "chosen")
@@ -328,7 +350,11 @@ def exact_links(regions: DataFrame, percent: int) -> DataFrame:
         if total is None:
             break
         rest = regions.join(large.select("region"), "region", "left_semi")
-        if before is not None and total > 0.7 * before:
+        if before is None:
+            before = float("inf")
+            regions = save(divide_by_rare_shingles(rest, percent), "regions")
+            continue
+        if total > 0.7 * before:
             found.append(_join_parts(rest, large, percent))
             break
         before = total
@@ -351,7 +377,7 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = 5, percent: int
     the smallest doc_id that links lead to. A text with fewer words than a shingle has its
     whole word sequence as its one shingle. A text without words, or a null text, has an
     empty set and is its own component. Rows with equal texts are linked. ``percent`` is from 50
-    to 100: less alike sets need not share a slice, so links would be lost.
+    to 100.
     """
     if not 50 <= percent <= 100:
         raise ValueError(f"percent must be from 50 to 100, not {percent}")

@@ -60,6 +60,19 @@ def test_groups_equal_brute_force(spark, monkeypatch, limit, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(dict(enumerate(texts)), size, percent)
 
 
+def test_a_quoted_passage_does_not_hold_a_region_together(spark):
+    """Made-up sets: a third of each is common to all; only the two of a pair are alike beyond that."""
+    rng, rows = np.random.default_rng(5), []
+    quoted = rng.integers(0, 1 << 60, 40)
+    for i in range(0, 40, 2):
+        own = rng.integers(0, 1 << 60, 80)
+        rows += [(7, i + k, bytearray(np.sort(np.concatenate([quoted, own[k:]])).tobytes())) for k in (0, 1)]
+    rows.append((7, 99, bytearray(np.sort(np.concatenate([quoted, rng.integers(0, 1 << 60, 80)])).tobytes())))
+    table = spark.createDataFrame(rows, "region long, set_id long, shingles binary")
+    got = jaccard_join.divide_by_rare_shingles(table, 80).collect()
+    assert {r.set_id: r.region for r in got} == {i: i - i % 2 for i in range(40)}
+
+
 @pytest.mark.parametrize("cells", [25_000_000, 0])
 def test_sets_with_text_of_their_own_keep_their_links(monkeypatch, cells):
     """More sets than one pass has pivots; in each pair one set has appended shingles that no other set has."""
