@@ -109,3 +109,15 @@ def test_values_that_do_not_fit_are_refused(spark):
     assert [r.n for r in bind_by_position(whole, T.StructType().add("n", "long")).collect()] == [12, None]
     with pytest.raises(Exception, match="does not fit bigint"):
         bind_by_position(spark.createDataFrame([(12.7,)], "x double"), T.StructType().add("n", "long")).collect()
+
+
+def test_few_rows_are_numbered_in_few_partitions(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 60)
+    try:
+        numbered = surrogate_key(spark.range(90, 0, -1), ["id"])
+        assert numbered.rdd.getNumPartitions() < 10
+        assert all(r.id == r.surrogate_key for r in numbered.collect())
+    finally:
+        spark.conf.set(setting, before)
