@@ -14,7 +14,7 @@ from ledgerstar.operators.checks import (
     split_required,
 )
 from ledgerstar.operators.keys import number_within, surrogate_key, with_unknown_member
-from ledgerstar.operators.versions import latest_version
+from ledgerstar.operators.versions import latest_version, repeated_keys
 from ledgerstar.sources.extracts import bind_by_position
 
 T0 = dt.datetime(2014, 1, 1, 9, 0)
@@ -37,6 +37,18 @@ def test_latest_version_prefers_modified_then_created(spark):
     assert latest_version(df, "id").columns == df.columns
 
 
+def test_only_repeated_keys_are_compared(spark):
+    rows = [(1, "2020-01-01", "a"), (1, None, "b"), (2, None, "c"), (3, "2020-01-02", "d"), (3, "2020-01-02", "e"),
+            (None, "2020-01-01", "f"), (None, "2020-01-03", "g"), (4, "2020-01-01", "h"), (4, "2020-01-01", "h")]
+    df = spark.createDataFrame(rows, "id long, modified_date string, v string").withColumn("created_date", F.lit(None).cast("string"))
+    repeated = repeated_keys(df, "id").localCheckpoint()
+    assert {r.id for r in repeated.collect()} == {1, 3, 4, None}
+    current = latest_version(df, "id", repeated=repeated)
+    assert current.columns == df.columns
+    assert sorted(map(str, current.collect())) == sorted(map(str, latest_version(df, "id").collect()))
+    assert {r.v for r in current.collect()} == {"a", "c", "e", "g", "h"}
+
+
 def test_surrogate_key_matches_row_number(spark):
     values = [f"k{(i * 7919) % 1000:04d}" for i in range(1000)] + ["K", "é", "a b"]
     df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
