@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import uuid
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..runtime import checkpoint_dir
+from ..sources.tables import TableStore
 from .lookups import bounded_broadcast
 
 
@@ -65,23 +68,50 @@ def _fp_growth(baskets: DataFrame, n: int, min_support: float, min_confidence: f
 
 
 def basket_arrays(items: DataFrame) -> DataFrame:
-    """One row per basket with its items as an array."""
-    return items.groupBy("basket").agg(F.collect_set("item").alias("items"))
+    """One row per basket with its items as an ascending array."""
+    return items.groupBy("basket").agg(F.array_sort(F.collect_set("item")).alias("items"))
 
 
-def frequent_item_sets(items: DataFrame, min_support: float) -> DataFrame:
-    """Every item set contained in at least ``ceil(min_support * N)`` of the N baskets.
+def _save_frequent_sets(items: DataFrame, min_support: float) -> TableStore:
+    """Save the baskets and their frequent sets (tables ``baskets`` and ``sets``) in a new folder.
 
-    Parallel FP-growth: transactions are split by item groups across tasks,
-    and each group grows its own conditional FP-tree.
+    Single items and pairs are counted with map-side combine. Larger sets can only
+    be in baskets that have three frequent pairs, and only among the items of
+    these pairs, so parallel FP-growth gets no more than that.
     """
-    baskets = basket_arrays(items)
-    n = baskets.count()
-    model, need = _fp_growth(baskets, n, min_support)
-    sets = model.freqItemsets.where(F.col("freq") >= need)
-    return sets.select(F.array_sort("items").alias("items"),
-                       F.size("items").cast("int").alias("size"),
-                       F.col("freq").cast("long").alias("support_count"))
+    spark = items.sparkSession
+    store = TableStore(spark, f"{checkpoint_dir(spark)}/ledgerstar-baskets/{uuid.uuid4().hex}")
+    store.write(basket_arrays(items), "baskets")
+    baskets, need = store.read("baskets"), max(min_count(min_support, store.rows("baskets")), 1)
+    enough = F.col("support_count") >= need
+    count = F.count(F.lit(1)).alias("support_count")
+
+    store.write(baskets.select(F.explode("items").alias("a")).groupBy("a").agg(count).where(enough), "items")
+    single = store.read("items")
+    frequent = bounded_broadcast(single.select("a"), known_rows=store.rows("items"))
+    pairs = baskets.select("basket", "items", F.posexplode("items").alias("place", "a")).join(frequent, "a", "left_semi")
+    pairs = pairs.select("basket", "a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
+    pairs = pairs.join(frequent.withColumnRenamed("a", "b"), "b", "left_semi")
+    store.write(pairs.groupBy("a", "b").agg(count).where(enough), "pairs")
+    double = store.read("pairs")
+    held = pairs.join(bounded_broadcast(double.select("a", "b"), known_rows=store.rows("pairs")), ["a", "b"], "left_semi")
+    several = held.groupBy("basket").agg(F.collect_list(F.array("a", "b")).alias("pairs")).where(F.size("pairs") >= 3)
+    store.write(several.select(F.array_distinct(F.flatten("pairs")).alias("items")), "larger")
+
+    sets = single.select(F.array("a").alias("items"), "support_count").union(
+        double.select(F.array("a", "b"), "support_count"))
+    left = store.rows("larger")
+    if left >= need:
+        # FP-growth keeps sets with count >= ceil(minSupport * n) in doubles; half a basket less gives exactly ``need``.
+        model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / left).fit(store.read("larger"))
+        sets = sets.union(model.freqItemsets.where(F.size("items") >= 3).select(F.array_sort("items"), "freq"))
+    store.write(sets.select("items", F.size("items").cast("int").alias("size"), F.col("support_count").cast("long")), "sets")
+    return store
+
+
+def frequent_item_sets(items: DataFrame, min_support: float) -> DataFrame:
+    """Every item set contained in at least ``ceil(min_support * N)`` of the N baskets."""
+    return _save_frequent_sets(items, min_support).read("sets")
 
 
 def association_rules(items: DataFrame, min_support: float, min_confidence: float) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from ledgerstar.operators import baskets as module
 from ledgerstar.operators.baskets import (association_rules, frequent_item_sets, min_count,
                                           pair_affinity)
 
@@ -86,3 +87,15 @@ def test_pair_affinity(baskets, items_df):
             assert r.confidence_ba == pytest.approx(sup / nb)
             assert r.lift == pytest.approx(sup * n / (na * nb))
     assert not got
+
+
+def _pairs_only(spark):
+    """Baskets with a frequent pair but no three items that are often bought together."""
+    rows = [(b, i) for b in range(40) for i in ((1, 2) if b % 2 else (1, 3 + b))]
+    return spark.createDataFrame(rows, "basket long, item long")
+
+
+def test_sets_of_one_and_two_grow_no_trees(spark, monkeypatch):
+    monkeypatch.setattr(module, "FPGrowth", None)
+    got = {tuple(r["items"]): r.support_count for r in frequent_item_sets(_pairs_only(spark), 0.1).collect()}
+    assert got == {(1,): 40, (2,): 20, (1, 2): 20}
