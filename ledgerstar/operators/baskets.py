@@ -58,15 +58,6 @@ def min_count(min_support: float, n: int) -> int:
     return int(math.ceil(Decimal(str(min_support)) * n))
 
 
-def _fp_growth(baskets: DataFrame, n: int, min_support: float, min_confidence: float = 0.0):
-    # Spark's FP-growth keeps sets with count >= ceil(minSupport * n) in doubles;
-    # a support half a basket below the exact bound gives exactly ceil(s * n).
-    need = max(min_count(min_support, n), 1)
-    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / max(n, 1),
-                     minConfidence=min_confidence).fit(baskets)
-    return model, need
-
-
 def basket_arrays(items: DataFrame) -> DataFrame:
     """One row per basket with its items as an ascending array."""
     return items.groupBy("basket").agg(F.array_sort(F.collect_set("item")).alias("items"))
@@ -115,17 +106,17 @@ def frequent_item_sets(items: DataFrame, min_support: float) -> DataFrame:
 
 
 def association_rules(items: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Rules X\\{y} -> y from frequent sets X, with support count, confidence and lift."""
-    baskets = basket_arrays(items)
-    n = baskets.count()
-    model, need = _fp_growth(baskets, n, min_support, min_confidence)
-    sets = model.freqItemsets.where(F.col("freq") >= need).select(
-        F.array_sort("items").alias("_set"), F.col("freq").alias("_support"))
-    rules = model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"), "confidence", "lift")
-    full = rules.select("*", F.array_sort(F.concat("antecedent", F.array("consequent")))
-                        .alias("_set"))
-    return full.join(sets, "_set").where(F.col("confidence") >= min_confidence).select(
-        "antecedent", F.col("consequent").cast("long"), F.col("_support").cast("long")
-        .alias("support"), "confidence", "lift")
+    """Rules X\\{y} -> y from frequent sets X, with support count, confidence and lift.
+
+    Every part of a frequent set is frequent too, so all counts come from the sets.
+    """
+    store = _save_frequent_sets(items, min_support)
+    sets, n = store.read("sets"), store.rows("baskets")
+    rules = sets.where("size >= 2").select("items", F.col("support_count").alias("support"), F.explode("items").alias("consequent"))
+    rules = rules.select(F.array_except("items", F.array("consequent")).alias("antecedent"), "consequent", "support")
+    before = sets.select(F.col("items").alias("antecedent"), F.col("support_count").alias("_before"))
+    alone = sets.where("size = 1").select(F.col("items")[0].alias("consequent"), F.col("support_count").alias("_alone"))
+    confidence = F.col("support") / F.col("_before")
+    return rules.join(before, "antecedent").join(alone, "consequent").where(confidence >= min_confidence).select(
+        "antecedent", F.col("consequent").cast("long"), F.col("support").cast("long"), confidence.alias("confidence"),
+        (confidence * F.lit(float(n)) / F.col("_alone")).alias("lift"))

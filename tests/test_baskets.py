@@ -99,3 +99,10 @@ def test_sets_of_one_and_two_grow_no_trees(spark, monkeypatch):
     monkeypatch.setattr(module, "FPGrowth", None)
     got = {tuple(r["items"]): r.support_count for r in frequent_item_sets(_pairs_only(spark), 0.1).collect()}
     assert got == {(1,): 40, (2,): 20, (1, 2): 20}
+
+
+def test_rules_of_pairs_grow_no_trees(spark, monkeypatch):
+    monkeypatch.setattr(module, "FPGrowth", None)
+    got = {(tuple(r.antecedent), r.consequent): (r.support, r.confidence, r.lift)
+           for r in association_rules(_pairs_only(spark), 0.1, 0.4).collect()}
+    assert got == {((1,), 2): (20, 0.5, 1.0), ((2,), 1): (20, 1.0, 1.0)}
