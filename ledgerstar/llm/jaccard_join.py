@@ -6,9 +6,11 @@ join. Two steps come before it, and neither loses a link:
 * Documents with the same shingle set count as one point.
 * Shingles have one common order. Linked sets differ by few shingles, so they share some of
   those that come first in each. Sets that share enough of these, directly or through
-  others, form a region; there are no links between regions. The order is by hash. Passages
-  that many texts quote can still hold a large region together, so such a region is divided
-  once more with its rarest shingles first.
+  others, form a region; there are no links between regions. Every common order gives the
+  same links, and one with rare shingles first gives small regions. How rare shingles and
+  their words are is learned from a bounded number of texts. Passages that many texts quote
+  can still hold a large region together, so such a region is divided once more by the exact
+  number of its sets that have each shingle.
 
 Inside a region, pivots do the rest. Points within reach of a pivot are linked to it and
 so to each other. A point further away can only have partners whose distance to the pivot
@@ -30,6 +32,10 @@ from ledgerstar.llm.graph import connected_components
 from ledgerstar.llm.storage import save
 from ledgerstar.llm.text import mix, shingles, text_blocks, words
 
+#: Texts from which the order of shingles is learned; it decides how large regions are, never what is linked.
+ORDER_TEXTS = 10_000
+#: Leading bits of a hash by which its frequency is looked up.
+ORDER_BITS = 22
 #: Shingles of all points of a region that one task joins by itself.
 REGION_SHINGLES = 1_000_000
 #: Pivots that a larger region is dealt to.
@@ -46,12 +52,55 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values, np.uint64).view(np.int64)
 
 
-def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted shingle hashes of each text of a column."""
+def word_sequences(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of each text of a column."""
     for block in text_blocks(column):
         hashes, first = words(block)
         for i in range(block.count):
-            yield np.unique(shingles(hashes[first[i] : first[i + 1]], size))
+            yield hashes[first[i] : first[i + 1]]
+
+
+def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted shingle hashes of each text of a column."""
+    for sequence in word_sequences(column):
+        yield np.unique(shingles(sequence, size))
+
+
+def run_frequencies(docs: DataFrame, size: int) -> dict[int, np.ndarray]:
+    """How common single words and runs of ``size`` words are, in powers of two, by the leading bits of their hash.
+
+    They are counted over about ``ORDER_TEXTS`` different texts; a run that only one of them has counts as 0.
+    """
+    every = max(1, docs.count() // ORDER_TEXTS)
+    texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").distinct()
+
+    def scan(batches):
+        for batch in batches:
+            for length in {1, size}:
+                runs = _signed(np.concatenate([*shingle_sets(batch.column(0), length), np.zeros(0, np.uint64)]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(runs), length, np.int32)), pa.array(runs)], ["length", "run"])
+
+    owners = texts.mapInArrow(scan, "length int, run long").groupBy("length", "run").agg(F.count("*").alias("owners"))
+    place = F.shiftrightunsigned("run", 64 - ORDER_BITS).alias("place")
+    common = owners.where("owners > 1").groupBy("length", place).agg(F.max("owners").alias("owners")).toArrow()
+    length, place, count = (common.column(name).to_numpy() for name in ("length", "place", "owners"))
+    found = {}
+    for n in {1, size}:
+        found[n] = np.zeros(1 << ORDER_BITS, np.uint8)
+        found[n][place[length == n]] = np.minimum(np.log2(count[length == n]), 15)
+    return found
+
+
+def ordered_shingles(sequence: np.ndarray, size: int, frequencies: dict[int, np.ndarray]) -> np.ndarray:
+    """The shingles of a text as sorted numbers: first those that are rare, and of these first those of rare words."""
+    runs = shingles(sequence, size)
+    leading = np.uint64(64 - ORDER_BITS)
+    of_word = frequencies[1][shingles(sequence, 1) >> leading].astype(np.uint64)
+    of_words = np.zeros(len(runs), np.uint64)
+    for i in range(min(size, len(sequence))):
+        of_words += of_word[i : i + len(runs)]
+    of_run = frequencies[size][runs >> leading].astype(np.uint64)
+    return np.unique(of_run << np.uint64(60) | np.minimum(of_words, np.uint64(255)) << np.uint64(52) | runs >> np.uint64(12))
 
 
 def set_identity(hashes: np.ndarray) -> int:
@@ -70,12 +119,12 @@ def required_keys(size: int, percent: int) -> int:
     return may_lack(size, percent) // 4 + 1
 
 
-def first_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+def first_keys(ordered: np.ndarray, percent: int) -> np.ndarray:
     """The shingles of a set that come first, as many as a linked set can lack and those it has to share."""
-    size = len(hashes)
+    size = len(ordered)
     if size * (100 - percent) < percent:  # too small for a link to any other set
         return np.zeros(0, np.uint64)
-    return hashes[: may_lack(size, percent) + required_keys(size, percent)]
+    return ordered[: may_lack(size, percent) + required_keys(size, percent)]
 
 
 def _required_of_any(percent: int) -> Column:
@@ -86,14 +135,16 @@ def _required_of_any(percent: int) -> Column:
 
 def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): set size, set identity and first shingles."""
+    frequencies = run_frequencies(docs, size)
 
     def scan(batches):
         for batch in batches:
             counts, ids, keys = [], [], []
-            for hashes in shingle_sets(batch.column(1), size):
+            for sequence in word_sequences(batch.column(1)):
+                hashes = np.unique(shingles(sequence, size))
                 counts.append(len(hashes))
                 ids.append(set_identity(hashes) if len(hashes) else None)
-                keys.append(_signed(first_keys(hashes, percent)))
+                keys.append(_signed(first_keys(ordered_shingles(sequence, size, frequencies), percent)))
             ends = np.cumsum([0, *map(len, keys)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
             yield pa.RecordBatch.from_arrays(

@@ -73,6 +73,19 @@ def test_a_quoted_passage_does_not_hold_a_region_together(spark):
     assert {r.set_id: r.region for r in got} == {i: i - i % 2 for i in range(40)}
 
 
+def test_common_phrases_do_not_hold_texts_together(spark):
+    """Made-up texts: half of each consists of phrases that most texts use; only the last two are alike beyond that."""
+    rng = random.Random(8)
+    phrases = [" ".join(f"usual{i}x{k}" for k in range(6)) for i in range(40)]
+    texts = [" ".join(rng.sample(phrases, 20) + [f"own{i}x{k}" for k in range(120)]) for i in range(60)]
+    texts.append(texts[-1] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = jaccard_join.document_sets(docs, 3, 90).cache()
+    regions = jaccard_join.candidate_regions(sets, 90).collect()
+    alike = {r.set_id for r in sets.where("doc_id >= 59").collect()}
+    assert {r.set_id for r in regions} == alike and len({r.region for r in regions}) == 1
+
+
 @pytest.mark.parametrize("cells", [25_000_000, 0])
 def test_sets_with_text_of_their_own_keep_their_links(monkeypatch, cells):
     """More sets than one pass has pivots; in each pair one set has appended shingles that no other set has."""
